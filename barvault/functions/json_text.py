@@ -16,33 +16,43 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+def _make_classifier():
+    # Built inside a function so that Spark ships it to executors by value:
+    # the executors then need only the standard library and pandas.
+    def kind(text):
+        """'array', 'object', 'scalar' or 'invalid'; None for a NULL value."""
+        if text is None:
+            return None
 
+        def refuse(name):
+            raise ValueError(f"not JSON: {name}")
 
-_decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+        try:
+            value = json.JSONDecoder(parse_constant=refuse).decode(text.strip())
+        except (ValueError, RecursionError):
+            return "invalid"
+        if isinstance(value, list):
+            return "array"
+        if isinstance(value, dict):
+            return "object"
+        return "scalar"
 
+    return kind
 
-def json_kind_of(text: str | None) -> str | None:
-    """'array', 'object', 'scalar' or 'invalid'; None for a NULL value."""
-    if text is None:
-        return None
-    try:
-        value = _decoder.decode(text.strip())
-    except (ValueError, RecursionError):
-        return "invalid"
-    if isinstance(value, list):
-        return "array"
-    if isinstance(value, dict):
-        return "object"
-    return "scalar"
 
+json_kind_of = _make_classifier()
 
-@pandas_udf("string")
-def json_kind(texts: pd.Series) -> pd.Series:
-    return texts.map(json_kind_of, na_action="ignore")
+
+def _make_udf():
+    kind = _make_classifier()
+
+    @pandas_udf("string")
+    def json_kind(texts: pd.Series) -> pd.Series:
+        return texts.map(kind, na_action="ignore")
+
+    return json_kind
 
 
 def json_kind_col(col: Column) -> Column:
     """Column of 'array', 'object', 'scalar' or 'invalid' (NULL stays NULL)."""
-    return json_kind(col)
+    return _make_udf()(col)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: bar ingest and event deduplication over landed files."""
