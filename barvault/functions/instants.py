@@ -5,13 +5,16 @@ offset; otherwise the text is wall time in the given zone. The zone must be a
 known IANA name even when the text carries its own offset. Fractions of a
 second are dropped. The conversion uses ``try_make_timestamp`` with an
 explicit zone, so the result does not depend on the session time zone.
+
+One regular expression checks the shape; the fields then sit at fixed
+positions and are cut out with ``substring``.
 """
 
 from __future__ import annotations
 
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.dates import strip_space
@@ -22,46 +25,62 @@ _NOT_ZONES = {"Factory", "localtime", "posixrules", "posix", "right"}
 KNOWN_ZONES: list[str] = sorted(z for z in zoneinfo.available_timezones()
                                 if z not in _NOT_ZONES and not z.startswith(("posix/", "right/")))
 
-_TIME_TEXT = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})"
-              r"(?::([0-9]{2})(?:[.,][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+_TIME_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+              r"(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
 
 
 def zone_is_known(zone: Column) -> Column:
     return F.coalesce(zone.isin(KNOWN_ZONES), F.lit(False))
 
 
-def _parts(raw: Column, zone: Column):
-    s = strip_space(raw)
-    shape_ok = s.rlike(_TIME_TEXT)
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(s, _TIME_TEXT, i)
+def _utc_of(s: Column, shape_ok: Column, zone: Column) -> Column:
+    def part(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).cast("int")
 
-    suffix = grp(7)
-    seconds = F.when(grp(6) == "", F.lit(0)).otherwise(grp(6).cast("int"))
-    tz = (F.when(suffix == "Z", F.lit("UTC"))
-          .when(suffix != "", suffix)
+    seconds = F.when(F.substring(s, 17, 1) == ":", part(18, 2)).otherwise(F.lit(0))
+    tail = F.substring(s, -6, 6)
+    offset = F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
+    tz = (F.when(s.endswith("Z"), F.lit("UTC"))
+          .when(offset, tail)
           .otherwise(zone))
-    utc = F.when(
-        shape_ok & zone_is_known(zone),
-        F.try_make_timestamp(grp(1).cast("int"), grp(2).cast("int"), grp(3).cast("int"),
-                             grp(4).cast("int"), grp(5).cast("int"), seconds.cast("decimal(16,6)"), tz))
-    return s, shape_ok, utc
+    return F.when(shape_ok & zone_is_known(zone),
+                  F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                       seconds.cast("decimal(16,6)"), tz))
+
+
+def _error_of(raw: Column, zone: Column, shape_ok: Column, utc: Column) -> Column:
+    return (F.when(zone.isNull() | (zone == ""), F.lit("zone_missing"))
+            .when(~zone_is_known(zone), F.lit("zone_unknown"))
+            .when(raw.isNull(), F.lit("time_missing"))
+            .when(~shape_ok, F.lit("bad_format"))
+            .when(utc.isNull(), F.lit("invalid_time")))
 
 
 def to_utc(raw: Column, zone: Column) -> Column:
     """UTC instant of the raw text read in ``zone``; NULL whenever it is rejected."""
-    return _parts(raw, zone)[2]
+    s = strip_space(raw)
+    return _utc_of(s, s.rlike(_TIME_TEXT), zone)
 
 
 def instant_error(raw: Column, zone: Column) -> Column:
     """Why a raw time cannot be resolved, or NULL when it can."""
-    s, shape_ok, utc = _parts(raw, zone)
-    return (F.when(zone.isNull() | (zone == ""), F.lit("zone_missing"))
-            .when(~zone_is_known(zone), F.lit("zone_unknown"))
-            .when(raw.isNull(), F.lit("time_missing"))
-            .when(~shape_ok, F.lit("bad_format"))
-            .when(utc.isNull(), F.lit("invalid_time")))
+    s = strip_space(raw)
+    ok = s.rlike(_TIME_TEXT)
+    return _error_of(raw, zone, ok, _utc_of(s, ok, zone))
+
+
+def with_instant(df: DataFrame, raw: str, zone: Column, out: str, error: str) -> DataFrame:
+    """Add the UTC instant and the reject reason of column ``raw`` read in ``zone``.
+
+    The stripped text and its shape check are their own columns, so the
+    instant and the reason share them instead of repeating the work.
+    """
+    s, ok = f"__{out}_s", f"__{out}_ok"
+    return (df.withColumn(s, strip_space(F.col(raw)))
+            .withColumn(ok, F.col(s).rlike(_TIME_TEXT))
+            .withColumn(out, _utc_of(F.col(s), F.col(ok), zone))
+            .withColumn(error, _error_of(F.col(raw), zone, F.col(ok), F.col(out)))
+            .drop(s, ok))
 
 
 def utc_text(ts: Column) -> Column:

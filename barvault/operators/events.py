@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barvault.functions.dates import strip_space
-from barvault.functions.instants import instant_error, local_date, to_utc, utc_text
+from barvault.functions.instants import local_date, utc_text, with_instant
 from barvault.functions.urls import normalize_url
 
 EVENT_COLUMNS = ["fingerprint", "event_type", "event_time", "subjects", "discovered_by_source", "title",
@@ -32,23 +32,25 @@ def _clean_upper(c: Column) -> Column:
 
 
 def with_facts(reports: DataFrame) -> DataFrame:
-    """Reports with their usable flag, quarantine reason, normalised facts and fingerprint."""
-    err = F.when(F.col("event_time").isNotNull(),
-                 instant_error(F.col("event_time"), F.col("event_timezone")))
-    utc = F.when(F.col("event_time").isNotNull(), to_utc(F.col("event_time"), F.col("event_timezone")))
+    """Reports with their usable flag, quarantine reason, normalised facts and fingerprint.
+
+    The instant is parsed once per row (``with_instant`` stages the stripped
+    text and its shape check), and each later column reads the staged ones.
+    """
     codes = F.concat(F.array(F.col("ts_code")), F.coalesce(F.col("related_codes"), F.array().cast("array<string>")))
     subjects = F.array_sort(F.array_distinct(F.filter(F.transform(codes, _clean_upper), lambda c: c.isNotNull())))
-    etype = F.upper(strip_space(F.col("event_type")))
-    return (reports
-            .withColumn("quarantine_reason", err)
+    staged = with_instant(reports, "event_time", F.col("event_timezone"), "__utc", "__err")
+    return (staged
+            .withColumn("quarantine_reason", F.when(F.col("event_time").isNotNull(), F.col("__err")))
             .withColumn("usable", F.col("quarantine_reason").isNull())
-            .withColumn("n_event_type", etype)
-            .withColumn("n_event_time", utc)
+            .withColumn("n_event_type", F.upper(strip_space(F.col("event_type"))))
+            .withColumn("n_event_time", F.when(F.col("event_time").isNotNull(), F.col("__utc")))
             .withColumn("n_subjects", subjects)
             .withColumn("fingerprint", F.sha2(F.concat_ws(
                 "|", F.coalesce(F.col("n_event_type"), F.lit("")),
                 F.coalesce(utc_text(F.col("n_event_time")), F.lit("")),
-                F.array_join(F.col("n_subjects"), ",")), 256)))
+                F.array_join(F.col("n_subjects"), ",")), 256))
+            .drop("__utc", "__err"))
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -85,10 +87,9 @@ def event_ingest(reports: DataFrame) -> DataFrame:
     return events_from_usable(usable_reports(reports)).select(*EVENT_COLUMNS)
 
 
-def evidence_key(native_id: Column, url: Column, artifact_uid: Column, content_hash: Column) -> Column:
+def evidence_key(native_id: Column, nurl: Column, artifact_uid: Column, content_hash: Column) -> Column:
     """struct(key, kind): native id, else normalised URL, else artifact, else content hash."""
     native = F.trim(native_id)
-    nurl = normalize_url(url)
     art = F.lower(artifact_uid)
 
     def kind(v: Column, k: str):
@@ -106,8 +107,9 @@ def dedupe_evidence(reports: DataFrame) -> DataFrame:
 
 
 def evidence_from_usable(usable: DataFrame) -> DataFrame:
-    usable = usable.withColumn(
-        "ek", evidence_key(F.col("native_id"), F.col("url"), F.col("artifact_uid"), F.col("content_hash")))
+    usable = (usable.withColumn("__nurl", normalize_url(F.col("url")))
+              .withColumn("ek", evidence_key(F.col("native_id"), F.col("__nurl"), F.col("artifact_uid"),
+                                             F.col("content_hash"))))
     grouped = usable.groupBy("fingerprint", "source_code", F.col("ek.key").alias("evidence_key")).agg(
         F.min(F.struct("detected_at", "report_id", "evidence_type", "content_hash",
                        F.col("ek.kind").alias("key_kind"))).alias("kept"),

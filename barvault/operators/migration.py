@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from barvault.functions.codes import SUFFIX_MIC, code_symbol, code_suffix, last_segment, suffix_mic
 from barvault.functions.dates import date_error, parse_date, strip_space
-from barvault.functions.instants import instant_error, to_utc
+from barvault.functions.instants import with_instant
 
 LEGACY_ZONE = "Asia/Shanghai"
 
@@ -137,11 +137,10 @@ def map_symbols(bars: DataFrame, listings: DataFrame) -> DataFrame:
 
 def backfill_runs(fetch_log: DataFrame, zone: str = LEGACY_ZONE) -> DataFrame:
     """One BACKFILL/SUCCESS run per fetch-log row, started at the fetch time read in ``zone``."""
-    z = F.lit(zone)
-    return fetch_log.select(
-        "trade_date", F.lit("BACKFILL").alias("trigger_type"), F.lit("SUCCESS").alias("status"),
-        to_utc(F.col("fetched_at"), z).alias("started_at"), F.col("fetched_at").alias("started_at_raw"),
-        F.col("rows").cast("long").alias("rows_loaded"), instant_error(F.col("fetched_at"), z).alias("error"))
+    staged = with_instant(fetch_log, "fetched_at", F.lit(zone), "started_at", "error")
+    return staged.select(
+        "trade_date", F.lit("BACKFILL").alias("trigger_type"), F.lit("SUCCESS").alias("status"), "started_at",
+        F.col("fetched_at").alias("started_at_raw"), F.col("rows").cast("long").alias("rows_loaded"), "error")
 
 
 def run_id(trigger: Column, source_code: Column, trade_date: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.functions.codes import code_suffix, code_symbol, suffix_mic
-from barvault.functions.dates import date_error, is_canonical_date, parse_date
-from barvault.functions.instants import instant_error, to_utc
+from barvault.functions.dates import with_date
+from barvault.functions.instants import with_instant
 from barvault.sources.tables import Tables
 
 LEGACY_ZONE = "Asia/Shanghai"
@@ -19,9 +19,9 @@ LEGACY_ZONE = "Asia/Shanghai"
 
 def date_report(raw_values: DataFrame) -> DataFrame:
     """raw -> date, is_canonical, error for a one-column frame of raw texts."""
-    r = F.col("raw")
-    return raw_values.select(r, parse_date(r).alias("date"), is_canonical_date(r).alias("is_canonical"),
-                             date_error(r).alias("error"))
+    staged = with_date(raw_values, "raw", "date", "error")
+    return staged.select("raw", "date", F.coalesce(F.col("raw") == F.date_format("date", "yyyy-MM-dd"), F.lit(False))
+                         .alias("is_canonical"), "error")
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +36,7 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def instant_report(pairs: DataFrame) -> DataFrame:
     """(raw, zone) -> utc, error."""
-    return pairs.select("raw", "zone", to_utc(F.col("raw"), F.col("zone")).alias("utc"),
-                        instant_error(F.col("raw"), F.col("zone")).alias("error"))
+    return with_instant(pairs, "raw", F.col("zone"), "utc", "error").select("raw", "zone", "utc", "error")
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:

@@ -23,15 +23,32 @@ from barvault.sources.tables import EVENT_REPORTS, Tables, read_table
 DEFAULT_EXPOSURE_AS_OF = date(2026, 8, 31)
 
 
-def run_event_ingest(spark: SparkSession, landing: str, target: str) -> dict[str, str]:
-    """Read reports landed below ``landing`` and write events, evidence, subjects, quarantine."""
+def run_event_ingest(spark: SparkSession, landing: str, target: str,
+                     existing_events: DataFrame | None = None) -> dict[str, str]:
+    """Read reports landed below ``landing`` and write events, evidence, subjects, quarantine.
+
+    Report facts (time resolved, fingerprint computed) are written once and read
+    back, so the raw reports are parsed a single time for all four outputs. An
+    event already in ``existing_events`` keeps its ``event_uid``.
+    """
     reports = spark.read.schema(EVENT_REPORTS).parquet(landing)
-    paths = {n: f"{target}/{n}" for n in ("events", "evidence", "subjects", "quarantine")}
-    E.quarantined_reports(reports).write.mode("errorifexists").parquet(paths["quarantine"])
-    events = E.events_from_usable(E.usable_reports(reports)).withColumn("event_uid", F.expr("uuid()"))
+    paths = {n: f"{target}/{n}" for n in ("facts", "events", "evidence", "subjects", "quarantine")}
+    E.with_facts(reports).write.mode("errorifexists").parquet(paths["facts"])
+    facts = spark.read.parquet(paths["facts"])
+    (facts.filter(~F.col("usable"))
+     .select("report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
+     .write.mode("errorifexists").parquet(paths["quarantine"]))
+    usable = facts.filter("usable")
+    events = E.events_from_usable(usable)
+    if existing_events is None:
+        events = events.withColumn("event_uid", F.expr("uuid()"))
+    else:
+        uids = existing_events.select("fingerprint", F.col("event_uid").alias("old_uid"))
+        events = (events.join(uids, "fingerprint", "left")
+                  .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
     events.write.mode("errorifexists").parquet(paths["events"])
-    E.dedupe_evidence(reports).write.mode("errorifexists").parquet(paths["evidence"])
-    E.event_subjects(reports).write.mode("errorifexists").parquet(paths["subjects"])
+    E.evidence_from_usable(usable).write.mode("errorifexists").parquet(paths["evidence"])
+    E.subjects_from_usable(usable).write.mode("errorifexists").parquet(paths["subjects"])
     return paths
 
 
