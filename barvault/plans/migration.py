@@ -164,13 +164,32 @@ def freeze_snapshot(spark: SparkSession, root: str, snapshot: str) -> dict[str,
     return paths
 
 
+def stage_copy(spark: SparkSession, bars: DataFrame, log: DataFrame, listings: DataFrame, staging: str,
+               zone: str) -> dict[str, DataFrame]:
+    """Write the mapping, the runs and the candidate canonical copy once and read them back.
+
+    Every gate and the final write read these staged tables, so the copy (the
+    largest intermediate) is computed a single time.
+    """
+    mapping = MG.map_symbols(bars, listings)
+    mapping.write.mode("errorifexists").parquet(f"{staging}/mapping")
+    mapping = spark.read.parquet(f"{staging}/mapping")
+    MG.backfill_runs(log, zone).write.mode("errorifexists").parquet(f"{staging}/runs")
+    MG.migrate_bars(bars, mapping, log).write.mode("errorifexists").parquet(f"{staging}/migrated")
+    return {"mapping": mapping, "runs": spark.read.parquet(f"{staging}/runs"),
+            "migrated": spark.read.parquet(f"{staging}/migrated")}
+
+
 def migration_gates(spark: SparkSession, bars: DataFrame, log: DataFrame, listings: DataFrame,
-                    manifest: DataFrame, health: DataFrame, zone: str) -> DataFrame:
+                    manifest: DataFrame, health: DataFrame, zone: str,
+                    staged: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per gate with its violation count; all gates are evaluated."""
     snapshot_valid = _manifest_diff(manifest, MG.snapshot_manifest(bars, log))
-    mapping = MG.map_symbols(bars, listings)
-    runs = MG.backfill_runs(log, zone)
-    migrated = MG.migrate_bars(bars, mapping, log)
+    if staged is None:
+        mapping = MG.map_symbols(bars, listings)
+        staged = {"mapping": mapping, "runs": MG.backfill_runs(log, zone),
+                  "migrated": MG.migrate_bars(bars, mapping, log)}
+    mapping, runs, migrated = staged["mapping"], staged["runs"], staged["migrated"]
     copy = R.canonical_copy(migrated)
     bar_dates = bars.select("trade_date").distinct()
     no_log = bar_dates.join(log.select("trade_date"), "trade_date", "left_anti")
@@ -202,25 +221,24 @@ def _manifest_diff(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     return recomputed.select(diff.alias("v"))
 
 
-def write_canonical(spark: SparkSession, bars: DataFrame, log: DataFrame, listings: DataFrame,
-                    manifest: DataFrame, target: str, zone: str) -> str:
+def write_canonical(spark: SparkSession, staged: dict[str, DataFrame], manifest: DataFrame, target: str) -> str:
     """Write identities, runs and prices with lineage to a fresh version folder, then commit it."""
     version = fresh_folder(spark, "canonical").rsplit("/", 1)[1]
     out = f"{target}/{version}"
-    mapping = MG.map_symbols(bars, listings)
-    MG.bootstrap_identities(mapping).write.parquet(f"{out}/identities")
+    MG.bootstrap_identities(staged["mapping"]).write.parquet(f"{out}/identities")
     ids = spark.read.parquet(f"{out}/identities")
     ids.select("entity_uid", "entity_type", "canonical_name", "country_code").write.parquet(f"{out}/entities")
     ids.select("instrument_uid", "entity_uid", "instrument_type", "primary_symbol", "exchange_code", "currency_code",
                "listing_date").write.parquet(f"{out}/instruments")
     MG.identifiers(ids).write.parquet(f"{out}/instrument_identifiers")
-    runs = MG.backfill_runs(log, zone).withColumn(
+    runs = staged["runs"].withColumn(
         "run_id", MG.run_id(F.col("trigger_type"), F.lit(SOURCE_CODE), F.col("trade_date")))
     runs.write.parquet(f"{out}/ingest_runs")
     artifact = manifest.select(F.sha2(F.concat_ws("|", F.lit("snapshot"), "content_hash"), 256).alias("a")).scalar()
-    prices = (R.canonical_copy(MG.migrate_bars(bars, mapping, log))
-              .join(F.broadcast(runs.select(F.col("trade_date").alias("trade_date_raw"), "run_id")),
-                    "trade_date_raw", "inner")
+    # Runs: one per trade date; identities: one per listed code. Both are far smaller than the
+    # copy, and AQE turns the joins into broadcasts once their real sizes are known.
+    prices = (R.canonical_copy(staged["migrated"])
+              .join(runs.select(F.col("trade_date").alias("trade_date_raw"), "run_id"), "trade_date_raw", "inner")
               .join(ids.select("ts_code", "instrument_uid"), "ts_code", "inner")
               .withColumn("source_code", F.lit(SOURCE_CODE))
               .withColumn("raw_artifact_id", artifact)
@@ -240,12 +258,14 @@ def run_legacy_migration(spark: SparkSession, root: str, target: str, zone: str
     log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(snap["fetch_log"])
     manifest = spark.read.parquet(snap["manifest"])
     listings = read_table(spark, root, "stock_listings")
+    staged = stage_copy(spark, bars, log, listings, f"{target}/staging", zone)
     gates_path = f"{target}/gates"
-    migration_gates(spark, bars, log, listings, manifest, health, zone).write.mode("errorifexists").parquet(gates_path)
+    (migration_gates(spark, bars, log, listings, manifest, health, zone, staged)
+     .write.mode("errorifexists").parquet(gates_path))
     paths = {"gates": gates_path, **snap}
     if spark.read.parquet(gates_path).filter(~F.col("passed")).take(1):
         return paths
-    paths["canonical"] = write_canonical(spark, bars, log, listings, manifest, f"{target}/canonical", zone)
+    paths["canonical"] = write_canonical(spark, staged, manifest, f"{target}/canonical")
     return paths
 
 
@@ -269,7 +289,8 @@ def audit_lineage(spark: SparkSession, root: str) -> DataFrame:
     bars = spark.read.schema(SCHEMAS["daily_bars"]).parquet(snap["daily_bars"])
     log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(snap["fetch_log"])
     manifest = spark.read.parquet(snap["manifest"])
-    out = write_canonical(spark, bars, log, t.stock_listings, manifest, f"{target}/canonical", LEGACY_ZONE)
+    staged = stage_copy(spark, bars, log, t.stock_listings, f"{target}/staging", LEGACY_ZONE)
+    out = write_canonical(spark, staged, manifest, f"{target}/canonical")
     prices = spark.read.parquet(f"{out}/market_prices_daily")
     runs = spark.read.parquet(f"{out}/ingest_runs")
     instruments = spark.read.parquet(f"{out}/instruments")
