@@ -147,7 +147,17 @@ def subjects_from_usable(usable: DataFrame) -> DataFrame:
 
 def event_codes(reports: DataFrame) -> DataFrame:
     """Distinct (fingerprint, ts_code) pairs: each subject once per event, whatever its roles."""
-    return subject_links(usable_reports(reports)).select("fingerprint", "ts_code").distinct()
+    return codes_of_events(event_ingest(reports))
+
+
+def codes_of_events(events: DataFrame) -> DataFrame:
+    """(fingerprint, ts_code) for every subject of every event, plus the event's columns.
+
+    The subject codes are part of the fingerprint, so all reports of an event
+    state the same codes; exploding the event's own ``subjects`` gives the
+    distinct pairs without a second pass over the reports.
+    """
+    return events.select("*", F.explode("subjects").alias("ts_code"))
 
 
 def group_duplicate_content(reports: DataFrame) -> DataFrame:
@@ -180,24 +190,22 @@ def source_discovery_stats(reports: DataFrame, late_after_hours: int = 24) -> Da
 def watchlist_event_feed(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """Events concerning a code of each watchlist; ``codes`` has watchlist_name and ts_code."""
     wl = codes.select("watchlist_name", "ts_code").distinct()
-    hits = event_codes(reports).join(wl, "ts_code", "inner")
-    events = event_ingest(reports).select("fingerprint", "event_type", "event_time", "title")
-    return (hits.join(events, "fingerprint", "inner")
+    pairs = codes_of_events(event_ingest(reports))
+    return (pairs.join(wl, "ts_code", "inner")
             .select("watchlist_name", "fingerprint", "ts_code", "event_type", "event_time", "title"))
 
 
 def recent_events_by_code(reports: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Per subject code: events whose UTC event date is in the ``days`` days ending at ``as_of``.
 
-    Pairs are made distinct before grouping by code, so the hot code is
-    counted by partial aggregation rather than in one distinct-aggregate task.
+    Each event lists a code once, so the per-code count is a plain count that
+    Spark pre-aggregates on every partition, even for the hot code.
     """
     start = as_of - timedelta(days=days - 1)
     events = (event_ingest(reports).filter(F.col("event_time").isNotNull())
               .withColumn("d", local_date(F.col("event_time"), "UTC"))
-              .filter((F.col("d") >= F.lit(start)) & (F.col("d") <= F.lit(as_of)))
-              .select("fingerprint", "event_time"))
-    return (event_codes(reports).join(events, "fingerprint", "inner")
+              .filter((F.col("d") >= F.lit(start)) & (F.col("d") <= F.lit(as_of))))
+    return (codes_of_events(events)
             .groupBy("ts_code").agg(F.count(F.lit(1)).alias("events"),
                                      F.max("event_time").alias("latest_event_time")))
 
@@ -233,8 +241,8 @@ def next_bar_by_day(bars: DataFrame) -> DataFrame:
 def event_price_reaction(reports: DataFrame, canonical: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """Move of each event subject on its first bar on or after the event's local day."""
     events = (event_ingest(reports).filter(F.col("event_time").isNotNull())
-              .select("fingerprint", local_date(F.col("event_time"), zone).alias("day")))
-    pairs = event_codes(reports).join(events, "fingerprint", "inner")
+              .withColumn("day", local_date(F.col("event_time"), zone)))
+    pairs = codes_of_events(events).select("fingerprint", "ts_code", "day")
     bars = bars_with_prev_close(canonical)
     by_day = next_bar_by_day(bars)
     first_bars = (bars.filter(F.col("prev_bar_date").isNull())
