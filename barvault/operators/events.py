@@ -145,6 +145,19 @@ def subjects_from_usable(usable: DataFrame) -> DataFrame:
             .groupBy("fingerprint", "ts_code", "role").agg(F.count(F.lit(1)).cast("long").alias("n_reports")))
 
 
+def correct_subjects(subjects: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Apply subject corrections by deleting and reinserting each corrected event's links.
+
+    ``corrections`` holds the complete new links (fingerprint, ts_code, role) of
+    every corrected event; all stored links of those events are replaced, and
+    events without a correction keep theirs.
+    """
+    fixed = corrections.select("fingerprint").distinct()
+    kept = subjects.join(fixed, "fingerprint", "left_anti")
+    new = corrections.groupBy("fingerprint", "ts_code", "role").agg(F.count(F.lit(1)).cast("long").alias("n_reports"))
+    return kept.unionByName(new.select(*kept.columns))
+
+
 def event_codes(reports: DataFrame) -> DataFrame:
     """Distinct (fingerprint, ts_code) pairs: each subject once per event, whatever its roles."""
     return codes_of_events(event_ingest(reports))

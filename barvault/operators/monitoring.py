@@ -82,3 +82,18 @@ def dual_write_gate(compare: DataFrame, gaps: DataFrame, sign_offs: bool = True,
         "trading_days", cal_days.alias("calendar_days"), "failing_days", open_gaps.cast("long").alias("open_gaps"),
         (F.coalesce((F.col("trading_days") >= min_trading_days) & (cal_days >= min_calendar_days), F.lit(False))
          & (F.col("failing_days") == 0) & (open_gaps == 0) & F.lit(sign_offs)).alias("ready"))
+
+
+def file_artifacts(files: DataFrame, run_of_path) -> DataFrame:
+    """Raw artifacts for landed files (from ``sources.files.landed_files``).
+
+    ``run_of_path`` maps the path column to the file's run (NULL when unknown).
+    Equal content may repeat across runs or with no run, but within one run
+    only the first file (by path) is kept; later copies are rejected.
+    """
+    f = files.withColumn("run", run_of_path(F.col("path")))
+    kept = (f.filter(F.col("run").isNotNull()).groupBy("run", "content_hash")
+            .agg(F.min("path").alias("kept_path")))
+    return (f.join(kept, ["run", "content_hash"], "left")
+            .select("path", "run", "content_hash", "length", "modificationTime",
+                    F.coalesce(F.col("path") != F.col("kept_path"), F.lit(False)).alias("rejected")))

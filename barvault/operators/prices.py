@@ -104,5 +104,29 @@ def dual_write_compare(bars: DataFrame, replies: DataFrame) -> DataFrame:
                         & (F.col("changed") == 0)))
 
 
-__all__ = ["select_best_source", "legacy_prices", "feed_batch", "upsert_prices", "split_tiers", "tier_report",
-           "dual_write_compare", "BAR_MEASURES"]
+def rollback_run(prices: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Prices without the rows written by the chosen runs, so the runs can be replayed.
+
+    The run list is one row per run and is broadcast; the price table streams
+    through without a shuffle.
+    """
+    return prices.join(F.broadcast(run_ids.select("run_id").distinct()), "run_id", "left_anti")
+
+
+def trace_lineage(prices: DataFrame, runs: DataFrame, sources: DataFrame, datasets: DataFrame,
+                  artifacts: DataFrame | None = None) -> DataFrame:
+    """Each canonical bar with its run, source, dataset and (optional) raw artifact.
+
+    Runs, sources and datasets are dimension tables (one row per run, source
+    and dataset); they are left-joined so a bar with a dangling reference stays
+    visible with NULL lineage.
+    """
+    out = (prices.join(runs.select("run_id", F.col("started_at").alias("run_started_at"),
+                                   F.col("status").alias("run_status"), "dataset_code"), "run_id", "left")
+           .join(sources.select("source_code", "source_name"), "source_code", "left")
+           .join(datasets.select("dataset_code", "dataset_name"), "dataset_code", "left"))
+    if artifacts is not None:
+        out = out.join(artifacts.select(F.col("artifact_id").alias("raw_artifact_id"), "artifact_type",
+                                        F.col("content_hash").alias("artifact_hash")), "raw_artifact_id", "left")
+    return out
+

@@ -1,0 +1,16 @@
+"""Raw files landed on storage, read with Spark's ``binaryFile`` source."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def landed_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per landed file: path, modification time, length and SHA-256 of its bytes.
+
+    The hash is computed on the executors that read each file; file contents
+    never pass through the driver.
+    """
+    return (spark.read.format("binaryFile").load(pattern)
+            .select("path", "modificationTime", "length", F.sha2(F.col("content"), 256).alias("content_hash")))

@@ -112,3 +112,21 @@ def test_foreign_keys_count_children_per_missing_value(spark):
     parent = spark.createDataFrame([(1,), (7,)], "report_id long")
     got = C.audit_foreign_keys([C.Reference("x.report_id", child, "report_id", parent, "report_id")]).collect()
     assert [(r["missing_value"], r["n"]) for r in got] == [(2, 2)]
+
+
+def test_identifier_resolution_allows_reuse_and_flags_overlap(spark):
+    import datetime as d
+    history = spark.createDataFrame([
+        ("ABC", "old co", d.date(2015, 1, 1), d.date(2020, 12, 31)),
+        ("ABC", "new co", d.date(2025, 1, 1), None),
+        ("XYZ", "one", d.date(2020, 1, 1), None), ("XYZ", "two", d.date(2021, 1, 1), None)],
+        "identifier string, holder string, valid_from date, valid_to date")
+    facts = spark.createDataFrame([("ABC", d.date(2018, 5, 1)), ("ABC", d.date(2026, 1, 2)), ("ABC", d.date(2022, 1, 1)),
+                                   ("XYZ", d.date(2022, 1, 1)), ("QQQ", d.date(2022, 1, 1))],
+                                  "code string, on date")
+    from barvault.operators.portfolio import resolve_identifiers
+    got = sorted((r["code"], str(r["on"]), r["holder"], r["status"])
+                 for r in resolve_identifiers(facts, history, "code", "on").collect())
+    assert got == [("ABC", "2018-05-01", "old co", "resolved"), ("ABC", "2022-01-01", None, "unresolved"),
+                   ("ABC", "2026-01-02", "new co", "resolved"), ("QQQ", "2022-01-01", None, "unresolved"),
+                   ("XYZ", "2022-01-01", None, "ambiguous")]
