@@ -2,7 +2,7 @@
 
 Fingerprints are unique forever, so there is no watermark and nothing is
 forgotten. Each micro-batch adds its new usable reports (by report id, so a
-report seen twice changes nothing) to a report index, recomputes the events,
+report seen twice changes nothing) to an append-only report index, recomputes the events,
 evidence and subjects of the fingerprints it touched from that index, and
 replaces exactly those rows. An event already stored keeps its ``event_uid``;
 its first report is the earliest over everything seen.
@@ -29,14 +29,28 @@ def _replace(current: DataFrame | None, touched: DataFrame, fresh: DataFrame) ->
 
 
 def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -> None:
-    facts = E.with_facts(batch)
+    """Merge one micro-batch of reports into the stored events, evidence and subjects.
+
+    The batch is parsed once (its facts are written to the attempt folder and
+    read back). Only reports never seen before are added to the report index,
+    which is append-only: each batch writes just its new reports, so the cost
+    of a batch grows with the batch and the events it touches, not with
+    everything seen so far.
+    """
+    spark = state.spark
     attempt = state.new_attempt(epoch_id)
-    index = state.read("report_index")
+    base = f"{state.root}/{attempt}"
+    E.with_facts(batch).write.mode("errorifexists").parquet(f"{base}/batch_facts")
+    facts = spark.read.parquet(f"{base}/batch_facts")
+    quarantine = facts.filter(~F.col("usable")).select(
+        "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
+    state.write(attempt, "quarantine", quarantine)
+    index = state.read_appended("new_reports")
     usable = facts.filter("usable").dropDuplicates(["report_id"])
     new = usable if index is None else usable.join(index.select("report_id"), "report_id", "left_anti")
-    new_index = new if index is None else index.unionByName(new.select(*index.columns))
-    state.write(attempt, "report_index", new_index)
-    index_now = state.spark.read.parquet(f"{state.root}/{attempt}/report_index")
+    state.write(attempt, "new_reports", new)
+    new = spark.read.parquet(f"{base}/new_reports")
+    index_now = new if index is None else index.unionByName(new)
     touched = new.select("fingerprint").distinct()
     scope = index_now.join(touched, "fingerprint", "left_semi")
     events_old = state.read("events")
@@ -50,9 +64,6 @@ def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -
     state.write(attempt, "events", _replace(events_old, touched, recomputed))
     state.write(attempt, "evidence", _replace(state.read("evidence"), touched, E.evidence_from_usable(scope)))
     state.write(attempt, "subjects", _replace(state.read("subjects"), touched, E.subjects_from_usable(scope)))
-    quarantine = facts.filter(~F.col("usable")).select(
-        "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
-    state.write(attempt, "quarantine", quarantine)
     state.commit(epoch_id, attempt)
 
 
