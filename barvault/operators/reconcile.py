@@ -47,12 +47,20 @@ def reconcile_counts(bars: DataFrame, copy: DataFrame, manifest: DataFrame) -> D
 
 
 def _set_check(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Members on one side only, counted with anti-joins both ways."""
-    only_left = left.join(right, left.columns, "left_anti").select(F.count(F.lit(1))).scalar()
-    only_right = right.join(left, left.columns, "left_anti").select(F.count(F.lit(1))).scalar()
-    return left.sparkSession.range(1).select(
-        F.lit(name).alias("check_name"), only_left.cast("long").alias("only_left"),
-        only_right.cast("long").alias("only_right"), ((only_left == 0) & (only_right == 0)).alias("passed"))
+    """Members on one side only, counted in one pass: a full outer join of the two
+    distinct sets (NULL members compare equal) and one aggregate over it."""
+    cols = left.columns
+    l_side = left.distinct().select(*[F.col(c).alias(f"l_{c}") for c in cols], F.lit(True).alias("in_l"))
+    r_side = right.distinct().select(*[F.col(c).alias(f"r_{c}") for c in cols], F.lit(True).alias("in_r"))
+    cond = None
+    for c in cols:
+        eq = F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
+        cond = eq if cond is None else cond & eq
+    counted = l_side.join(r_side, cond, "full").agg(
+        F.count_if(F.col("in_r").isNull()).cast("long").alias("only_left"),
+        F.count_if(F.col("in_l").isNull()).cast("long").alias("only_right"))
+    return counted.select(F.lit(name).alias("check_name"), "only_left", "only_right",
+                          ((F.col("only_left") == 0) & (F.col("only_right") == 0)).alias("passed"))
 
 
 def reconcile_sets(bars: DataFrame, copy: DataFrame, mapping: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -82,8 +82,11 @@ def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dual_write_gate(spark: SparkSession, root: str, sign_offs: bool = True) -> DataFrame:
+    """The retirement decision; the per-day comparison (one row per trade date) is
+    checkpointed once so the gate's bounds and counts do not recompute it."""
     t = Tables(spark, root)
-    return M.dual_write_gate(PR.dual_write_compare(t.daily_bars, t.bar_replies), _gaps(t), sign_offs)
+    compare = PR.dual_write_compare(t.daily_bars, t.bar_replies).checkpoint()
+    return M.dual_write_gate(compare, _gaps(t), sign_offs)
 
 
 def ingest_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_STATUS_AS_OF) -> DataFrame:
