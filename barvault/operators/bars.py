@@ -266,6 +266,27 @@ def approx_daily_profile(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("ts_code", rsd).cast("long").alias("approx_codes"))
 
 
+# Price sanity rules of a daily bar, in the order they are reported.
+OHLC_RULES = [
+    ("low_above_high", "low > high"),
+    ("open_outside_range", "open < low OR open > high"),
+    ("close_outside_range", "close < low OR close > high"),
+    ("non_positive_price", "open <= 0 OR high <= 0 OR low <= 0 OR close <= 0"),
+    ("negative_volume", "vol < 0"),
+    ("negative_turnover", "amount < 0"),
+]
+
+
+def ohlc_sanity(bars: DataFrame) -> DataFrame:
+    """Bars whose prices or volumes break a sanity rule: one row per bar and broken rule.
+
+    A rule over a NULL value does not fire; missing values are the job of the
+    migration's value gate.
+    """
+    broken = F.array_compact(F.array(*[F.when(F.expr(cond), F.lit(name)) for name, cond in OHLC_RULES]))
+    return (bars.select(*BAR_KEY, "open", "high", "low", "close", "vol", "amount", F.explode(broken).alias("rule")))
+
+
 def canonical_bars(bars: DataFrame) -> DataFrame:
     """Bars keyed by code and normalised date; compact raw text wins a shared date.
 

@@ -131,3 +131,8 @@ def rollback_replies(spark: SparkSession, root: str, day: str = DEFAULT_ROLLBACK
 def bar_lineage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return B.bar_lineage(t.daily_bars, t.bar_replies)
+
+
+def ohlc_sanity(spark: SparkSession, root: str) -> DataFrame:
+    """Price sanity audit of the ingested bar store."""
+    return B.ohlc_sanity(ingested_store(spark, root))
