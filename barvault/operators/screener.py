@@ -197,8 +197,21 @@ def search_stocks(scored: DataFrame, sector: str | None = None, tier: str | None
     return out.select("ticker", "name", "sector", "tier", "score")
 
 
+TEXT_SORT_KEYS = {"name", "ticker", "sector", "tier"}
+
+
 def sort_stocks(scored: DataFrame, key: str = "score", descending: bool = True) -> DataFrame:
-    """Stable sort by ``key`` with NULL last in both directions; rank from 1."""
+    """Stable sort by ``key`` with NULL last in both directions; rank from 1.
+
+    Numeric keys give ``sort_value``; text keys (names, tickers, sectors,
+    tiers) are ordered with the ICU Chinese collation, so Chinese names sort
+    by pinyin as a reader expects, and give ``sort_text``.
+    """
+    if key in TEXT_SORT_KEYS:
+        k = F.collate(F.col(key), "zh")
+        primary = k.desc_nulls_last() if descending else k.asc_nulls_last()
+        w = Window.orderBy(primary, *document_order())
+        return scored.select(F.row_number().over(w).alias("rank"), "ticker", F.col(key).alias("sort_text"))
     k = F.col(key).cast("double")
     primary = k.desc_nulls_last() if descending else k.asc_nulls_last()
     w = Window.orderBy(primary, *document_order())

@@ -65,3 +65,14 @@ def test_top_scores_is_document_order(spark):
     top = [(r["rank"], r["ticker"]) for r in S.top_scores(scored).collect()]
     expected = sorted(((r["score"], r["ticker"]) for r in scored.collect()), key=lambda x: (-x[0], x[1]))[:15]
     assert [t for _, t in sorted(top)] == [t for _, t in expected]
+
+
+def test_names_sort_by_chinese_collation_with_nulls_last(spark):
+    names = ["中国平安", "招商银行", "阿里巴巴", "比亚迪", None]
+    rows = [metric(f"{i:04d}.HK", False, 5.0, 10, 0.5, 1.5, 10, 10) for i in range(len(names))]
+    rows = [(*r[:2], n, *r[3:]) for r, n in zip(rows, names)]
+    scored = S.score_stocks(S.screen_stocks(spark.createDataFrame(rows, SCREEN_METRICS)))
+    asc = [r["sort_text"] for r in S.sort_stocks(scored, "name", descending=False).orderBy("rank").collect()]
+    desc = [r["sort_text"] for r in S.sort_stocks(scored, "name", descending=True).orderBy("rank").collect()]
+    assert asc == ["阿里巴巴", "比亚迪", "招商银行", "中国平安", None]
+    assert desc == ["中国平安", "招商银行", "比亚迪", "阿里巴巴", None]
