@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators import bars as B
@@ -67,7 +67,7 @@ def run_daily_ingest(spark: SparkSession, root: str, target: str, trade_date: st
     paths = {name: f"{target}/{name}" for name in ("daily_bars", "quarantine", "fetch_log", "health")}
     B.failed_replies(replies).write.mode("errorifexists").parquet(paths["quarantine"])
     store = B.apply_replies(t.daily_bars, feed, with_lineage=True)
-    store.write.mode("errorifexists").parquet(paths["daily_bars"])
+    write_store(store, paths["daily_bars"])
     written = spark.read.parquet(paths["daily_bars"])
     B.fetch_log_update(t.fetch_log, replies).write.mode("errorifexists").parquet(paths["fetch_log"])
     health = B.batch_health(replies, written, min_rows)
@@ -78,6 +78,43 @@ def run_daily_ingest(spark: SparkSession, root: str, target: str, trade_date: st
     return paths
 
 
+def store_month(trade_date: Column) -> Column:
+    """Partition of a bar: the month of its normalised date (``invalid`` when it has none).
+
+    Both raw forms of a date fall in the same month, so a key's month never
+    changes and a merge only ever touches the months of the incoming bars.
+    """
+    # A letter prefix keeps partition discovery from reading the values back as integers.
+    return F.coalesce(F.concat(F.lit("m"), F.date_format(B.parse_date(trade_date), "yyyyMM")), F.lit("invalid"))
+
+
+def write_store(store: DataFrame, path: str) -> None:
+    """Write a bar store (with its lineage columns) partitioned by trade month."""
+    (store.withColumn("trade_month", store_month(F.col("trade_date")))
+     .write.mode("errorifexists").partitionBy("trade_month").parquet(path))
+
+
+def run_incremental_ingest(spark: SparkSession, store_path: str, replies: DataFrame, staging: str) -> str:
+    """Apply new replies to a month-partitioned store, rewriting only the months they touch.
+
+    The months of the incoming bars (at most one per calendar month) select the
+    store partitions to read, so the scan is pruned to them; the merged months
+    are staged first, because a path cannot be overwritten while it is read,
+    and then replace their partitions with dynamic partition overwrite. Months
+    the replies do not touch are neither read nor written.
+    """
+    feed = B.decode_payloads(replies)
+    months = [r["trade_month"] for r in
+              feed.select(store_month(F.col("trade_date")).alias("trade_month")).distinct().collect()]
+    if not months:
+        return store_path
+    current = spark.read.parquet(store_path).filter(F.col("trade_month").isin(months)).drop("trade_month")
+    write_store(B.apply_replies(current, feed, with_lineage=True), staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_month").parquet(store_path))
+    return store_path
+
+
 def daily_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole ingest into a fresh folder and return the written bar store."""
     paths = run_daily_ingest(spark, root, fresh_folder(spark, "daily-ingest"))

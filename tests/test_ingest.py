@@ -132,3 +132,32 @@ def test_latest_trade_date_falls_back_to_the_probe(spark):
     assert B.latest_trade_date(none, bars, as_of).collect() == []
     opened = spark.createDataFrame([("20260821", "SSE", 1, None)], closed.schema)
     assert B.latest_trade_date(opened, bars, as_of).collect()[0]["method"] == "calendar"
+
+
+def test_incremental_ingest_rewrites_only_touched_months_and_equals_full(spark, sf001):
+    import os
+    import uuid
+
+    from barvault.plans.ingest import run_incremental_ingest, write_store
+    from barvault.session import checkpoint_root
+    from barvault.sources.tables import read_table
+
+    work = f"{checkpoint_root(spark)}/incremental-{uuid.uuid4().hex[:8]}"
+    store = f"{work}/store"
+    bars = read_table(spark, sf001, "daily_bars")
+    replies = read_table(spark, sf001, "bar_replies")
+    first, later = replies.filter("reply_id % 2 = 1"), replies.filter("reply_id % 2 = 0")
+    write_store(B.apply_replies(bars, B.decode_payloads(first), with_lineage=True), store)
+
+    def files_before_june():
+        local = store.replace("file:", "")
+        return sorted(f"{d}/{f}" for d in os.listdir(local) if d.startswith("trade_month=m") and d < "trade_month=m202606"
+                      for f in os.listdir(f"{local}/{d}") if f.endswith(".parquet"))
+
+    untouched_before = files_before_june()
+    run_incremental_ingest(spark, store, later, f"{work}/staging")
+    got = spark.read.parquet(store).select(*B.BAR_COLUMNS)
+    full = B.ingest_bars(bars, replies)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    # Months before the later replies' span keep their original files.
+    assert untouched_before and files_before_june() == untouched_before
