@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barvault.functions.dates import compact_text, parse_date, strip_space
+from barvault.functions.dates import parse_date, strip_space
 from barvault.functions.instants import local_text
 from barvault.sources.tables import BAR_MEASURES
 
@@ -302,7 +302,3 @@ def canonical_bars(bars: DataFrame) -> DataFrame:
                 *[F.col(m) for m in BAR_MEASURES])).alias("v"))
             .select("ts_code", F.col("d").alias("trade_date"), F.col("v.raw").alias("trade_date_raw"),
                     *[F.col(f"v.{m}").alias(m) for m in BAR_MEASURES]))
-
-
-def compact_date_text(d: Column) -> Column:
-    return compact_text(d)
