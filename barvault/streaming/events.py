@@ -1,16 +1,16 @@
 """Event deduplication as a stream across batches, with the stored tables as the state.
 
 Fingerprints are unique forever, so there is no watermark and nothing is
-forgotten. Each micro-batch adds its new usable reports (by report id, so a
-report seen twice changes nothing) to an append-only report index, recomputes the events,
+forgotten. Each micro-batch appends its new usable reports (by report id, so
+a report seen twice changes nothing) to a report index, recomputes the events,
 evidence and subjects of the fingerprints it touched from that index, and
-replaces exactly those rows. An event already stored keeps its ``event_uid``;
+replaces exactly those rows, rewriting only the event months they fall in. An event already stored keeps its ``event_uid``;
 its first report is the earliest over everything seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators import events as E
@@ -20,12 +20,31 @@ from barvault.streaming.bars import landed_files
 from barvault.streaming.state import VersionedState
 
 
-def _replace(current: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Rows of ``current`` for untouched fingerprints plus the recomputed ones."""
-    if current is None:
-        return fresh
-    keep = current.join(touched, "fingerprint", "left_anti")
-    return keep.unionByName(fresh.select(*keep.columns))
+TABLES = ("events", "evidence", "subjects")
+
+
+def event_month(event_time: Column) -> Column:
+    """Partition of an event: the UTC month of its time, ``none`` when it has no time.
+
+    The time is one of the facts hashed into the fingerprint, so a fingerprint's
+    month never changes and its rows always live in one partition.
+    """
+    return F.coalesce(F.concat(F.lit("m"), F.date_format(F.convert_timezone(None, F.lit("UTC"), event_time),
+                                                         "yyyyMM")), F.lit("none"))
+
+
+def _read_index(state: VersionedState) -> DataFrame | None:
+    """Reports of every committed batch (an attempt that crashed before its commit is skipped)."""
+    attempts = state.committed_attempts()
+    if not attempts:
+        return None
+    return (state.spark.read.parquet(f"{state.root}/report_index")
+            .filter(F.col("batch").isin(attempts)).drop("batch"))
+
+
+def _table_paths(state: VersionedState) -> dict[str, str] | None:
+    rows = state.read("tables")
+    return None if rows is None else {r["name"]: r["path"] for r in rows.collect()}
 
 
 def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -> None:
@@ -33,37 +52,60 @@ def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -
 
     The batch is parsed once (its facts are written to the attempt folder and
     read back). Only reports never seen before are added to the report index,
-    which is append-only: each batch writes just its new reports, so the cost
-    of a batch grows with the batch and the events it touches, not with
-    everything seen so far.
+    which is append-only. The three tables are partitioned by event month; a
+    batch reads and rewrites only the months of the events it touches (dynamic
+    partition overwrite), so its cost grows with the batch and those months,
+    not with everything seen so far. Recomputing a touched event from the index
+    is idempotent, so a batch replayed after a crash ends in the same tables.
     """
     spark = state.spark
     attempt = state.new_attempt(epoch_id)
     base = f"{state.root}/{attempt}"
-    E.with_facts(batch).write.mode("errorifexists").parquet(f"{base}/batch_facts")
+    E.with_facts(batch).withColumn("event_month", event_month(F.col("n_event_time"))) \
+        .write.mode("errorifexists").parquet(f"{base}/batch_facts")
     facts = spark.read.parquet(f"{base}/batch_facts")
     quarantine = facts.filter(~F.col("usable")).select(
         "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
     state.write(attempt, "quarantine", quarantine)
-    index = state.read_appended("new_reports")
+    index = _read_index(state)
     usable = facts.filter("usable").dropDuplicates(["report_id"])
     new = usable if index is None else usable.join(index.select("report_id"), "report_id", "left_anti")
-    state.write(attempt, "new_reports", new)
-    new = spark.read.parquet(f"{base}/new_reports")
-    index_now = new if index is None else index.unionByName(new)
+    # One index folder, partitioned by event month and batch: a batch appends its
+    # new reports, readers keep committed batches only and prune by month.
+    (new.withColumn("batch", F.lit(attempt)).write.mode("append").partitionBy("event_month", "batch")
+     .parquet(f"{state.root}/report_index"))
+    new = spark.read.parquet(f"{state.root}/report_index").filter(F.col("batch") == attempt).drop("batch")
+    months = [r["event_month"] for r in new.select("event_month").distinct().collect()]
     touched = new.select("fingerprint").distinct()
-    scope = index_now.join(touched, "fingerprint", "left_semi")
-    events_old = state.read("events")
-    recomputed = E.events_from_usable(scope)
-    if events_old is None:
-        recomputed = recomputed.withColumn("event_uid", F.expr("uuid()"))
-    else:
-        uids = events_old.select("fingerprint", F.col("event_uid").alias("old_uid"))
-        recomputed = (recomputed.join(uids, "fingerprint", "left")
-                      .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
-    state.write(attempt, "events", _replace(events_old, touched, recomputed))
-    state.write(attempt, "evidence", _replace(state.read("evidence"), touched, E.evidence_from_usable(scope)))
-    state.write(attempt, "subjects", _replace(state.read("subjects"), touched, E.subjects_from_usable(scope)))
+    index_now = new if index is None else index.unionByName(new)
+    scope = index_now.filter(F.col("event_month").isin(months)).join(touched, "fingerprint", "left_semi")
+    with_month = F.first("event_month")
+    months_of = scope.groupBy("fingerprint").agg(with_month.alias("event_month"))
+    fresh = {
+        "events": E.events_from_usable(scope),
+        "evidence": E.evidence_from_usable(scope),
+        "subjects": E.subjects_from_usable(scope),
+    }
+    fresh = {k: v.join(months_of, "fingerprint") for k, v in fresh.items()}
+    paths = _table_paths(state)
+    if paths is None:
+        paths = {t: f"{base}/{t}" for t in TABLES}
+        fresh["events"] = fresh["events"].withColumn("event_uid", F.expr("uuid()"))
+        for t in TABLES:
+            fresh[t].write.mode("errorifexists").partitionBy("event_month").parquet(paths[t])
+    elif months:
+        for t in TABLES:
+            current = spark.read.parquet(paths[t]).filter(F.col("event_month").isin(months))
+            if t == "events":
+                uids = current.select("fingerprint", F.col("event_uid").alias("old_uid"))
+                fresh[t] = (fresh[t].join(uids, "fingerprint", "left")
+                            .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
+            kept = current.join(touched, "fingerprint", "left_anti")
+            staged = f"{base}/staging/{t}"
+            kept.unionByName(fresh[t].select(*kept.columns)).write.partitionBy("event_month").parquet(staged)
+            (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_month").parquet(paths[t]))
+    state.write(attempt, "tables", spark.createDataFrame(list(paths.items()), "name string, path string"))
     state.commit(epoch_id, attempt)
 
 
@@ -81,8 +123,13 @@ def run_stream_event_ingest(spark: SparkSession, landing: str, target: str, chec
     return writer.start()
 
 
+def current_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The committed events, evidence or subjects table of a stream."""
+    return spark.read.parquet(_table_paths(VersionedState(spark, target))[table]).drop("event_month")
+
+
 def current_events(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedState(spark, target).read("events").select(*E.EVENT_COLUMNS)
+    return current_table(spark, target, "events").select(*E.EVENT_COLUMNS)
 
 
 def stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:

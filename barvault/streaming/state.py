@@ -53,11 +53,6 @@ class VersionedState:
             return []
         return [r["attempt"] for r in log.orderBy("epoch").select("attempt").collect()]
 
-    def read_appended(self, table: str) -> DataFrame | None:
-        """Union of an append-only table written in pieces by every committed batch."""
-        paths = [f"{self.root}/{a}/{table}" for a in self.committed_attempts()]
-        return self.spark.read.parquet(*paths) if paths else None
-
     def new_attempt(self, epoch: int) -> str:
         return f"v{epoch:012d}-{uuid.uuid4().hex[:8]}"
 

@@ -11,8 +11,7 @@ from barvault.operators import events as E
 from barvault.session import checkpoint_root
 from barvault.sources.tables import read_table
 from barvault.streaming.bars import current_store, run_stream_bar_ingest
-from barvault.streaming.events import current_events, run_stream_event_ingest
-from barvault.streaming.state import VersionedState
+from barvault.streaming.events import current_events, current_table, run_stream_event_ingest
 
 
 def _split(df, landing: str, parts: int, column: str) -> list[str]:
@@ -55,8 +54,7 @@ def test_stream_event_ingest_equals_batch_across_restarts(spark, sf0001):
     parts = _split(reports, f"{work}/staged", 3, "report_id")
     spark.read.parquet(parts[0]).write.parquet(f"{landing}/f0.parquet")
     run_stream_event_ingest(spark, f"{landing}/*.parquet", f"{work}/state", f"{work}/cp").awaitTermination()
-    state = VersionedState(spark, f"{work}/state")
-    uid_before = {r["fingerprint"]: r["event_uid"] for r in state.read("events").collect()}
+    uid_before = {r["fingerprint"]: r["event_uid"] for r in current_table(spark, f"{work}/state", "events").collect()}
     for i in (1, 2):
         spark.read.parquet(parts[i]).write.parquet(f"{landing}/f{i}.parquet")
     spark.read.parquet(parts[1]).write.parquet(f"{landing}/f3.parquet")
@@ -65,5 +63,10 @@ def test_stream_event_ingest_equals_batch_across_restarts(spark, sf0001):
     batch = E.event_ingest(reports)
     assert _rows(streamed, ["fingerprint"]) == _rows(batch, ["fingerprint"])
     # Events stored by the first run keep their identity after the restart.
-    uid_after = {r["fingerprint"]: r["event_uid"] for r in state.read("events").collect()}
+    uid_after = {r["fingerprint"]: r["event_uid"] for r in current_table(spark, f"{work}/state", "events").collect()}
     assert uid_before and all(uid_after[f] == u for f, u in uid_before.items())
+    # Evidence and subjects equal the batch results as well.
+    ev = current_table(spark, f"{work}/state", "evidence").select(*E.dedupe_evidence(reports).columns)
+    assert _rows(ev, ["fingerprint"]) == _rows(E.dedupe_evidence(reports), ["fingerprint"])
+    sub = current_table(spark, f"{work}/state", "subjects").select(*E.event_subjects(reports).columns)
+    assert _rows(sub, ["fingerprint"]) == _rows(E.event_subjects(reports), ["fingerprint"])
