@@ -18,7 +18,7 @@ from barvault.operators import events as E
 from barvault.operators.bars import canonical_bars, ingest_bars, watchlist_codes
 from barvault.operators.portfolio import open_positions
 from barvault.session import fresh_folder
-from barvault.sources.tables import EVENT_REPORTS, Tables, read_table
+from barvault.sources.tables import EVENT_REPORTS, Tables, read_table, table_path
 
 DEFAULT_EXPOSURE_AS_OF = date(2026, 8, 31)
 
@@ -54,7 +54,6 @@ def run_event_ingest(spark: SparkSession, landing: str, target: str,
 
 def event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the event job over the report table and return the written events."""
-    from barvault.sources.tables import table_path
     paths = run_event_ingest(spark, table_path(root, "event_reports"), fresh_folder(spark, "event-ingest"))
     return spark.read.parquet(paths["events"]).select(*E.EVENT_COLUMNS)
 
