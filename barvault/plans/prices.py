@@ -17,7 +17,7 @@ from barvault.operators import monitoring as M
 from barvault.operators import prices as PR
 from barvault.operators.bars import ingest_bars
 from barvault.operators.migration import map_symbols
-from barvault.session import fresh_folder
+from barvault.session import checkpoint_root, fresh_folder
 from barvault.sources.tables import Tables, read_table
 
 DEFAULT_ARCHIVE_CUTOFF = date(2026, 1, 1)
@@ -84,6 +84,7 @@ def dual_write_gate(spark: SparkSession, root: str, sign_offs: bool = True) -> D
     """The retirement decision; the per-day comparison (one row per trade date) is
     checkpointed once so the gate's bounds and counts do not recompute it."""
     t = Tables(spark, root)
+    checkpoint_root(spark)
     compare = PR.dual_write_compare(t.daily_bars, t.bar_replies).checkpoint()
     return M.dual_write_gate(compare, _gaps(t), sign_offs)
 

@@ -36,19 +36,33 @@ def build_session(master: str | None = None, app_name: str = "barvault",
     return builder.getOrCreate()
 
 
+_fallback_root: str | None = None
+
+
+def use_checkpoint_dir_if_unset(path: str) -> None:
+    """Register a folder to use only when a session names no checkpoint folder (local runs, tests)."""
+    global _fallback_root
+    _fallback_root = path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    raises when neither is set, because writing to a machine-local folder on a
-    cluster would lose data when an executor goes away.
+    a folder registered with ``use_checkpoint_dir_if_unset`` is used only when
+    neither is set. Raises when none is available, because writing to a
+    machine-local folder on a cluster would lose data when an executor goes
+    away. The context's checkpoint folder is pointed at the same place, so
+    ``DataFrame.checkpoint()`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and _fallback_root:
+        root = ensure_checkpoint_dir(spark, _fallback_root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
