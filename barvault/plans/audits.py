@@ -10,6 +10,7 @@ from barvault.sources.tables import Tables
 
 
 def audit_json(spark: SparkSession, root: str) -> DataFrame:
+    """Stored JSON text that does not parse (or is not a list where a list is required)."""
     t = Tables(spark, root)
     outputs = C.audit_json(t.model_outputs, "model_outputs", "output_id",
                            {"raw_output": False, "bullish_points": True, "bearish_points": True})
@@ -18,12 +19,14 @@ def audit_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row-rule violations of model outputs and theses."""
     t = Tables(spark, root)
     return (C.audit_rows(t.model_outputs, C.model_output_contract())
             .unionByName(C.audit_rows(t.theses, C.thesis_contract())))
 
 
 def audit_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys held by more than one row, including after date normalisation."""
     t = Tables(spark, root)
     mo = t.model_outputs
     return C.audit_unique([
@@ -37,6 +40,7 @@ def audit_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References to reports and theses that do not exist, with the rows holding each."""
     t = Tables(spark, root)
     reports, theses = t.event_reports, t.theses
     return C.audit_foreign_keys([
@@ -48,6 +52,7 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_uid_format(spark: SparkSession, root: str) -> DataFrame:
+    """Stored UIDs that are not lower-case 8-4-4-4-12 hex, with the rows holding each."""
     t = Tables(spark, root)
     return C.audit_uid_format([
         ("model_outputs.analysis_uid", t.model_outputs, "analysis_uid"),
@@ -57,11 +62,13 @@ def audit_uid_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admit_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Model outputs admitted in id order into an empty store: accepted or the first reason."""
     t = Tables(spark, root)
     return C.admit_outputs(t.model_outputs, t.event_reports, t.theses)
 
 
 def audit_privacy(spark: SparkSession, root: str) -> DataFrame:
+    """Private column names and credential-like values in the tables meant for export."""
     t = Tables(spark, root)
     return C.audit_privacy({
         "event_reports": t.event_reports, "model_outputs": t.model_outputs, "theses": t.theses,

@@ -25,6 +25,7 @@ def date_report(raw_values: DataFrame) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw date text of the raw tables, normalised, with a reject reason."""
     t = Tables(spark, root)
     raws = (t.daily_bars.select(F.col("trade_date").alias("raw"))
             .unionByName(t.stock_listings.select(F.col("list_date").alias("raw")))
@@ -40,6 +41,7 @@ def instant_report(pairs: DataFrame) -> DataFrame:
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw report and fetch time with its zone, as a UTC instant or a reject reason."""
     t = Tables(spark, root)
     events = (t.event_reports.filter(F.col("event_time").isNotNull())
               .select(F.col("event_time").alias("raw"), F.col("event_timezone").alias("zone")))
@@ -49,6 +51,7 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbol, suffix and market identifier of every distinct exchange code."""
     t = Tables(spark, root)
     codes = (t.daily_bars.select("ts_code").unionByName(t.stock_listings.select("ts_code"))
              .filter(F.col("ts_code").isNotNull()).distinct())

@@ -59,45 +59,55 @@ def event_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence rows per event, source and evidence key, with the kept report, copies and the primary flag."""
     return E.dedupe_evidence(read_table(spark, root, "event_reports"))
 
 
 def event_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Subject codes of each event by role, with how many usable reports state each link."""
     return E.event_subjects(read_table(spark, root, "event_reports"))
 
 
 def group_duplicate_content(spark: SparkSession, root: str) -> DataFrame:
+    """Content hashes seen on two or more reports, with every report id and source kept."""
     return E.group_duplicate_content(read_table(spark, root, "event_reports"))
 
 
 def source_discovery_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: reports sent, usable reports, events discovered first and late arrivals."""
     return E.source_discovery_stats(read_table(spark, root, "event_reports"))
 
 
 def watchlist_event_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose subjects include a code listed on a watchlist, per watchlist."""
     t = Tables(spark, root)
     return E.watchlist_event_feed(t.event_reports, watchlist_codes(t.watchlist_lines))
 
 
 def holding_event_exposure(spark: SparkSession, root: str, as_of: date = DEFAULT_EXPOSURE_AS_OF) -> DataFrame:
+    """Per open position: events on its code in the 30 days ending at ``as_of`` and the latest time."""
     t = Tables(spark, root)
     return E.holding_event_exposure(open_positions(t.broker_positions), t.event_reports, as_of)
 
 
 def event_price_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """Move of each event subject on its first bar on or after the event's local day."""
     t = Tables(spark, root)
     store = ingest_bars(t.daily_bars, t.bar_replies)
     return E.event_price_reaction(t.event_reports, canonical_bars(store))
 
 
 def latest_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """The newest model analysis per report, thesis, model and prompt."""
     return A.latest_analyses(read_table(spark, root, "model_outputs"))
 
 
 def thesis_impacts(spark: SparkSession, root: str) -> DataFrame:
+    """Per thesis: current thesis analyses by direction, worst severity, invalidation and last time."""
     t = Tables(spark, root)
     return A.thesis_impacts(t.theses, t.model_outputs)
 
 
 def alert_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts per type and channel from each key's current state: totals, pending, failed, oldest open."""
     return A.alert_backlog(read_table(spark, root, "alert_log"))

@@ -122,38 +122,46 @@ def daily_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_trade_date(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The trade date an ingest for ``as_of`` should fetch, from the calendar or the probe code."""
     t = Tables(spark, root)
     return B.latest_trade_date(t.trade_calendar, t.daily_bars, as_of)
 
 
 def filter_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of the codes listed in each watchlist file."""
     t = Tables(spark, root)
     return B.filter_watchlist(t.daily_bars, t.watchlist_lines)
 
 
 def derive_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Previous stored close, change and percent change of every bar with a valid date."""
     return B.derive_changes(read_table(spark, root, "daily_bars"))
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bar count and volume/turnover sums per raw trade date of the bar store."""
     return B.daily_totals(read_table(spark, root, "daily_bars"))
 
 
 def approx_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact rows and an approximate distinct-code count per raw trade date."""
     return B.approx_daily_profile(read_table(spark, root, "daily_bars"))
 
 
 def fetch_log_update(spark: SparkSession, root: str) -> DataFrame:
+    """The fetch log upserted from successful replies (new time and count, old note kept)."""
     t = Tables(spark, root)
     return B.fetch_log_update(t.fetch_log, t.bar_replies)
 
 
 def batch_health(spark: SparkSession, root: str, min_rows: int = 100) -> DataFrame:
+    """Codes loaded per fetched trade date, the store total and a thin-day flag."""
     t = Tables(spark, root)
     return B.batch_health(t.bar_replies, ingested_store(spark, root), min_rows)
 
 
 def bar_store_as_of(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The ingested bar store as it stood at ``cutoff`` (only replies received by then)."""
     replies = B.replies_until(read_table(spark, root, "bar_replies"), cutoff)
     return ingested_store(spark, root, replies)
 
@@ -166,6 +174,7 @@ def rollback_replies(spark: SparkSession, root: str, day: str = DEFAULT_ROLLBACK
 
 
 def bar_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """For each key of the ingested store: the reply and item that last wrote it, or the legacy store."""
     t = Tables(spark, root)
     return B.bar_lineage(t.daily_bars, t.bar_replies)
 

@@ -31,6 +31,7 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def source_health(spark: SparkSession, root: str) -> DataFrame:
+    """Preflight of the legacy tables: missing required columns and rows read per table."""
     tables = {}
     for name in MG.REQUIRED_COLUMNS:
         try:
@@ -41,29 +42,35 @@ def source_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """One-row baseline of the bar store and fetch log: counts, suffixes and a content digest."""
     t = _t(spark, root)
     return MG.snapshot_manifest(t.daily_bars, t.fetch_log)
 
 
 def validate_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows that make the identity mapping unsafe, each with its first failure."""
     return MG.validate_listings(read_table(spark, root, "stock_listings"))
 
 
 def mapping_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Traded codes without a listing or with an unknown exchange suffix."""
     t = _t(spark, root)
     return MG.mapping_gate(t.daily_bars, t.stock_listings)
 
 
 def map_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """One identity row per traded code with a single valid listing."""
     t = _t(spark, root)
     return MG.map_symbols(t.daily_bars, t.stock_listings)
 
 
 def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One backfill run per fetch-log row with its UTC start time."""
     return MG.backfill_runs(read_table(spark, root, "fetch_log"))
 
 
 def migrate_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every legacy bar in canonical price form with the first reason that blocks its copy."""
     t = _t(spark, root)
     return MG.migrate_bars(t.daily_bars, MG.map_symbols(t.daily_bars, t.stock_listings), t.fetch_log)
 
@@ -73,22 +80,26 @@ def _copy(t: Tables) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of store, copy and manifest, and repeated canonical keys."""
     t = _t(spark, root)
     return R.reconcile_counts(t.daily_bars, _copy(t), MG.snapshot_manifest(t.daily_bars, t.fetch_log))
 
 
 def reconcile_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Trade-date and symbol sets and the mapping size, between store, copy and mapping."""
     t = _t(spark, root)
     return R.reconcile_sets(t.daily_bars, _copy(t), MG.map_symbols(t.daily_bars, t.stock_listings),
                             MG.snapshot_manifest(t.daily_bars, t.fetch_log))
 
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalised date: counts and volume/turnover sums of store and copy."""
     t = _t(spark, root)
     return R.reconcile_totals(t.daily_bars, _copy(t))
 
 
 def reconcile_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that differ between the legacy store and the canonical copy."""
     t = _t(spark, root)
     return R.reconcile_rows(t.daily_bars, _copy(t))
 

@@ -46,25 +46,30 @@ def _open(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Open positions with listing name, market identifier and cost value."""
     return P.holdings(_open(spark, root), read_table(spark, root, "stock_listings"))
 
 
 def portfolio_valuation(spark: SparkSession, root: str, as_of: date = DEFAULT_VALUATION_AS_OF) -> DataFrame:
+    """Per account: open positions valued at the latest close on or before ``as_of``."""
     t = Tables(spark, root)
     return P.portfolio_valuation(_open(spark, root), ingest_bars(t.daily_bars, t.bar_replies), as_of)
 
 
 def expand_watchlists(spark: SparkSession, root: str) -> DataFrame:
+    """Each watchlist's distinct codes with first line, repeats and listing details."""
     t = Tables(spark, root)
     return P.expand_watchlists(t.watchlist_lines, t.stock_listings)
 
 
 def resolve_position_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Which listing held each position code on its date, or why none did."""
     t = Tables(spark, root)
     return P.resolve_position_codes(t.broker_positions, t.stock_listings)
 
 
 def replay_position_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every position change caused by replaying each account's exports in date order."""
     return P.replay_position_history(read_table(spark, root, "broker_positions"))
 
 

@@ -25,11 +25,13 @@ DEFAULT_STATUS_AS_OF = datetime(2026, 8, 24, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def select_best_source(spark: SparkSession, root: str) -> DataFrame:
+    """One bar per code and normalised date, the provider feed before the legacy store."""
     t = Tables(spark, root)
     return PR.select_best_source(t.bar_replies, t.daily_bars)
 
 
 def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical prices keyed by code, date, adjustment and source after applying the feed."""
     t = Tables(spark, root)
     return PR.upsert_prices(PR.legacy_prices(t.daily_bars), PR.feed_batch(t.bar_replies))
 
@@ -61,6 +63,7 @@ def read_both_tiers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def archive_prices(spark: SparkSession, root: str, cutoff: date = DEFAULT_ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive older history by month, keep the rest hot, and report both tiers read back."""
     t = Tables(spark, root)
     paths = run_archive_prices(spark, ingest_bars(t.daily_bars, t.bar_replies), fresh_folder(spark, "archive"), cutoff)
     archive, hot = read_tiers(spark, paths)
@@ -68,6 +71,7 @@ def archive_prices(spark: SparkSession, root: str, cutoff: date = DEFAULT_ARCHIV
 
 
 def dual_write_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Per trade date held by both: the legacy store against the provider feed."""
     t = Tables(spark, root)
     return PR.dual_write_compare(t.daily_bars, t.bar_replies)
 
@@ -77,6 +81,7 @@ def _gaps(t: Tables) -> DataFrame:
 
 
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing bars of mapped codes on open days of their exchange, as OPEN gaps."""
     return _gaps(Tables(spark, root))
 
 
@@ -90,9 +95,11 @@ def dual_write_gate(spark: SparkSession, root: str, sign_offs: bool = True) -> D
 
 
 def ingest_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_STATUS_AS_OF) -> DataFrame:
+    """Feed health per API as of a time: successes, failures, staleness, dates and open gaps."""
     t = Tables(spark, root)
     return M.ingest_status(t.bar_replies, _gaps(t), as_of)
 
 
 def register_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed reply as a raw artifact with a content hash and within-run duplicates rejected."""
     return M.register_artifacts(read_table(spark, root, "bar_replies"))

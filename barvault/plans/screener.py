@@ -64,45 +64,56 @@ def screener_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome and reasons of the two-stage dividend screen for every metrics row."""
     return S.screen_stocks(_metrics(spark, root)).select(
         "as_of_date", "ticker", "name", "sector", "outcome", "reasons")
 
 
 def score_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Sub-scores, weighted score, tier and flags of every passed stock."""
     return S.score_stocks(S.screen_stocks(_metrics(spark, root))).select(*S.SCORE_OUTPUT)
 
 
 def screen_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Header cards of the latest screening date."""
     return S.screen_summary(_metrics(spark, root))
 
 
 def sector_facets(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors of the latest scored stocks in order of first appearance."""
     return S.sector_facets(S.latest_scored(_metrics(spark, root)))
 
 
 def search_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Latest scored stocks filtered by sector, tier and a literal text search."""
     return S.search_stocks(S.latest_scored(_metrics(spark, root)))
 
 
 def sort_stocks(spark: SparkSession, root: str) -> DataFrame:
+    """Latest scored stocks sorted by a chosen column with missing values last."""
     return S.sort_stocks(S.latest_scored(_metrics(spark, root)))
 
 
 def top_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen best-scored stocks of the latest date."""
     return S.top_scores(S.latest_scored(_metrics(spark, root)))
 
 
 def near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """The first thirty near misses of the latest date with their reasons joined."""
     return S.near_misses(S.screen_stocks(S.latest_date_rows(_metrics(spark, root))))
 
 
 def yield_coverage_points(spark: SparkSession, root: str) -> DataFrame:
+    """Bubble-chart points (yield, coverage or payout, size) of the latest scored stocks."""
     return S.yield_coverage_points(S.latest_scored(_metrics(spark, root)))
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Score of the latest date's top eight stocks on every screening date."""
     return S.score_history(_metrics(spark, root))
 
 
 def score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Score and tier on the latest date against the previous screening date."""
     return S.score_changes(_metrics(spark, root))
