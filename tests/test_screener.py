@@ -1,4 +1,4 @@
-"""Dividend screen and scores on hand-built metric rows, including the published golden rows."""
+"""Dividend screen and scores on hand-built metric rows, including golden rows with known scores."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def metric(ticker, financial, yld, years, payout, coverage, roe, pe, cap=500.0,
             _f(roe), 0.5, financial, _f(coverage), 2025, fcf, 5)
 
 
-# Golden rows: inputs and the published sub-scores and total, to be matched within 0.1.
+# Golden rows: inputs with their known sub-scores and total, to be matched within 0.1.
 GOLDEN = [
     (metric("2318.HK", True, 5.64, 22, 0.355, None, 11.28, 6.41), (72.8, 100, 100, 62.8, 100), 88.1),
     (metric("0270.HK", False, 5.59, 23, 0.475, 3.19, None, 11.66), (71.8, 100, 100, 50, 91.7), 85.7),
