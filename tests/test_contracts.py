@@ -17,6 +17,7 @@ def uid(n: int) -> str:
     return f"{n:08x}-0000-4000-8000-{n:012x}"
 
 
+# Made-up model outputs for the tests below.
 def output(oid, u, report=1, thesis=None, version="v1", kind="GENERIC", score=3, direction=None, severity=None):
     return (oid, u, kind, report, thesis, "prov", "model", "p1", version, score, direction, severity, False,
             None, None, None, None, None, T)

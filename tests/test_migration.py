@@ -20,7 +20,7 @@ FETCHED = {"20260814": "2026-08-16T23:39:29", "20260817": "2026-08-17T18:32:14",
 
 
 def fixture_bars():
-    # Values vary by code and date so that swapped rows would be noticed.
+    # Made-up bars; values vary by code and date so that swapped rows would be noticed.
     rows = []
     for i, code in enumerate(CODES):
         for j, d in enumerate(DATES):

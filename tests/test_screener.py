@@ -16,6 +16,7 @@ def _f(v):
     return None if v is None else float(v)
 
 
+# Made-up metric rows (tickers and names are placeholders).
 def metric(ticker, financial, yld, years, payout, coverage, roe, pe, cap=500.0, fcf=5, sector="银行", cut=False):
     return (DAY, ticker, f"name {ticker}", sector, 10.0, _f(cap), _f(yld), _f(payout), years, cut, _f(pe), 1.0,
             _f(roe), 0.5, financial, _f(coverage), 2025, fcf, 5)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barvault.operators.table_contracts import CONTRACTS, admit_batch, audit_table, audit_table_keys
 
+# Made-up UIDs and rows for the accept/reject cases below.
 U = "00000000-0000-4000-8000-00000000000{}"
 
 
