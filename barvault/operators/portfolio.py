@@ -203,19 +203,18 @@ def resolve_identifiers(facts: DataFrame, history: DataFrame, identifier: str, o
     ``history`` has ``identifier``, ``holder``, ``valid_from`` and ``valid_to``
     (NULL for the current row); both bounds are inclusive. The join is an
     equi-join on the identifier followed by the interval check, so only the few
-    history rows of that identifier are compared. Facts keep one row each:
+    history rows of that identifier are compared. Each distinct fact row gets
     ``holder`` when exactly one row matches, with ``matches`` counting them so
     overlapping intervals are flagged as ambiguous.
     """
-    f = facts.withColumn("__fact_id", F.monotonically_increasing_id())
     h = history.select(F.col("identifier").alias(identifier), "holder", "valid_from", "valid_to")
     within = ((F.col(on_date) >= F.col("valid_from"))
               & (F.col("valid_to").isNull() | (F.col(on_date) <= F.col("valid_to"))))
-    matched = (f.join(h, identifier, "left")
-               .withColumn("__hit", F.coalesce(within, F.lit(False))))
-    keep = [c for c in f.columns if c != "__fact_id"]
-    agg = matched.groupBy("__fact_id").agg(
-        *[F.first(c).alias(c) for c in keep],
+    keep = facts.columns
+    # Facts are grouped by their own columns (a deterministic key, stable when a
+    # task is recomputed after an executor is lost); equal fact rows resolve alike.
+    matched = facts.join(h, identifier, "left").withColumn("__hit", F.coalesce(within, F.lit(False)))
+    agg = matched.groupBy(*keep).agg(
         F.count_if(F.col("__hit")).cast("long").alias("matches"),
         F.max(F.when(F.col("__hit"), F.col("holder"))).alias("__holder"))
     return agg.select(*keep, F.when(F.col("matches") == 1, F.col("__holder")).alias("holder"), "matches",
