@@ -45,8 +45,8 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     events = (t.event_reports.filter(F.col("event_time").isNotNull())
               .select(F.col("event_time").alias("raw"), F.col("event_timezone").alias("zone")))
-    fetches = (t.fetch_log.filter(F.col("fetched_at").isNotNull())
-               .select(F.col("fetched_at").alias("raw"), F.lit(LEGACY_ZONE).alias("zone")))
+    # Every distinct fetch time, NULL included: a missing fetch time is reported as an error.
+    fetches = t.fetch_log.select(F.col("fetched_at").alias("raw"), F.lit(LEGACY_ZONE).alias("zone"))
     return instant_report(events.unionByName(fetches).distinct())
 
 

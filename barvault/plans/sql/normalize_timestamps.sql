@@ -1,7 +1,7 @@
 -- Every distinct (raw, zone) of report times and fetch times, as a UTC instant or a reject reason.
 WITH pairs AS (
     SELECT DISTINCT event_time AS raw, event_timezone AS zone FROM event_reports WHERE event_time IS NOT NULL
-    UNION SELECT DISTINCT fetched_at, 'Asia/Shanghai' FROM fetch_log WHERE fetched_at IS NOT NULL
+    UNION SELECT DISTINCT fetched_at, 'Asia/Shanghai' FROM fetch_log
 ), zones AS (SELECT name FROM pg_timezone_names()),
 p AS (
     SELECT raw, zone, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS s, coalesce(zone IN (SELECT name FROM zones), false) AS zone_ok
@@ -13,7 +13,7 @@ p AS (
                         '%Y-%m-%d %H:%M:%S') AS local
     FROM p
 ), r AS (
-    SELECT *, CASE WHEN NOT ok OR NOT zone_ok OR zone = '' OR local IS NULL THEN NULL
+    SELECT *, CASE WHEN raw IS NULL OR NOT ok OR NOT zone_ok OR zone = '' OR local IS NULL THEN NULL
                    WHEN suffix = 'Z' THEN local
                    WHEN suffix <> '' THEN local - (CASE WHEN starts_with(suffix, '-') THEN -1 ELSE 1 END)
                         * (CAST(substr(suffix, 2, 2) AS INTEGER) * INTERVAL 1 HOUR + CAST(substr(suffix, 5, 2) AS INTEGER) * INTERVAL 1 MINUTE)
@@ -22,5 +22,5 @@ p AS (
 )
 SELECT raw, zone, utc,
        CASE WHEN zone IS NULL OR zone = '' THEN 'zone_missing' WHEN NOT zone_ok THEN 'zone_unknown'
-            WHEN NOT ok THEN 'bad_format' WHEN utc IS NULL THEN 'invalid_time' END AS error
+            WHEN raw IS NULL THEN 'time_missing' WHEN NOT ok THEN 'bad_format' WHEN utc IS NULL THEN 'invalid_time' END AS error
 FROM r
