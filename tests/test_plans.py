@@ -33,3 +33,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_no_python_udf_outside_json_checks(spark, sf001):
     text = plan(event_subjects(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_event_price_reaction_uses_no_range_join(spark, sf001):
+    from barvault.plans.events import event_price_reaction
+    text = plan(event_price_reaction(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
