@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.llm import decontamination, exact_dedup, mixing, near_dedup, quality
+from barvault.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +35,23 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of each document and the one that stays."""
     return exact_dedup.exact_groups(_table(spark, root, "documents"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(_table(spark, root, "pages"))
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements of each document."""
+    return licenses.scan_licenses(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document."""
+    return toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change-me") -> DataFrame:
+    """Documents with personal values replaced; pass a secret ``key`` for data that leaves the team."""
+    return pseudonyms.pseudonymise(_table(spark, root, "documents"), key)
