@@ -17,7 +17,7 @@ from barvault.functions.dates import parse_date
 from barvault.functions.json_text import json_kind_col
 from barvault.session import checkpoint_root
 
-UID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 @dataclass
@@ -235,7 +235,7 @@ def admission_precheck(outputs: DataFrame, reports: DataFrame, theses: DataFrame
                          F.when(all_set, F.struct(*version_cols)).alias("vkey"), reason.alias("reason"))
 
 
-def admit_outputs(outputs: DataFrame, reports: DataFrame, theses: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def admit_outputs(outputs: DataFrame, reports: DataFrame, theses: DataFrame) -> DataFrame:
     """Admit outputs in output_id order into an empty store; each rejected row gets its first reason.
 
     Stateless rules are checked once for all rows. Rows whose UID and version
@@ -265,11 +265,9 @@ def admit_outputs(outputs: DataFrame, reports: DataFrame, theses: DataFrame, max
         "output_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     undecided = flagged.filter(~(F.col("u1") & F.col("v1"))).select("output_id", "analysis_uid", "vkey")
     undecided = undecided.checkpoint()
-    decided = []
+    decided, blocked = [], []
     accepted_keys = None
-    rounds = 0
-    while undecided.take(1) and rounds < max_rounds:
-        rounds += 1
+    while undecided.take(1):
         min_u = undecided.groupBy("analysis_uid").agg(F.min("output_id").alias("min_u"))
         min_v = undecided.groupBy("vkey").agg(F.min("output_id").alias("min_v"))
         ranked = (undecided.join(min_u, undecided["analysis_uid"].eqNullSafe(min_u["analysis_uid"]), "left")
@@ -285,15 +283,20 @@ def admit_outputs(outputs: DataFrame, reports: DataFrame, theses: DataFrame, max
         judged = (rest.join(acc_u.withColumn("hit_u", F.lit(True)), F.col("analysis_uid") == F.col("au"), "left")
                   .join(acc_v.withColumn("hit_v", F.lit(True)), F.col("vkey") == F.col("av"), "left")
                   .select("output_id", "analysis_uid", "vkey",
-                          F.when(F.col("hit_u"), F.lit("duplicate_uid"))
-                          .when(F.col("hit_v"), F.lit("duplicate_version")).alias("reason"))).checkpoint()
+                          (F.col("hit_u").isNotNull() | F.col("hit_v").isNotNull()).alias("blocked"))).checkpoint()
         decided.append(new_acc.select("output_id", F.lit(True).alias("accepted"),
                                       F.lit(None).cast("string").alias("reason")))
-        decided.append(judged.filter(F.col("reason").isNotNull())
-                       .select("output_id", F.lit(False).alias("accepted"), "reason"))
-        undecided = judged.filter(F.col("reason").isNull()).select("output_id", "analysis_uid", "vkey")
+        blocked.append(judged.filter("blocked").drop("blocked"))
+        undecided = judged.filter("not blocked").drop("blocked")
     out = rejected_static.unionByName(direct)
     for d in decided:
         out = out.unionByName(d)
+    # Only an earlier accepted row can have blocked a row, so reasons wait until acceptance is settled.
+    for rows in blocked:
+        uid_owner = accepted_keys.select(F.col("analysis_uid").alias("au"), F.col("output_id").alias("owner"))
+        reasons = rows.join(uid_owner, (F.col("analysis_uid") == F.col("au")) & (F.col("owner") < F.col("output_id")), "left")
+        out = out.unionByName(reasons.select(
+            "output_id", F.lit(False).alias("accepted"),
+            F.when(F.col("owner").isNotNull(), F.lit("duplicate_uid")).otherwise(F.lit("duplicate_version")).alias("reason")))
     return out
 
