@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barvault.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
+from barvault.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pseudonyms, quality, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,6 +22,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("spans")
 
 
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that stand in a passage of an earlier document."""
+    size = lambda s: s["end"] - s["start"]
+    return repeated_passages.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(F.transform("spans", size), F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
