@@ -23,8 +23,10 @@ GRAM = 16
 SHALLOW = 16
 CHUNK_BYTES = 16_000_000
 
-SEGMENTS = "gram int, segment binary, doc_id long, text_key int, start int, size int"
-_SCHEMA = pa.schema([("gram", pa.int32()), ("segment", pa.binary()), ("doc_id", pa.int64()),
+ROWS_AT_ONCE = 250_000
+# A task unpacks one bucket at a time.
+BUCKETS_PER_PARTITION = 8
+_SCHEMA = pa.schema([("gram", pa.uint32()), ("segment", pa.binary()), ("doc_id", pa.int64()),
                      ("text_key", pa.int32()), ("start", pa.int32()), ("size", pa.int32())])
 
 
@@ -78,12 +80,22 @@ def _first_holder(segments: pa.Array, doc_id: np.ndarray) -> np.ndarray:
     return first[code]
 
 
-def _emit(gram, segments, doc_id, text_key, start, size) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(gram.astype(np.uint32).view(np.int32)), segments, pa.array(doc_id), pa.array(text_key),
-                                       pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))], schema=_SCHEMA)
+def _packed(gram, segments, doc_id, text_key, start, size, buckets: int) -> pa.RecordBatch:
+    """One compressed row for each bucket, a range of grams."""
+    order = np.argsort(gram, kind="stable")
+    table = pa.table([pa.array(gram.astype(np.uint32)), segments, pa.array(doc_id), pa.array(text_key), pa.array(start.astype(np.int32)),
+                      pa.array(size.astype(np.int32))], schema=_SCHEMA).take(pa.array(order))
+    bucket, first = np.unique(gram[order] * buckets >> 32, return_index=True)
+    blobs = []
+    for begin, end in zip(first, [*first[1:], len(gram)]):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _SCHEMA, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table.slice(begin, end - begin).combine_chunks())
+        blobs.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(blobs, pa.binary())], names=["bucket", "segments"])
 
 
-def _segments(width: int):
+def _segments(width: int, buckets: int):
     """Segments of each text. One that a smaller document of the same batch holds is settled here and sent without bytes."""
     def of_texts(texts: list, ids: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -95,12 +107,12 @@ def _segments(width: int):
         segments = _binary(data, start, size)
         known = _first_holder(segments, ids[doc]) < ids[doc]
         open_ = np.flatnonzero(~known)
-        yield _emit(gram[open_], segments.take(pa.array(open_)), ids[doc[open_]], keys[doc[open_]], start[open_] - bounds[doc[open_]], size[open_])
+        yield _packed(gram[open_], segments.take(pa.array(open_)), ids[doc[open_]], keys[doc[open_]], start[open_] - bounds[doc[open_]], size[open_], buckets)
         done = np.flatnonzero(known)
         if len(done):
             begin, end, owner = join_ranges(start[done], start[done] + size[done], doc[done])
             spread = (begin * 2654435761 + owner) & 0xFFFFFFFF
-            yield _emit(spread, pa.nulls(len(begin), pa.binary()), ids[owner], keys[owner], begin - bounds[owner], end - begin)
+            yield _packed(spread, pa.nulls(len(begin), pa.binary()), ids[owner], keys[owner], begin - bounds[owner], end - begin, buckets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,29 +249,32 @@ def _spans(doc, key, begin, end) -> pa.RecordBatch:
 
 
 def _repeats(width: int):
-    """Work through whole grams, about CHUNK_BYTES of segments at a time."""
+    """Unpack one bucket at a time and work through it in whole grams."""
+    def of_bucket(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
+        table = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blobs)
+        settled = table.filter(table["segment"].is_null())
+        if settled.num_rows:
+            start = settled["start"].to_numpy().astype(np.int64)
+            yield _spans(settled["doc_id"].to_numpy(), settled["text_key"].to_numpy(), start, start + settled["size"].to_numpy())
+        table = table.filter(table["segment"].is_valid())
+        order = np.argsort(table["gram"].to_numpy(), kind="stable")
+        gram, begin = table["gram"].to_numpy()[order], 0
+        while begin < len(gram):
+            end = int(np.searchsorted(gram, gram[min(begin + ROWS_AT_ONCE, len(gram)) - 1], side="right"))
+            yield _repeats_of(table.take(pa.array(order[begin:end])), width)
+            begin = end
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, last = [], None
         for batch in batches:
-            settled = batch.filter(batch["segment"].is_null())
-            if settled.num_rows:
-                start = settled["start"].to_numpy().astype(np.int64)
-                yield _spans(settled["doc_id"].to_numpy(), settled["text_key"].to_numpy(), start, start + settled["size"].to_numpy())
-            batch = batch.filter(batch["segment"].is_valid())
-            if not batch.num_rows:
-                continue
-            held.append(batch)
-            size += batch.nbytes
-            if size >= CHUNK_BYTES:
-                table = pa.Table.from_batches(held)
-                gram = table["gram"].to_numpy()
-                cut = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on in the next batch
-                if cut:
-                    yield _repeats_of(table.slice(0, cut), width)
-                    held = table.slice(cut).to_batches()
-                    size = sum(b.nbytes for b in held)
+            for bucket, blob in zip(batch["bucket"].to_pylist(), batch["segments"]):
+                if bucket != last and held:
+                    yield from of_bucket(held)
+                    held = []
+                held.append(blob.as_py())
+                last = bucket
         if held:
-            yield _repeats_of(pa.Table.from_batches(held), width)
+            yield from of_bucket(held)
     return run
 
 
@@ -290,8 +305,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         raise ValueError("width must be at least 32 bytes")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("bytes"))
-    segments = rows.where(F.col("doc_id").isNotNull() & (F.length("bytes") >= width)).mapInArrow(_segments(width), SEGMENTS)
-    spans = segments.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeats(width), "doc_id long, text_key int, span long")
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long_enough = rows.where(F.col("doc_id").isNotNull() & (F.length("bytes") >= width))
+    segments = long_enough.mapInArrow(_segments(width, buckets), "bucket int, segments binary")
+    spans = segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(width), "doc_id long, text_key int, span long")
     found = spans.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("found"))
     without = F.pandas_udf(_without, "spans array<struct<start:long,end:long>>, kept binary")
     joined = rows.join(found, ["doc_id", "text_key"], "left").withColumn("out", without("bytes", "found"))
