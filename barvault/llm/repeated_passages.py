@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 WIDTH = 50
 GRAM = 16
 SHALLOW = 16
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 6_000_000
 
-ROWS_AT_ONCE = 250_000
+ROWS_AT_ONCE = 80_000
 # A task unpacks one bucket at a time.
 BUCKETS_PER_PARTITION = 8
-_SCHEMA = pa.schema([("gram", pa.uint32()), ("segment", pa.binary()), ("doc_id", pa.int64()),
-                     ("text_key", pa.int32()), ("start", pa.int32()), ("size", pa.int32())])
+_SCHEMA = pa.schema([("segment", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()),
+                     ("start", pa.int32()), ("size", pa.int32())])
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -81,11 +81,12 @@ def _first_holder(segments: pa.Array, doc_id: np.ndarray) -> np.ndarray:
 
 
 def _packed(gram, segments, doc_id, text_key, start, size, buckets: int) -> pa.RecordBatch:
-    """One compressed row for each bucket, a range of grams."""
-    order = np.argsort(gram, kind="stable")
-    table = pa.table([pa.array(gram.astype(np.uint32)), segments, pa.array(doc_id), pa.array(text_key), pa.array(start.astype(np.int32)),
+    """One compressed row for each bucket, a range of grams; inside it documents keep their order, which packs best."""
+    bucket = gram * buckets >> 32
+    order = np.argsort(bucket, kind="stable")
+    table = pa.table([segments, pa.array(doc_id), pa.array(text_key), pa.array(start.astype(np.int32)),
                       pa.array(size.astype(np.int32))], schema=_SCHEMA).take(pa.array(order))
-    bucket, first = np.unique(gram[order] * buckets >> 32, return_index=True)
+    bucket, first = np.unique(bucket[order], return_index=True)
     blobs = []
     for begin, end in zip(first, [*first[1:], len(gram)]):
         sink = pa.BufferOutputStream()
@@ -251,14 +252,22 @@ def _spans(doc, key, begin, end) -> pa.RecordBatch:
 def _repeats(width: int):
     """Unpack one bucket at a time and work through it in whole grams."""
     def of_bucket(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-        table = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blobs)
-        settled = table.filter(table["segment"].is_null())
-        if settled.num_rows:
-            start = settled["start"].to_numpy().astype(np.int64)
-            yield _spans(settled["doc_id"].to_numpy(), settled["text_key"].to_numpy(), start, start + settled["size"].to_numpy())
-        table = table.filter(table["segment"].is_valid())
-        order = np.argsort(table["gram"].to_numpy(), kind="stable")
-        gram, begin = table["gram"].to_numpy()[order], 0
+        tables, grams = [], []
+        for blob in blobs:
+            table = pa.ipc.open_stream(blob).read_all()
+            size = table["size"].to_numpy().astype(np.int64)
+            if table["segment"].null_count:
+                start = table["start"].to_numpy().astype(np.int64)
+                yield _spans(table["doc_id"].to_numpy(), table["text_key"].to_numpy(), start, start + size)
+                continue
+            data = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8)
+            tables.append(table)
+            grams.append(cut_segments(data, np.concatenate([[0], np.cumsum(size)]), width)[2])
+        if not tables:
+            return
+        table, gram, begin = pa.concat_tables(tables), np.concatenate(grams), 0
+        order = np.argsort(gram, kind="stable")
+        gram = gram[order]
         while begin < len(gram):
             end = int(np.searchsorted(gram, gram[min(begin + ROWS_AT_ONCE, len(gram)) - 1], side="right"))
             yield _repeats_of(table.take(pa.array(order[begin:end])), width)
