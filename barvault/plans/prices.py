@@ -1,16 +1,18 @@
 """Canonical price views and feed-monitoring jobs.
 
 ``run_archive_prices`` is the writing job for the two storage tiers: older
-history goes to an archive partitioned by month (months already archived are
+history goes to an archive partitioned by month (bars already archived are
 never rewritten from the hot tier), the rest to the hot tier, and one
 read-back view serves both.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barvault.operators import monitoring as M
@@ -37,22 +39,33 @@ def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_archive_prices(spark: SparkSession, store: DataFrame, target: str, cutoff: date) -> dict[str, str]:
-    """Write the archive (by month, append-only per month) and the hot tier below ``target``."""
-    paths = {"archive": f"{target}/archive", "hot": f"{target}/hot"}
-    archive, hot = PR.split_tiers(store, cutoff)
+    """Add bars before ``cutoff`` to the archive below ``target`` and write all others to a new hot tier.
+
+    Archived bars are never rewritten: a later run, with any cutoff, adds only
+    the codes and dates that the archive lacks, and the hot tier holds what the
+    archive does not.
+    """
+    paths = {"archive": f"{target}/archive", "hot": f"{target}/hot-{uuid.uuid4().hex[:12]}"}
+    new, _ = PR.split_tiers(store, cutoff)
     try:
-        done = spark.read.parquet(paths["archive"]).select("month").distinct()
-        archive = archive.join(done, "month", "left_anti")
-    except AnalysisException:  # no archive yet: every month is new
+        new = _not_in(new, spark.read.schema(new.schema).parquet(paths["archive"]))
+    except AnalysisException:  # no archive yet
         pass
-    archive.write.mode("append").partitionBy("month").parquet(paths["archive"])
-    hot.write.mode("errorifexists").parquet(paths["hot"])
+    new.write.mode("append").partitionBy("month").parquet(paths["archive"])
+    _not_in(store, spark.read.schema(new.schema).parquet(paths["archive"])).write.parquet(paths["hot"])
     return paths
 
 
+def _not_in(bars: DataFrame, archive: DataFrame) -> DataFrame:
+    """The bars whose code and date the archive lacks."""
+    held = archive.select(F.col("ts_code").alias("_code"), F.col("trade_date").alias("_date"))
+    same = bars["ts_code"].eqNullSafe(held["_code"]) & bars["trade_date"].eqNullSafe(held["_date"])
+    return bars.join(held, same, "left_anti")
+
+
 def read_tiers(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    archive = spark.read.parquet(paths["archive"]).drop("month")
     hot = spark.read.parquet(paths["hot"])
+    archive = spark.read.schema(hot.schema).parquet(paths["archive"]).select(*hot.columns)
     return archive, hot
 
 

@@ -87,6 +87,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "screen_metrics": SCREEN_METRICS,
 }
 
+# Columns that may leave the private layer; anything not declared here stays inside.
+PUBLIC_COLUMNS: dict[str, list[str]] = {
+    **{name: SCHEMAS[name].names for name in (
+        "daily_bars", "fetch_log", "stock_listings", "trade_calendar", "bar_replies", "event_reports", "screen_metrics")},
+    "model_outputs": ["output_id", "analysis_uid", "kind", "report_id", "model_provider", "model_id", "prompt_version",
+                      "analysis_version", "importance_score", "summary", "created_at"],
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -131,3 +131,10 @@ def test_identifier_resolution_allows_reuse_and_flags_overlap(spark):
     assert got == [("ABC", "2018-05-01", "old co", "resolved"), ("ABC", "2022-01-01", None, "unresolved"),
                    ("ABC", "2026-01-02", "new co", "resolved"), ("QQQ", "2022-01-01", None, "unresolved"),
                    ("XYZ", "2022-01-01", None, "ambiguous")]
+
+
+def test_privacy_audit_names_undeclared_columns_and_planted_credentials(spark):
+    # Made-up rows: the token is invented for this test.
+    outputs = spark.createDataFrame([(1, 7, "fine"), (2, None, "token = abcd1234")], "output_id long, thesis_id long, summary string")
+    found = {(r.column_name, r.finding, r.n) for r in C.audit_privacy({"model_outputs": outputs}).collect()}
+    assert found == {("thesis_id", "not_public", 2), ("summary", "credential_value:credential_assignment", 1)}

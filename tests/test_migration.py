@@ -1,4 +1,4 @@
-"""The gated legacy migration on the standard four-code, three-day fixture, and injected faults."""
+"""The gated legacy migration on five codes over two days, one of them suspended on the second, and injected faults."""
 
 from __future__ import annotations
 
@@ -14,26 +14,32 @@ from barvault.plans.migration import run_legacy_migration
 from barvault.session import checkpoint_root
 from barvault.sources.tables import DAILY_BARS, FETCH_LOG, STOCK_LISTINGS
 
-CODES = ["600519.SH", "000001.SZ", "830001.BJ", "600000.SH"]
-DATES = ["20260814", "20260817", "20260820"]
-FETCHED = {"20260814": "2026-08-16T23:39:29", "20260817": "2026-08-17T18:32:14", "20260820": "2026-08-20T21:55:33"}
+DATES = ["20260302", "20260303"]
+# Fetched after midnight local time, then on the evening of the day itself.
+FETCHED = {"20260302": "2026-03-03T00:40:05", "20260303": "2026-03-03T17:05:00"}
+# Invented closes per date; the second code is suspended on the second day.
+CLOSES = {"600123.SH": (8.2, 8.61), "000045.SZ": (15.0, None), "830012.BJ": (3.3, 3.1), "300777.SZ": (41.0, 41.0),
+          "688321.SH": (120.5, 99.9)}
+CODES = list(CLOSES)
 
 
 def fixture_bars():
-    # Made-up bars; values vary by code and date so that swapped rows would be noticed.
     rows = []
-    for i, code in enumerate(CODES):
-        for j, d in enumerate(DATES):
-            base = 10.0 + i + j / 10
-            rows.append((code, d, base, base + 1, base - 0.5, base + 0.5, base, 0.5, 5.0, 1000.0 + 10 * i + j,
-                         10000.0 + 100 * i + j))
+    for i, (code, closes) in enumerate(CLOSES.items()):
+        before = closes[0]
+        for day, close in zip(DATES, closes):
+            if close is not None:
+                vol = 300.0 + 50 * i
+                rows.append((code, day, before, max(before, close) + 0.1, min(before, close) - 0.1, close, before,
+                             close - before, 100 * (close / before - 1), vol, vol * close / 10))
+                before = close
     return rows
 
 
 def write_tables(spark, root, bars=None, listings=None, log=None):
     bars = fixture_bars() if bars is None else bars
     listings = [(c, f"Company {c[:6]}", "20100101") for c in CODES] if listings is None else listings
-    log = [(d, FETCHED[d], 4, None) for d in DATES] if log is None else log
+    log = [(d, FETCHED[d], 5, None) for d in DATES] if log is None else log
     spark.createDataFrame(bars, DAILY_BARS).write.parquet(f"{root}/daily_bars.parquet")
     spark.createDataFrame(listings, STOCK_LISTINGS).write.parquet(f"{root}/stock_listings.parquet")
     spark.createDataFrame(log, FETCH_LOG).write.parquet(f"{root}/fetch_log.parquet")
@@ -55,14 +61,14 @@ def test_clean_fixture_passes_every_gate_and_commits(spark, folder):
     out = paths["canonical"]
     assert spark.read.parquet(f"{out}/_COMMITTED").count() == 1
     prices = spark.read.parquet(f"{out}/market_prices_daily")
-    assert prices.count() == 12
+    assert prices.count() == 9
     assert prices.filter(F.col("run_id").isNull() | F.col("instrument_uid").isNull()).count() == 0
     runs = {r["trade_date"]: r["started_at"] for r in spark.read.parquet(f"{out}/ingest_runs").collect()}
-    assert runs["20260814"] == dt.datetime(2026, 8, 16, 15, 39, 29)
+    assert runs["20260302"] == dt.datetime(2026, 3, 2, 16, 40, 5)
     totals = {r["trade_date"]: (r["bar_count"], r["sum_vol"]) for r in
               spark.read.parquet(paths["daily_bars"]).groupBy("trade_date").agg(
                   F.count(F.lit(1)).alias("bar_count"), F.sum("vol").alias("sum_vol")).collect()}
-    assert totals["20260814"] == (4, 4060.0)
+    assert totals["20260302"] == (5, 2000.0)
 
 
 @pytest.mark.parametrize("fault,gate", [
@@ -77,12 +83,12 @@ def test_each_fault_trips_its_gate_and_nothing_is_written(spark, folder, fault,
     if fault == "missing_listing":
         listings = [(c, f"Company {c[:6]}", "20100101") for c in CODES[:-1]]
     elif fault == "unknown_suffix":
-        bars = bars + [("12345.XX", "20260814", *[1.0] * 9)]
+        bars = bars + [("12345.XX", "20260302", *[1.0] * 9)]
         listings = [(c, "Co", "20100101") for c in CODES + ["12345.XX"]]
     elif fault == "duplicate_listing":
         listings = [(c, f"Company {c[:6]}", "20100101") for c in CODES] + [(CODES[0], "Other name", "2010-01-01")]
     elif fault == "null_measure":
-        bars = [b if b[0] != "000001.SZ" or b[1] != "20260817" else (*b[:5], None, *b[6:]) for b in bars]
+        bars = [b if b[0] != "830012.BJ" or b[1] != "20260303" else (*b[:5], None, *b[6:]) for b in bars]
     elif fault == "missing_log":
         log = [(d, FETCHED[d], 4, None) for d in DATES[:-1]]
     write_tables(spark, f"{folder}/src", bars, listings, log)
@@ -96,9 +102,9 @@ def test_snapshot_is_unaffected_by_later_source_writes(spark, folder):
     write_tables(spark, f"{folder}/src")
     paths = run_legacy_migration(spark, f"{folder}/src", f"{folder}/out")
     before = spark.read.parquet(paths["daily_bars"]).count()
-    spark.createDataFrame([("600519.SH", "20260821", *[1.0] * 9)], DAILY_BARS).write.mode("append").parquet(
+    spark.createDataFrame([("600123.SH", "20260304", *[1.0] * 9)], DAILY_BARS).write.mode("append").parquet(
         f"{folder}/src/daily_bars.parquet")
-    assert spark.read.parquet(paths["daily_bars"]).count() == before == 12
+    assert spark.read.parquet(paths["daily_bars"]).count() == before == 9
 
 
 def test_manifest_digest_ignores_order_and_split_but_sees_changes(spark):
@@ -106,14 +112,14 @@ def test_manifest_digest_ignores_order_and_split_but_sees_changes(spark):
     log = spark.createDataFrame([(d, FETCHED[d], 4, None) for d in DATES], FETCH_LOG)
     h1 = MG.snapshot_manifest(bars, log).first()["content_hash"]
     h2 = MG.snapshot_manifest(bars.repartition(7).orderBy(F.rand(3)), log.repartition(2)).first()["content_hash"]
-    changed = bars.withColumn("close", F.when(F.col("ts_code") == "600000.SH", F.col("close") + 0.01)
+    changed = bars.withColumn("close", F.when(F.col("ts_code") == "688321.SH", F.col("close") + 0.01)
                               .otherwise(F.col("close")))
     h3 = MG.snapshot_manifest(changed, log).first()["content_hash"]
     assert h1 == h2 and h1 != h3
     m = MG.snapshot_manifest(bars, log).first()
-    assert (m["row_count"], m["distinct_trade_dates"], m["distinct_ts_codes"], m["fetch_log_count"]) == (12, 3, 4, 3)
+    assert (m["row_count"], m["distinct_trade_dates"], m["distinct_ts_codes"], m["fetch_log_count"]) == (9, 2, 5, 2)
     assert m["ts_code_suffixes"] == ["BJ", "SH", "SZ"]
-    assert m["latest_fetch_time_raw"] == "2026-08-20T21:55:33"
+    assert m["latest_fetch_time_raw"] == "2026-03-03T17:05:00"
 
 
 def test_reconcile_totals_reports_a_changed_sum(spark):
@@ -122,7 +128,7 @@ def test_reconcile_totals_reports_a_changed_sum(spark):
     log = spark.createDataFrame([(d, FETCHED[d], 4, None) for d in DATES], FETCH_LOG)
     copy = R.canonical_copy(MG.migrate_bars(bars, MG.map_symbols(bars, listings), log))
     assert R.reconcile_totals(bars, copy).filter(~F.col("passed")).count() == 0
-    tampered = copy.withColumn("volume", F.when(F.col("trade_date_raw") == "20260817", F.col("volume") * 1.001)
+    tampered = copy.withColumn("volume", F.when(F.col("trade_date_raw") == "20260303", F.col("volume") * 1.001)
                                .otherwise(F.col("volume")))
     bad = R.reconcile_totals(bars, tampered).filter(~F.col("passed")).collect()
-    assert [r["trade_date"] for r in bad] == [dt.date(2026, 8, 17)]
+    assert [r["trade_date"] for r in bad] == [dt.date(2026, 3, 3)]

@@ -21,10 +21,20 @@ def test_archive_and_hot_tiers_read_back_to_the_store(spark, sf001):
     paths = run_archive_prices(spark, store, target, dt.date(2026, 1, 1))
     back = read_both_tiers(spark, paths).select(*B.BAR_COLUMNS)
     assert back.exceptAll(store).count() == 0 and store.exceptAll(back).count() == 0
-    # A second run never rewrites archived months.
-    before = spark.read.parquet(paths["archive"]).count()
-    run_archive_prices(spark, store, f"{target}-again", dt.date(2026, 1, 1))
-    assert spark.read.parquet(paths["archive"]).count() == before
+
+
+def test_archive_runs_repeat_into_one_target_without_losing_bars(spark):
+    days = ["20260105", "20260120", "2026-02-03", "bad date", None]
+    store = spark.createDataFrame([(c, d, float(i)) for c in ("600123.SH", "000045.SZ") for i, d in enumerate(days)],
+                                  "ts_code string, trade_date string, close double")
+    target = f"{checkpoint_root(spark)}/tiers-{uuid.uuid4().hex[:8]}"
+    archived = []
+    # Older than every bar, in mid-month, at the month's end, repeated, and back again.
+    for cutoff in [(2020, 1, 1), (2026, 1, 15), (2026, 2, 1), (2026, 2, 1), (2026, 1, 15)]:
+        paths = run_archive_prices(spark, store, target, dt.date(*cutoff))
+        assert sorted(read_both_tiers(spark, paths).collect(), key=repr) == sorted(store.collect(), key=repr)
+        archived.append(spark.read.schema(store.schema).parquet(paths["archive"]).count())
+    assert archived == [0, 2, 4, 4, 4]
 
 
 def test_approx_profile_within_five_percent(spark, sf001):
