@@ -123,9 +123,10 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents with equal shingle sets form one class and are compared once.
-    Each band bucket first links its classes to one centre; buckets that still
-    hold several components then compare every class outside the largest
-    component with all others, so no link between components is left out.
+    Each band bucket first compares its classes with one centre. While the
+    others of a bucket lie in several components, more of them become centres
+    and meet those of other components, so no link between components is left
+    out and a large group of copies is not compared pair by pair.
     NULL, empty and blank texts have an empty set and stay alone. A NULL id is
     kept and joins no group.
     """
@@ -150,14 +151,23 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
         return staged(full.mapInPandas(_confirmed(shingle_words), "a long, b long"), "near-links")
 
     links = confirm(shared.where("id <> a").select("a", F.col("id").alias("b")))
-    known = components(links)
-    placed = staged(shared.join(known, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("component")), "near-placed")
-    mixed = placed.groupBy("band", "value").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    outside = placed.join(mixed.select("band", "value", "main"), ["band", "value"]).where("component <> main")
-    x, y = outside.alias("x"), placed.alias("y")
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component")))
-    more = confirm(rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
-    final = components(links.union(more)) if not more.isEmpty() else known
+    members = shared.select("band", "value", "id", (F.col("id") == F.col("a")).alias("done"))
+    slots = 8
+    while True:
+        final = components(links)
+        placed = staged(members.join(final, "id", "left").select("band", "value", "id", "done", F.coalesce("component", "id").alias("component")), "near-placed")
+        waiting = placed.where("not done")
+        mixed = waiting.groupBy("band", "value").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        outside = waiting.join(mixed.select("band", "value", "main"), ["band", "value"]).where("component <> main")
+        centres = staged(outside.groupBy("band", "value", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot"))
+                         .agg(F.min(F.struct("id", "component")).alias("centre")).select("band", "value", "centre"), "near-centres")
+        if centres.isEmpty():
+            break
+        pairs = waiting.join(centres, ["band", "value"]).where("component <> centre.component")
+        links = staged(links.union(confirm(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))), "near-links")
+        now = centres.select("band", "value", F.col("centre.id").alias("id"), F.lit(True).alias("now"))
+        members = placed.join(now, ["band", "value", "id"], "left").select("band", "value", "id", (F.col("done") | F.col("now").isNotNull()).alias("done"))
+        slots *= 8
     named = classes.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return sets.join(named, "set_key", "left").select(
