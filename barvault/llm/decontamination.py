@@ -32,12 +32,8 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         F.xxhash64("gram_words").alias("gram"), F.size("gram_words").alias("length"), "gram_words", "items")
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, items_sha256, contaminated and the hit spans.
-
-    Hash matches are confirmed on the words themselves. NULL and empty texts
-    have no words and no hits; rows repeated in full get equal results.
-    """
+def _found_leaks(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Hits of each contaminated document, keyed by its id and the hash of its text."""
     grams = staged(benchmark_windows(items, window), "benchmark-windows")
     lengths = [r[0] for r in grams.select("length").distinct().collect()]  # at most ``window`` values
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), alnum_words(F.col("text")).alias("words"))
@@ -49,9 +45,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) ->
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
-    found = staged(found.select(
+    return staged(found.select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.size(covered).cast("long").alias("n_hit"),
         F.array_sort("items").alias("items"), F.array_sort("spans").alias("spans")), "benchmark-hits")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Per document: n_words, n_hit, n_items, items_sha256, contaminated and the hit spans.
+
+    Hash matches are confirmed on the words themselves. NULL and empty texts
+    have no words and no hits; rows repeated in full get equal results.
+    """
+    found = _found_leaks(docs, items, window)
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(alnum_words(F.col("text"))).cast("long").alias("n_words"))
     joined = sizes.join(found, sizes["doc_id"].eqNullSafe(found["_id"]) & (sizes["text_key"] == found["_key"]), "left")
     items_ = F.coalesce("items", F.array().cast("array<string>"))
@@ -62,6 +67,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) ->
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, columns unchanged."""
-    bad = find_leaks(docs, items).where("contaminated").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")
+    """The documents without any benchmark passage, columns unchanged; each row is judged by its own text."""
+    bad = _found_leaks(docs, items, WINDOW_WORDS).select("_id", "_key")
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]) & (F.xxhash64(docs["text"]) == bad["_key"]), "left_anti")

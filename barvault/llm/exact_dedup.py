@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.llm.text import SPACES, staged
@@ -108,6 +108,11 @@ def _frame(rows: list) -> pd.DataFrame:
     return frame.astype({"salt": "int32", "keep_id": "Int64", "group_size": "int64"})
 
 
+def text_digest(text: Column) -> Column:
+    """Digest of a text without ASCII white space; NULL is empty text."""
+    return F.sha2(F.translate(F.coalesce(text, F.lit("")), SPACES, "").cast("binary"), 256)
+
+
 def exact_groups(docs: DataFrame) -> DataFrame:
     """One row per document with the document its group of equal texts keeps.
 
@@ -120,7 +125,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = staged(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.sha2(F.translate(text, SPACES, "").cast("binary"), 256).alias("text_sha256"),
+        text_digest(F.col("text")).alias("text_sha256"),
         F.char_length(text).cast("long").alias("length"),
         F.pmod(F.xxhash64("doc_id", F.lit("salt")), F.lit(SALTS)).cast("int").alias("salt"),
     ), "exact-digests")
@@ -133,6 +138,13 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their columns; rows repeated under one id become one row."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents that stay, with their columns.
+
+    Rows are told apart by id and text: equal texts under one id become one row
+    (the longest original), different texts under a NULL or repeated id all stay.
+    """
+    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", text_digest(F.col("text")).alias("_digest"))
+    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["_digest"] == kept["_kept_digest"]), "left_semi")
+    longest = F.max_by("row", F.struct(F.char_length("text"), F.col("text")))
+    return rows.groupBy("doc_id", "_digest").agg(longest.alias("row")).select("row.*")

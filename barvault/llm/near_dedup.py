@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.text import SPACED_WORD, ascii_lower, staged
+from barvault.llm.text import SPACED_WORD, ascii_lower, bounded_broadcast, staged
 
 REGISTERS = 100
 BAND = 4
@@ -175,6 +175,15 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each near-duplicate group, columns unchanged."""
-    gone = near_groups(docs, shingle_words).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, columns unchanged.
+
+    Rows with a NULL or repeated id are told apart by a key made from id and
+    text. These keys are larger than ids, so a document with its own id stays first.
+    """
+    repeated = staged(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")), "repeated-ids")
+    marked = docs.join(bounded_broadcast(repeated), docs["doc_id"] == repeated["_repeated"], "left")
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    key = F.when(F.col("doc_id").isNull() | F.col("_repeated").isNotNull(), made).otherwise(F.col("doc_id").cast("long"))
+    rows = marked.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"], key.alias("_key"))
+    gone = near_groups(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return rows.join(gone, rows["_key"] == gone["_gone"], "left_anti").select("row.*")

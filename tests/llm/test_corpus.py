@@ -32,6 +32,17 @@ def test_exact_copies_keep_the_longest_text(docs):
     assert sorted(r.doc_id for r in exact_dedup.drop_exact_copies(docs).where("doc_id is not null").collect()) == [2, 3, 4, 6, 7]
 
 
+def test_different_texts_under_null_or_repeated_ids_are_judged_alone(spark):
+    leak = " ".join(f"q{i}" for i in range(12))
+    rows = [(None, "first text"), (None, "second text"), (None, "second  text"), (None, leak), (7, "third text"), (7, "fourth text"), (7, leak + " more"), (7, "third text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = [(7, "fourth text"), (7, "third text"), (None, "first text"), (None, "second  text")]
+    unique = exact_dedup.drop_exact_copies(docs)
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted([*clean, (None, leak), (7, leak + " more")], key=str)
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert sorted(map(tuple, decontamination.drop_contaminated(unique, items).collect()), key=str) == sorted(clean, key=str)
+
+
 def test_cuckoo_index_grows_and_deletes():
     index = exact_dedup.CuckooIndex(buckets=2)
     digests = [f"{i * 2654435761 % 2**64:016x}" for i in range(1, 3000)]
@@ -48,6 +59,14 @@ def test_near_copies_link_and_odd_rows_stay_alone(docs):
     assert (out[4].n_shingles, out[4].component_id, out[5].kept, out[6].n_shingles) == (0, 4, True, 4999)
 
 
+def test_near_copies_under_null_or_repeated_ids_leave_other_texts(spark):
+    other = " ".join(f"u{i}" for i in range(60))
+    rows = [(1, BASE), (7, BASE + " end"), (7, "another text"), (None, BASE + " stop"), (None, other), (None, other + " end")]
+    out = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert {(1, BASE), (7, "another text")} < set(map(tuple, out)) and len(out) == 3
+    assert [r.text[:3] for r in out if r.doc_id is None] == ["u0 "]
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rows = [(i, " ".join(["word"] * (5 + i * 7 % 90)), "abcd"[i % 4] if i % 11 else None, "old") for i in range(800)]
     docs = spark.createDataFrame(rows, SCHEMA)
