@@ -7,16 +7,23 @@ DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
-CARD = r"(?<!\d)\d{13,19}(?!\d)"
-PHONE = r"(?<!\d)\+\d{1,3} \(\d{3}\) \d{3}-\d{4}(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+IBAN = r"\b[A-Z]{2}\d\d(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})\b"
+SPANISH_ID = r"\b\d{8}-?[A-HJ-NP-TV-Z]\b"
+PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+33[ .-]?\d(?:[ .-]?\d\d){4}|\+34[ .-]?\d{3}(?:[ .-]\d\d){3}|\+\d{8,15}"
+         r"|\+\d{1,3}[ .-]\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{6,8})(?!\d)")
+# The prefix that stays: a national 0, or a country code up to a separator or its end in the numbering plan.
+COUNTRY = r"^0|^\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-VALUE = "|".join([EMAIL, ADDRESS, CARD, PHONE, DATE])
+VALUE = "|".join([EMAIL, ADDRESS, IBAN, SPANISH_ID, CARD, PHONE, DATE])
 ROUNDS = 8
 # Days from 1900-01-01 to 2099-12-30 as a product of two factors.
 DAY_FACTORS = (184, 397)
@@ -77,11 +84,66 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` on a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _refill(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in order, so separators and letters stay."""
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+
+    def fill(new: Column) -> Column:
+        def step(acc: Column, c: Column) -> Column:
+            is_digit = c.between("0", "9")
+            return F.struct(F.concat(acc["text"], F.when(is_digit, F.substr(new, acc["at"], F.lit(1))).otherwise(c)).alias("text"),
+                            (acc["at"] + is_digit.cast("int")).alias("at"))
+        return F.aggregate(F.split(value, ""), start, step, lambda s: s["text"])
+
+    return _with(digits, fill)
+
+
 def _card(value: Column, key: str) -> Column:
-    """A number that passes the Luhn check still does afterwards; one that fails still fails."""
-    body = F.concat(permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key), F.lit("0"))
-    return F.transform(F.array(body), lambda b: F.concat(
-        F.substr(b, F.lit(1), F.length(b) - 1), F.pmod(_luhn(value) - _luhn(b), F.lit(10)).cast("string")))[0]
+    """Another number that passes the Luhn check; NULL when ``value`` fails it."""
+    def renew(digits: Column) -> Column:
+        body = F.concat(permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key), F.lit("0"))
+        new = _with(body, lambda b: F.concat(F.substr(b, F.lit(1), F.length(b) - 1), F.pmod(-_luhn(b), F.lit(10)).cast("string")))
+        return F.when(_luhn(digits) % 10 == 0, _refill(value, new))
+    return _with(_digits(value), renew)
+
+
+def _phone(value: Column, key: str) -> Column:
+    country = F.regexp_extract(value, COUNTRY, 0)
+    rest = F.substr(value, F.length(country) + 1)
+    return F.concat(country, _refill(rest, permute_text(_digits(rest), key)))
+
+
+def _mod97(text: Column) -> Column:
+    """Remainder of an account number with letters read as 10 to 35."""
+    def step(rest: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97)
+    return F.aggregate(F.split(text, ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another account number of the same country and bank letters with right check digits; NULL when ``value`` has wrong ones."""
+    def renew(plain: Column) -> Column:
+        country, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+        new = _with(_refill(account, permute_text(_digits(account), key)), lambda n: F.concat(
+            F.lpad((98 - _mod97(F.concat(n, country, F.lit("00")))).cast("string"), 2, "0"), _digits(n)))
+        return F.when(_mod97(F.concat(account, F.substr(plain, F.lit(1), F.lit(4)))) == 1, _refill(value, new))
+    return _with(F.replace(value, F.lit(" "), F.lit("")), renew)
+
+
+def _spanish_id(value: Column, key: str) -> Column:
+    """Another identity number with its right letter; NULL when the letter of ``value`` is wrong."""
+    letter = lambda digits: F.substr(F.lit("TRWAGMYFPDXBNJZSQVHLCKE"), (digits.cast("int") % 23 + 1), F.lit(1))
+    return _with(_digits(value), lambda d: F.when(letter(d) == F.right(value, F.lit(1)), _with(permute_text(d, key), lambda n: F.concat(
+        _refill(F.substr(value, F.lit(1), F.length(value) - 1), n), letter(n)))))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -99,19 +161,24 @@ def _date(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value. Mail domains and country codes stay."""
+    """The pseudonym of one found value, NULL when its checksum is wrong. Mail domains and country codes stay."""
     return (F.when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
-            .when(value.startswith("+"), F.concat(F.substring_index(value, " ", 1), F.lit(" "), permute_text(F.substring_index(value, " ", -2), key)))
-            .when(value.contains("."), _address(value, key)).when(value.contains("-"), _date(value, key)).otherwise(_card(value, key)))
+            .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key)).when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+            .when(value.rlike("^[A-Z]"), _iban(value, key)).when(value.rlike("[A-Z]$"), _spanish_id(value, key))
+            .when(value.rlike(f"^(?:{CARD})$"), _card(value, key)).otherwise(_phone(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values replaced in ``text`` and their number in ``n_replaced``.
 
-    NULL text stays NULL with 0; days that do not exist are left as they are.
+    Card, account and identity numbers are replaced only when their checksum
+    is right. NULL text stays NULL with 0; days that do not exist are left as
+    they are.
     """
     found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(VALUE), F.lit(0)))
     new = found.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))))
-    pieces = F.transform(F.split("text", VALUE, -1), lambda p, i: F.concat(p, F.coalesce(F.get("_new", i), F.lit(""))))
+    values = F.zip_with("_new", "_found", lambda n, v: F.coalesce(n, v))
+    pieces = F.zip_with(F.split("text", VALUE, -1), values, lambda p, v: F.concat(p, F.coalesce(v, F.lit(""))))
+    replaced = F.size(F.filter("_new", lambda v: v.isNotNull()))
     return new.withColumn("text", F.when(F.size("_found") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))).withColumn(
-        "n_replaced", F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0)).cast("long")).drop("_found", "_new")
+        "n_replaced", F.greatest(F.coalesce(replaced, F.lit(0)), F.lit(0)).cast("long")).drop("_found", "_new")
