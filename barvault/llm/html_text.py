@@ -24,7 +24,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.skip = [-1], ["#root"], [False]
+        self.parent, self.tag, self.skip, self.doubtful = [-1], ["#root"], [False], [False]
         self.stack, self.blocks = [0], []
         self.buffer, self.linked = [], 0
 
@@ -53,11 +53,13 @@ class _Page(HTMLParser):
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
         inner_header = tag == "header" and any(self.tag[n] == "article" for n in self.stack)
-        skip = self.skip[top] or hidden or (tag in SKIPPED and not inner_header) or (
-            tag not in ("html", "body", "main", "article") and bool(BOILERPLATE.search(marks)))
+        marked = tag == "form" or (tag not in ("html", "body", "main", "article") and bool(BOILERPLATE.search(marks)))
+        doubtful = marked and tag in BLOCKS and (tag == "form" or tag not in SKIPPED or inner_header)
+        skip = self.skip[top] or hidden or (not doubtful and (marked or (tag in SKIPPED and not inner_header)))
         self.parent.append(top)
         self.tag.append(tag)
         self.skip.append(skip)
+        self.doubtful.append(doubtful)
         self.stack.append(len(self.tag) - 1)
 
     def handle_endtag(self, tag):
@@ -75,12 +77,42 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _drop_surroundings(page: _Page) -> None:
+    """Drop the blocks of forms and of elements named like boilerplate, unless such an element wraps the article.
+
+    It does when it holds the page's main element (or else its longest article),
+    or nearly all paragraph text of the page or article around it.
+    """
+    if not any(page.doubtful):
+        return
+    n = len(page.tag)
+    size = [0] * n
+    paragraphs = [(at, len(text)) for at, text, _ in page.blocks if page.tag[at] == "p"]
+    for at, length in paragraphs or [(at, len(text)) for at, text, _ in page.blocks]:
+        size[at] += length
+    for at in range(n - 1, 0, -1):  # children come after their parents
+        size[page.parent[at]] += size[at]
+    anchors = [k for k in range(n) if page.tag[k] == "main"] or [k for k in range(n) if page.tag[k] == "article"]
+    around, up = set(), max(anchors, key=lambda k: size[k], default=-1)
+    while up >= 0:
+        around.add(up)
+        up = page.parent[up]
+    scope, dropped = [0] * n, [False] * n
+    for at in range(1, n):
+        above = page.parent[at]
+        scope[at] = above if page.tag[above] in ("article", "main") else scope[above]
+        wraps = at in around or size[at] > 0.8 * size[scope[at]]
+        dropped[at] = dropped[above] or (page.doubtful[at] and not wraps)
+    page.blocks = [b for b in page.blocks if not dropped[b[0]]]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the best container and its worthy siblings, one per line; empty when the page has no text."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page.flush()
+    _drop_surroundings(page)
     n = len(page.tag)
     score, size, links = [0.0] * n, [0] * n, [0] * n
     for at, text, linked in page.blocks:
