@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pseudonyms, quality, repeated_passages, toxicity
+from barvault.llm import decontamination, exact_dedup, html_text, licenses, mixing, near_dedup, pseudonyms, quality, repeated_passages, toxicity, vector_codes
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +64,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change-me") -> DataFrame:
     """Documents with personal values replaced; pass a secret ``key`` for data that leaves the team."""
     return pseudonyms.pseudonymise(_table(spark, root, "documents"), key)
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-part code of each embedding, with its error and the summed error of its label."""
+    codes, books = vector_codes.encode(_table(spark, root, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
