@@ -40,7 +40,7 @@ _fallback_root: str | None = None
 
 
 def use_checkpoint_dir_if_unset(path: str) -> None:
-    """Register a folder to use only when a session names no checkpoint folder (local runs, tests)."""
+    """Register a folder to use only when a local session names no checkpoint folder."""
     global _fallback_root
     _fallback_root = path
 
@@ -56,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` writes there too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and _fallback_root:
+    if not root and _fallback_root and spark.sparkContext.master.startswith("local["):
         root = ensure_checkpoint_dir(spark, _fallback_root)
     if not root:
         raise RuntimeError(
