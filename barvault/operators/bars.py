@@ -58,8 +58,11 @@ def failed_replies(replies: DataFrame) -> DataFrame:
             .dropDuplicates(["reply_id"]))
 
 
-def decode_payloads(replies: DataFrame) -> DataFrame:
-    """One typed bar per item of each successful reply, values matched by field name."""
+def decode_items(replies: DataFrame, measures: list[str]) -> DataFrame:
+    """Every item of each successful reply, values matched by field name and ``measures`` as numbers.
+
+    A measure that the reply lacks, or that isn't decimal text, is NULL.
+    """
     items = (successful_replies(replies)
              .select("reply_id", "received_at", F.col("data.fields").alias("fields"),
                      F.posexplode("data.items").alias("pos", "item")))
@@ -68,16 +71,25 @@ def decode_payloads(replies: DataFrame) -> DataFrame:
         idx = F.array_position(F.col("fields"), F.lit(name))
         return F.when(idx > 0, F.try_element_at(F.col("item"), idx.cast("int")))
 
-    decoded = items.select(
+    return items.select(
         "reply_id",
         (F.col("pos") + 1).cast("int").alias("item_pos"),
         "received_at",
         field("ts_code").alias("ts_code"),
         field("trade_date").alias("trade_date"),
-        *[_decimal(field(m)).alias(m) for m in BAR_MEASURES],
+        *[_decimal(field(m)).alias(m) for m in measures],
     )
-    return decoded.filter(F.col("ts_code").isNotNull() & (F.col("ts_code") != "")
-                          & F.col("trade_date").isNotNull() & (F.col("trade_date") != ""))
+
+
+def has_key(items: DataFrame) -> DataFrame:
+    """Items that name a code and a trade date."""
+    return items.filter(F.col("ts_code").isNotNull() & (F.col("ts_code") != "")
+                        & F.col("trade_date").isNotNull() & (F.col("trade_date") != ""))
+
+
+def decode_payloads(replies: DataFrame) -> DataFrame:
+    """One typed bar per item of each successful reply that names a code and a trade date."""
+    return has_key(decode_items(replies, BAR_MEASURES))
 
 
 def _versioned(df: DataFrame, priority: int, lineage: bool) -> DataFrame:

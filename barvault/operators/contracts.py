@@ -292,3 +292,17 @@ def admit_outputs(outputs: DataFrame, reports: DataFrame, theses: DataFrame) ->
             F.when(F.col("owner").isNotNull(), F.lit("duplicate_uid")).otherwise(F.lit("duplicate_version")).alias("reason")))
     return out
 
+
+
+def audit_uid_refs(refs: DataFrame, ref: str, held: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``ref`` that can't be followed to ``held``, with the number of rows that carry them.
+
+    A malformed value is ``bad_format`` even where ``held`` has the same text; a well-formed
+    one that is absent is ``missing``. Values are counted before the lookup, so the
+    join handles each once. NULL passes.
+    """
+    values = refs.filter(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    bad = values.filter(~uid_ok(F.col("value"))).withColumn("reason", F.lit("bad_format"))
+    missing = (values.filter(uid_ok(F.col("value"))).join(held.select(F.col(key).alias("value")), "value", "left_anti")
+               .withColumn("reason", F.lit("missing")))
+    return bad.unionByName(missing).select("value", "reason", "n")

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from barvault.functions.dates import strip_space
 from barvault.functions.instants import local_date, utc_text, with_instant
 from barvault.functions.urls import normalize_url
+from barvault.operators.identities import resolve_instruments
 
 EVENT_COLUMNS = ["fingerprint", "event_type", "event_time", "subjects", "discovered_by_source", "title",
                  "summary", "first_detected_at", "report_count", "source_count"]
@@ -125,14 +126,14 @@ def evidence_from_usable(usable: DataFrame) -> DataFrame:
                     (F.col("kept.report_id") == F.col("first_report_id")).alias("is_primary")))
 
 
-def subject_links(usable: DataFrame) -> DataFrame:
-    """One row per usable report and distinct (code, role) it states."""
+def subject_links(usable: DataFrame, *also: str) -> DataFrame:
+    """One row per usable report and distinct (code, role) it states, with the ``also`` columns of the report."""
     role = F.coalesce(F.upper(strip_space(F.col("subject_role"))), F.lit("PRIMARY"))
     main = F.array(F.struct(_clean_upper(F.col("ts_code")).alias("ts_code"), role.alias("role")))
     related = F.transform(F.coalesce(F.col("related_codes"), F.array().cast("array<string>")),
                           lambda c: F.struct(_clean_upper(c).alias("ts_code"), F.lit("RELATED").alias("role")))
     links = F.array_distinct(F.filter(F.concat(main, related), lambda s: s["ts_code"].isNotNull()))
-    return usable.select("fingerprint", "report_id", F.inline(links))
+    return usable.select("fingerprint", "report_id", *also, F.inline(links))
 
 
 def event_subjects(reports: DataFrame) -> DataFrame:
@@ -145,6 +146,18 @@ def subjects_from_usable(usable: DataFrame) -> DataFrame:
             .groupBy("fingerprint", "ts_code", "role").agg(F.count(F.lit(1)).cast("long").alias("n_reports")))
 
 
+def event_instruments(usable: DataFrame, identifiers: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
+    """The instrument that each subject code of an event named on the event's day in ``zone``.
+
+    One row per event, code and role, with why a code has no instrument. The reports
+    of one event share its time, so any of them gives the day.
+    """
+    subjects = (subject_links(usable, "n_event_time").select(
+        "fingerprint", "ts_code", "role", local_date(F.col("n_event_time"), zone).alias("event_day")).distinct())
+    return resolve_instruments(subjects, identifiers, "event_day").select(
+        "fingerprint", "ts_code", "role", "event_day", "status", "instrument_uid")
+
+
 def correct_subjects(subjects: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply subject corrections by deleting and reinserting each corrected event's links.
 

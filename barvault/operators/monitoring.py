@@ -97,3 +97,26 @@ def file_artifacts(files: DataFrame, run_of_path) -> DataFrame:
     return (f.join(kept, ["run", "content_hash"], "left")
             .select("path", "run", "content_hash", "length", "modificationTime",
                     F.coalesce(F.col("path") != F.col("kept_path"), F.lit(False)).alias("rejected")))
+
+
+def resolve_gaps(gaps: DataFrame, feed: DataFrame) -> DataFrame:
+    """All recorded gaps, the open ones closed by the first delivery after they were recorded.
+
+    ``feed`` are decoded bars. A gap without a code stands for its whole date and closes
+    with any bar of it. Adds ``resolved_at`` and ``reply_id`` of that delivery; a gap
+    recorded twice closes twice, and gaps that aren't open stay as they are.
+    """
+    delivered = (feed.select(F.col("ts_code").alias("of_code"), parse_date(F.col("trade_date")).alias("of_date"), "received_at", "reply_id")
+                 .filter(F.col("of_date").isNotNull()))
+    waiting = gaps.filter(F.col("status") == "OPEN").select("gap_id", "ts_code", "gap_date", "created_at")
+    later = F.col("received_at") > F.col("created_at")
+    per_code = waiting.join(delivered, (F.col("ts_code") == F.col("of_code")) & (F.col("gap_date") == F.col("of_date")) & later)
+    # Whole dates are met by replies, of which a date has few, not by their bars.
+    replies = delivered.select("of_date", "received_at", "reply_id").distinct()
+    per_date = waiting.filter(F.col("ts_code").isNull()).join(replies, (F.col("gap_date") == F.col("of_date")) & later)
+    columns = ["gap_id", "received_at", "reply_id"]
+    first = (per_code.select(*columns).unionByName(per_date.select(*columns)).groupBy("gap_id")
+             .agg(F.min(F.struct("received_at", "reply_id")).alias("by")))
+    return (gaps.join(first, "gap_id", "left").withColumns({
+        "status": F.when(F.col("by").isNotNull(), "RESOLVED").otherwise(F.col("status")),
+        "resolved_at": F.col("by.received_at"), "reply_id": F.col("by.reply_id")}).drop("by"))

@@ -20,7 +20,7 @@ from barvault.functions.dates import date_error, parse_date
 from barvault.operators.bars import watchlist_codes
 
 
-def _normalised_exports(positions: DataFrame) -> DataFrame:
+def normalised_exports(positions: DataFrame) -> DataFrame:
     """Valid export rows: identical rows once, codes trimmed and upper-cased, dates parsed."""
     return (positions.dropDuplicates()
             .withColumn("d", parse_date(F.col("as_of_date")))
@@ -37,7 +37,7 @@ def quarantined_positions(positions: DataFrame) -> DataFrame:
 def _holding_rows(positions: DataFrame) -> DataFrame:
     """One row per (account, export date, code); a code twice in one export keeps the
     greatest received_at, then the greatest quantity."""
-    rows = _normalised_exports(positions)
+    rows = normalised_exports(positions)
     return (rows.groupBy("account_name", "d", "ts_code").agg(F.max(F.struct(
         "received_at", "quantity", "avg_cost", "currency_code")).alias("v"))
         .select("account_name", "d", "ts_code", "v.quantity", "v.avg_cost", "v.currency_code"))
@@ -45,7 +45,7 @@ def _holding_rows(positions: DataFrame) -> DataFrame:
 
 def position_sync(positions: DataFrame) -> DataFrame:
     """One row per account and code ever exported, OPEN only if held in the latest export."""
-    rows = _normalised_exports(positions)
+    rows = normalised_exports(positions)
     latest = rows.groupBy("account_name").agg(F.max("d").alias("latest_d"))
     last = rows.groupBy("account_name", "ts_code").agg(F.max(F.struct(
         "d", "received_at", "quantity", "avg_cost", "currency_code")).alias("v"))

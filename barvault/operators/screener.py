@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from barvault.operators.ranking import with_positions
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -205,17 +207,15 @@ def sort_stocks(scored: DataFrame, key: str = "score", descending: bool = True)
 
     Numeric keys give ``sort_value``; text keys (names, tickers, sectors,
     tiers) are ordered with the ICU Chinese collation, so Chinese names sort
-    by pinyin as a reader expects, and give ``sort_text``.
+    by pinyin as a reader expects, and give ``sort_text``. Ranks come from sorted
+    slices, so no task sees the whole list.
     """
-    if key in TEXT_SORT_KEYS:
-        k = F.collate(F.col(key), "zh")
-        primary = k.desc_nulls_last() if descending else k.asc_nulls_last()
-        w = Window.orderBy(primary, *document_order())
-        return scored.select(F.row_number().over(w).alias("rank"), "ticker", F.col(key).alias("sort_text"))
-    k = F.col(key).cast("double")
-    primary = k.desc_nulls_last() if descending else k.asc_nulls_last()
-    w = Window.orderBy(primary, *document_order())
-    return scored.select(F.row_number().over(w).alias("rank"), "ticker", k.alias("sort_value"))
+    text = key in TEXT_SORT_KEYS
+    rows = scored.select("ticker", "score", (F.col(key) if text else F.col(key).cast("double")).alias("sorted_by"))
+    by = F.collate("sorted_by", "zh") if text else F.col("sorted_by")
+    ranked = with_positions(rows, [by.desc_nulls_last() if descending else by.asc_nulls_last(), *document_order()])
+    return ranked.select((F.col("position") + 1).cast("int").alias("rank"), "ticker",
+                         F.col("sorted_by").alias("sort_text" if text else "sort_value"))
 
 
 def top_scores(scored: DataFrame, k: int = 15) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators import contracts as C
+from barvault.operators.quarantine import quarantine_report as report_quarantine
+from barvault.session import fresh_folder
 from barvault.sources.tables import Tables
 
 
@@ -74,3 +76,23 @@ def audit_privacy(spark: SparkSession, root: str) -> DataFrame:
         "event_reports": t.event_reports, "model_outputs": t.model_outputs, "theses": t.theses,
         "broker_positions": t.broker_positions, "watchlist_lines": t.watchlist_lines, "alert_log": t.alert_log,
     })
+
+
+def audit_uid_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Instrument references of the stored positions that the public identifiers don't hold."""
+    t = Tables(spark, root)
+    return C.audit_uid_refs(t.positions, "instrument_uid", t.instrument_identifiers, "instrument_uid")
+
+
+def run_quarantine_report(spark: SparkSession, root: str, target: str) -> str:
+    """Write every rejected input row below ``target``, one folder per table, for operators to read."""
+    t = Tables(spark, root)
+    path = f"{target}/quarantine"
+    report = report_quarantine({n: getattr(t, n) for n in ("bar_replies", "factor_replies")}, t.event_reports, t.broker_positions, t.stock_listings)
+    report.write.partitionBy("table_name").parquet(path)
+    return path
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows of provider replies, event reports, broker exports and listings."""
+    return spark.read.parquet(run_quarantine_report(spark, root, fresh_folder(spark, "rejects"))).select("table_name", "row_key", "reason")

@@ -111,3 +111,19 @@ def thesis_impacts(spark: SparkSession, root: str) -> DataFrame:
 def alert_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per type and channel from each key's current state: totals, pending, failed, oldest open."""
     return A.alert_backlog(read_table(spark, root, "alert_log"))
+
+
+def run_event_instruments(spark: SparkSession, reports: DataFrame, identifiers: DataFrame, target: str) -> dict[str, str]:
+    """Write each event's instruments by role, and all its subjects with how their code resolved."""
+    paths = {n: f"{target}/{n}" for n in ("subjects", "event_instruments")}
+    E.event_instruments(E.usable_reports(reports), identifiers).write.parquet(paths["subjects"])
+    (spark.read.parquet(paths["subjects"]).filter(F.col("status") == "resolved")
+     .select("fingerprint", "instrument_uid", "role").distinct().write.parquet(paths["event_instruments"]))
+    return paths
+
+
+def canonical_event_instruments(spark: SparkSession, root: str) -> DataFrame:
+    """The instrument each event subject's code named on the event's day, or why there is none."""
+    t = Tables(spark, root)
+    paths = run_event_instruments(spark, t.event_reports, t.instrument_identifiers, fresh_folder(spark, "event-instruments"))
+    return spark.read.parquet(paths["subjects"])

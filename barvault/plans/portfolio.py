@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators import portfolio as P
+from barvault.operators import position_store as PS
 from barvault.operators.bars import ingest_bars
+from barvault.operators.ranking import with_positions
 from barvault.session import fresh_folder
 from barvault.sources.tables import BROKER_POSITIONS, Tables, read_table, table_path
 
@@ -77,3 +79,38 @@ def revise_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Name history per listed code, revised type-2 from repeated listing rows."""
     return P.listing_identifier_history(read_table(spark, root, "stock_listings")).orderBy(
         F.col("ts_code"), F.col("valid_from"))
+
+
+def run_position_store_merge(spark: SparkSession, stored: DataFrame, exports: DataFrame, identifiers: DataFrame, target: str) -> dict[str, str]:
+    """Apply new broker exports to the stored positions and write the whole store below ``target``.
+
+    Stored ids stay; opened positions get the next ones. Rows without a valid date or
+    without an instrument are quarantined.
+    """
+    paths = {n: f"{target}/{n}" for n in ("positions", "quarantine")}
+    staging = fresh_folder(spark, "resolved-exports")
+    PS.resolved_exports(exports, identifiers).write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    columns = ["account_name", "ts_code", "as_of_date", "quantity", "reason"]
+    (P.quarantined_positions(exports).select(*columns)
+     .unionByName(rows.filter(F.col("status") != "resolved").withColumn("reason", F.concat(F.lit("code_"), F.col("status"))).select(*columns))
+     .write.parquet(paths["quarantine"]))
+    merged_at = fresh_folder(spark, "merged-positions")
+    PS.merge_positions(stored, rows).write.parquet(merged_at)
+    merged = spark.read.parquet(merged_at)
+    opened = with_positions(merged.filter(F.col("position_id").isNull()), [F.col(c).asc() for c in (*PS.HOLDING, "as_of_date")])
+    last_id = stored.agg(F.max("position_id")).first()[0] or 0
+    (merged.filter(F.col("position_id").isNotNull())
+     .unionByName(opened.withColumn("position_id", F.col("position") + last_id + 1).select(*merged.columns))
+     .write.parquet(paths["positions"]))
+    return paths
+
+
+def position_store_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stored positions after every newer broker export; positions opened by this run have no stored id yet."""
+    t = Tables(spark, root)
+    paths = run_position_store_merge(spark, t.positions, t.broker_positions, t.instrument_identifiers, fresh_folder(spark, "position-store"))
+    last_id = t.positions.select(F.max("position_id")).scalar()
+    return spark.read.parquet(paths["positions"]).select(
+        "account_name", "instrument_uid", F.when(F.col("position_id") <= last_id, F.col("position_id")).alias("position_id"),
+        "quantity", "avg_cost", "currency_code", "as_of_date", "status")

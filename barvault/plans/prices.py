@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from barvault.operators import monitoring as M
 from barvault.operators import prices as PR
-from barvault.operators.bars import ingest_bars
+from barvault.operators.bars import decode_payloads, ingest_bars
 from barvault.operators.migration import map_symbols
 from barvault.session import checkpoint_root, fresh_folder
 from barvault.sources.tables import Tables, read_table
@@ -116,3 +116,21 @@ def ingest_status(spark: SparkSession, root: str, as_of: datetime = DEFAULT_STAT
 def register_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Each landed reply as a raw artifact with a content hash and within-run duplicates rejected."""
     return M.register_artifacts(read_table(spark, root, "bar_replies"))
+
+
+def run_gap_resolution(spark: SparkSession, gaps: DataFrame, replies: DataFrame, target: str) -> str:
+    """Write the whole gap table with every open gap closed that a later reply filled, and how."""
+    path = f"{target}/data_gaps"
+    closed = F.col("resolved_at").isNotNull()
+    (M.resolve_gaps(gaps, decode_payloads(replies))
+     .withColumn("resolution", F.when(closed, F.concat(F.lit("delivered by reply "), F.col("reply_id").cast("string"))).otherwise(F.col("resolution")))
+     .withColumn("updated_at", F.when(closed, F.col("resolved_at")).otherwise(F.col("updated_at")))
+     .write.parquet(path))
+    return path
+
+
+def gap_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """All recorded gaps after closing those that a later reply delivered."""
+    t = Tables(spark, root)
+    path = run_gap_resolution(spark, t.data_gaps, t.bar_replies, fresh_folder(spark, "gaps"))
+    return spark.read.parquet(path).select("gap_id", "ts_code", "gap_date", "status", "resolved_at", "reply_id")

@@ -72,6 +72,19 @@ SCREEN_METRICS = _schema(
     ("is_financial", _B), ("coverage_ratio", _D), ("coverage_year", _I), ("fcf_positive_years", _I),
     ("fcf_window", _I))
 
+INSTRUMENT_IDENTIFIERS = _schema(
+    ("identifier_id", _L), ("instrument_uid", _S), ("provider", _S), ("identifier_type", _S), ("identifier", _S),
+    ("valid_from", _DATE), ("valid_to", _DATE), ("is_primary", _B), ("created_at", _TS), ("entity_uid", _S),
+    ("instrument_status", _S), ("listing_date", _DATE), ("delisting_date", _DATE))
+
+DATA_GAPS = _schema(
+    ("gap_id", _L), ("ts_code", _S), ("gap_date", _DATE), ("status", _S), ("resolution", _S), ("notes", _S),
+    ("created_at", _TS), ("updated_at", _TS))
+
+POSITIONS = _schema(
+    ("position_id", _L), ("account_name", _S), ("instrument_uid", _S), ("quantity", _D), ("avg_cost", _D),
+    ("currency_code", _S), ("as_of_date", _DATE), ("source", _S), ("status", _S), ("created_at", _TS), ("updated_at", _TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "daily_bars": DAILY_BARS,
     "fetch_log": FETCH_LOG,
@@ -85,6 +98,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "watchlist_lines": WATCHLIST_LINES,
     "alert_log": ALERT_LOG,
     "screen_metrics": SCREEN_METRICS,
+    "factor_replies": BAR_REPLIES,
+    "instrument_identifiers": INSTRUMENT_IDENTIFIERS,
+    "data_gaps": DATA_GAPS,
+    "positions": POSITIONS,
 }
 
 # Columns that may leave the private layer; anything not declared here stays inside.

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["daily_bars", "fetch_log", "stock_listings", "trade_calendar", "bar_replies", "event_reports",
-          "model_outputs", "theses", "broker_positions", "watchlist_lines", "alert_log", "screen_metrics"]
+          "model_outputs", "theses", "broker_positions", "watchlist_lines", "alert_log", "screen_metrics",
+          "factor_replies", "instrument_identifiers", "data_gaps", "positions"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from barvault.plans import audits, cleaning, events, ingest, migration, portfolio, prices, screener
+from barvault.plans import audits, canonical, cleaning, events, ingest, migration, portfolio, prices, screener
 from barvault.streaming import bars as stream_bars
 from barvault.streaming import events as stream_events
 
-MODULES = [ingest, cleaning, migration, events, portfolio, audits, prices, screener, stream_bars, stream_events]
+MODULES = [canonical, ingest, cleaning, migration, events, portfolio, audits, prices, screener, stream_bars, stream_events]
 
 
 def query(name: str):
