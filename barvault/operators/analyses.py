@@ -10,28 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.operators.events import event_facts, usable_reports
+
 ANALYSIS_GROUP = ["report_id", "thesis_id", "model_provider", "model_id", "prompt_version"]
 DIRECTIONS = ["POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED"]
 # Delivery states in the order a tie on update time is broken (later wins).
 ALERT_STATUS_ORDER = ["PENDING", "FAILED", "SENT", "ACKED", "DISMISSED"]
 
 
-def current_analyses(outputs: DataFrame) -> DataFrame:
-    """The newest output per report, thesis, model and prompt, with all its fields."""
-    fields = [c for c in outputs.columns if c not in ANALYSIS_GROUP + ["created_at", "output_id"]]
+def current_analyses(outputs: DataFrame, *fields: str) -> DataFrame:
+    """The newest output per report, thesis, model and prompt, with the named fields."""
     picked = outputs.groupBy(*ANALYSIS_GROUP).agg(
         F.max(F.struct("created_at", "output_id", *fields)).alias("v"))
     return picked.select(*ANALYSIS_GROUP, "v.created_at", "v.output_id", *[f"v.{f}" for f in fields])
 
 
 def latest_analyses(outputs: DataFrame) -> DataFrame:
-    return current_analyses(outputs).select(
+    return current_analyses(outputs, "analysis_version", "importance_score").select(
         *ANALYSIS_GROUP, "output_id", "analysis_version", "importance_score", "created_at")
 
 
 def thesis_impacts(theses: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per thesis: current thesis analyses by direction, worst severity, any invalidation."""
-    current = current_analyses(outputs).filter(F.col("kind") == "THESIS")
+    current = current_analyses(outputs, "kind", "impact_direction", "impact_severity", "invalidate_triggered").filter(F.col("kind") == "THESIS")
     per = current.groupBy("thesis_id").agg(
         F.count(F.lit(1)).alias("analyses"),
         *[F.count_if(F.col("impact_direction") == d).alias(d.lower()) for d in DIRECTIONS],
@@ -64,3 +65,25 @@ def alert_backlog(alerts: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "PENDING").cast("long").alias("pending"),
         F.count_if(F.col("status") == "FAILED").cast("long").alias("failed"),
         F.min(F.when(is_open, F.col("created_at"))).alias("oldest_open_created_at"))
+
+
+def pending_important_events(reports: DataFrame, outputs: DataFrame, alerts: DataFrame, min_importance: int = 4) -> DataFrame:
+    """Events of at least ``min_importance`` that no alert has been delivered for.
+
+    An event is as important as the highest score from 1 to 5 that a current general
+    analysis gives one of its reports. It is handled once any of its alerts is sent,
+    acknowledged or dismissed; alerts that wait or failed are counted.
+    """
+    of_event = usable_reports(reports).select("report_id", "fingerprint")
+    score = F.col("importance_score")
+    scores = (current_analyses(outputs, "kind", "importance_score").filter((F.col("kind") == "GENERIC") & score.between(1, 5))
+              .groupBy("report_id").agg(F.max(score).alias("importance")))
+    important = (of_event.join(scores, "report_id").groupBy("fingerprint").agg(F.max("importance").alias("importance"))
+                 .filter(F.col("importance") >= min_importance))
+    status = F.col("status")
+    alerted = (current_alerts(alerts).select("report_id", "status").join(of_event, "report_id").groupBy("fingerprint").agg(
+        F.count_if(status.isin("SENT", "ACKED", "DISMISSED")).alias("handled"), F.count_if(status == "PENDING").alias("pending"),
+        F.count_if(status == "FAILED").alias("failed")))
+    return (event_facts(reports).join(important, "fingerprint").join(alerted, "fingerprint", "left").filter(F.coalesce("handled", F.lit(0)) == 0)
+            .select("fingerprint", "event_type", "event_time", "first_detected_at", "importance",
+                    F.coalesce("pending", F.lit(0)).cast("long").alias("pending"), F.coalesce("failed", F.lit(0)).cast("long").alias("failed")))

@@ -64,23 +64,30 @@ def quarantined_reports(reports: DataFrame) -> DataFrame:
             .select("report_id", "source_code", "event_time", "event_timezone", "quarantine_reason"))
 
 
-def _first_report() -> Column:
-    return F.min(F.struct(
-        F.col("detected_at"), F.col("report_id"), F.col("source_code"), F.col("title"), F.col("summary"),
-        F.col("n_event_type"), F.col("n_event_time"), F.col("n_subjects"))).alias("first")
+def _first_reports(usable: DataFrame, texts: list[str], *also: Column) -> DataFrame:
+    first = F.min(F.struct("detected_at", "report_id", "source_code", *texts, "n_event_type", "n_event_time", "n_subjects")).alias("first")
+    return usable.groupBy("fingerprint").agg(first, *also)
+
+
+def _event_facts() -> list[Column]:
+    return [F.col(f"first.{source}").alias(name) for source, name in (
+        ("n_event_type", "event_type"), ("n_event_time", "event_time"), ("n_subjects", "subjects"), ("source_code", "discovered_by_source"),
+        ("detected_at", "first_detected_at"))]
+
+
+def event_facts(reports: DataFrame, *texts: str) -> DataFrame:
+    """One row per event with its facts and first source, and only the named texts of its first report.
+
+    Jobs that show no texts read none: titles and summaries are most of a report.
+    """
+    return _first_reports(usable_reports(reports), list(texts)).select("fingerprint", *_event_facts(), *[f"first.{t}" for t in texts])
 
 
 def events_from_usable(usable: DataFrame) -> DataFrame:
     """One event per fingerprint; the earliest detected report (then smallest id) is its first."""
-    agg = usable.groupBy("fingerprint").agg(
-        _first_report(), F.count(F.lit(1)).alias("report_count"),
-        F.count_distinct("source_code").alias("source_count"))
-    return agg.select(
-        "fingerprint", F.col("first.n_event_type").alias("event_type"),
-        F.col("first.n_event_time").alias("event_time"), F.col("first.n_subjects").alias("subjects"),
-        F.col("first.source_code").alias("discovered_by_source"), F.col("first.title").alias("title"),
-        F.col("first.summary").alias("summary"), F.col("first.detected_at").alias("first_detected_at"),
-        F.col("report_count").cast("long"), F.col("source_count").cast("long"),
+    counts = F.count(F.lit(1)).alias("report_count"), F.count_distinct("source_code").alias("source_count")
+    return _first_reports(usable, ["title", "summary"], *counts).select(
+        "fingerprint", *_event_facts(), "first.title", "first.summary", "report_count", "source_count",
         F.col("first.report_id").alias("first_report_id"))
 
 
@@ -173,7 +180,7 @@ def correct_subjects(subjects: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def event_codes(reports: DataFrame) -> DataFrame:
     """Distinct (fingerprint, ts_code) pairs: each subject once per event, whatever its roles."""
-    return codes_of_events(event_ingest(reports))
+    return codes_of_events(event_facts(reports))
 
 
 def codes_of_events(events: DataFrame) -> DataFrame:
@@ -203,8 +210,7 @@ def source_discovery_stats(reports: DataFrame, late_after_hours: int = 24) -> Da
     per_source = facts.groupBy("source_code").agg(
         F.count(F.lit(1)).alias("reports"), F.count_if(F.col("usable")).alias("usable"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late"))
-    firsts = (events_from_usable(facts.filter("usable"))
-              .groupBy(F.col("discovered_by_source").alias("source_code"))
+    firsts = (event_facts(reports).groupBy(F.col("discovered_by_source").alias("source_code"))
               .agg(F.count(F.lit(1)).alias("events_first")))
     return (per_source.join(firsts, "source_code", "left")
             .select("source_code", F.col("reports").cast("long"), F.col("usable").cast("long"),
@@ -216,7 +222,7 @@ def source_discovery_stats(reports: DataFrame, late_after_hours: int = 24) -> Da
 def watchlist_event_feed(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """Events concerning a code of each watchlist; ``codes`` has watchlist_name and ts_code."""
     wl = codes.select("watchlist_name", "ts_code").distinct()
-    pairs = codes_of_events(event_ingest(reports))
+    pairs = codes_of_events(event_facts(reports, "title"))
     return (pairs.join(wl, "ts_code", "inner")
             .select("watchlist_name", "fingerprint", "ts_code", "event_type", "event_time", "title"))
 
@@ -228,7 +234,7 @@ def recent_events_by_code(reports: DataFrame, as_of: date, days: int = 30) -> Da
     Spark pre-aggregates on every partition, even for the hot code.
     """
     start = as_of - timedelta(days=days - 1)
-    events = (event_ingest(reports).filter(F.col("event_time").isNotNull())
+    events = (event_facts(reports).filter(F.col("event_time").isNotNull())
               .withColumn("d", local_date(F.col("event_time"), "UTC"))
               .filter((F.col("d") >= F.lit(start)) & (F.col("d") <= F.lit(as_of))))
     return (codes_of_events(events)
@@ -253,31 +259,28 @@ def bars_with_prev_close(canonical: DataFrame) -> DataFrame:
                             F.lag("trade_date").over(w).alias("prev_bar_date"))
 
 
-def next_bar_by_day(bars: DataFrame) -> DataFrame:
-    """Map every calendar day to the first bar of its code on or after it.
+def event_days(reports: DataFrame, *facts: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Each timed event's subject codes with its day in ``zone`` and the named facts."""
+    events = event_facts(reports).filter(F.col("event_time").isNotNull()).withColumn("day", local_date(F.col("event_time"), zone))
+    return codes_of_events(events).select("fingerprint", "ts_code", "day", *facts)
+
+
+def on_first_bar(pairs: DataFrame, bars: DataFrame, columns: list[str]) -> DataFrame:
+    """Each (ts_code, day) with ``columns`` of the code's first bar on or after that day; without such a bar no row.
 
-    Each bar covers the days since its code's previous bar, so an event on any
-    day finds its next bar with an equi-join on (code, day) instead of a range
-    join. Days before a code's first bar are handled by ``first_bars``.
+    Each bar covers the days since its code's previous bar (``prev_bar_date``), so a day
+    finds its bar with an equi-join on (code, day) instead of a range join. Days before
+    a code's first bar are met by that bar.
     """
-    day = F.explode(F.sequence(F.coalesce(F.date_add("prev_bar_date", 1), F.col("trade_date")), F.col("trade_date")))
-    return bars.select("ts_code", day.alias("day"), F.col("trade_date").alias("bar_date"), "close", "prev_close")
+    covered = F.explode(F.sequence(F.coalesce(F.date_add("prev_bar_date", 1), F.col("trade_date")), F.col("trade_date")))
+    picked = [*pairs.columns, F.col("trade_date").alias("bar_date"), *columns]
+    on_day = pairs.join(bars.withColumn("day", covered), ["ts_code", "day"]).select(*picked)
+    first = bars.filter(F.col("prev_bar_date").isNull())
+    return on_day.unionByName(pairs.join(first, "ts_code").filter(F.col("day") < F.col("trade_date")).select(*picked))
 
 
 def event_price_reaction(reports: DataFrame, canonical: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """Move of each event subject on its first bar on or after the event's local day."""
-    events = (event_ingest(reports).filter(F.col("event_time").isNotNull())
-              .withColumn("day", local_date(F.col("event_time"), zone)))
-    pairs = codes_of_events(events).select("fingerprint", "ts_code", "day")
-    bars = bars_with_prev_close(canonical)
-    by_day = next_bar_by_day(bars)
-    first_bars = (bars.filter(F.col("prev_bar_date").isNull())
-                  .select("ts_code", F.col("trade_date").alias("first_date"), "close", "prev_close"))
-    on_day = pairs.join(by_day, ["ts_code", "day"], "inner").select(
-        "fingerprint", "ts_code", "bar_date", "close", "prev_close")
-    before_first = (pairs.join(first_bars, "ts_code", "inner")
-                    .filter(F.col("day") < F.col("first_date"))
-                    .select("fingerprint", "ts_code", F.col("first_date").alias("bar_date"), "close", "prev_close"))
     move = F.when(F.col("prev_close") != 0, (F.col("close") - F.col("prev_close")) / F.col("prev_close") * 100)
-    return on_day.unionByName(before_first).select("fingerprint", "ts_code", "bar_date", "close", "prev_close",
-                                                    move.alias("pct_move"))
+    return (on_first_bar(event_days(reports, zone=zone), bars_with_prev_close(canonical), ["close", "prev_close"])
+            .select("fingerprint", "ts_code", "bar_date", "close", "prev_close", move.alias("pct_move")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barvault.operators import analyses as A
 from barvault.operators import events as E
+from barvault.operators import studies
 from barvault.operators.bars import canonical_bars, ingest_bars, watchlist_codes
 from barvault.operators.portfolio import open_positions
 from barvault.session import fresh_folder
@@ -127,3 +128,15 @@ def canonical_event_instruments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     paths = run_event_instruments(spark, t.event_reports, t.instrument_identifiers, fresh_folder(spark, "event-instruments"))
     return spark.read.parquet(paths["subjects"])
+
+
+def event_study(spark: SparkSession, root: str, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
+    """Mean abnormal price move after each type of event over several horizons, in bars."""
+    t = Tables(spark, root)
+    return studies.event_study(t.event_reports, canonical_bars(ingest_bars(t.daily_bars, t.bar_replies)), horizons)
+
+
+def pending_important_events(spark: SparkSession, root: str, min_importance: int = 4) -> DataFrame:
+    """Important events that nobody has been alerted to yet."""
+    t = Tables(spark, root)
+    return A.pending_important_events(t.event_reports, t.model_outputs, t.alert_log, min_importance)

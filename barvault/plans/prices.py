@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from barvault.operators import adjustment as ADJ
 from barvault.operators import monitoring as M
 from barvault.operators import prices as PR
-from barvault.operators.bars import decode_payloads, ingest_bars
+from barvault.operators.bars import canonical_bars, decode_payloads, failed_replies, ingest_bars
+from barvault.operators.indicators import technical_indicators as indicators_of
 from barvault.operators.migration import map_symbols
 from barvault.session import checkpoint_root, fresh_folder
 from barvault.sources.tables import Tables, read_table
@@ -134,3 +136,28 @@ def gap_resolution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = run_gap_resolution(spark, t.data_gaps, t.bar_replies, fresh_folder(spark, "gaps"))
     return spark.read.parquet(path).select("gap_id", "ts_code", "gap_date", "status", "resolved_at", "reply_id")
+
+
+def run_price_adjustment(spark: SparkSession, bars: DataFrame, factor_replies: DataFrame, target: str) -> dict[str, str]:
+    """Write the adjusted series of canonical bars, the bars without a usable factor, and the failed factor replies."""
+    paths = {n: f"{target}/{n}" for n in ("adjusted_prices", "without_factor", "quarantine")}
+    failed_replies(factor_replies).write.parquet(paths["quarantine"])
+    staging = fresh_folder(spark, "factored-bars")
+    ADJ.with_factors(bars, ADJ.latest_factors(factor_replies)).write.parquet(staging)
+    factored = spark.read.parquet(staging)
+    factored.filter(F.col("factor").isNull()).select("ts_code", "trade_date").write.parquet(paths["without_factor"])
+    ADJ.adjust_prices(factored).write.partitionBy("adjustment_type").parquet(paths["adjusted_prices"])
+    return paths
+
+
+def adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Forward- and backward-adjusted prices of the ingested bar store."""
+    t = Tables(spark, root)
+    bars = canonical_bars(ingest_bars(t.daily_bars, t.bar_replies))
+    paths = run_price_adjustment(spark, bars, t.factor_replies, fresh_folder(spark, "adjustment"))
+    return spark.read.parquet(paths["adjusted_prices"]).select("ts_code", "trade_date", "adjustment_type", *ADJ.PRICES)
+
+
+def technical_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Standard indicators per code and day over forward-adjusted prices."""
+    return indicators_of(adjusted_prices(spark, root).filter(F.col("adjustment_type") == "FWD"))
