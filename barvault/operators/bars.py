@@ -158,27 +158,32 @@ def replies_received_on(replies: DataFrame, day: str) -> DataFrame:
             .select("reply_id").distinct())
 
 
-def fetched_dates(replies: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
-    """Per requested trade date of successful replies: fetch time and distinct codes."""
-    ok = successful_replies(replies).withColumn("req_date", reply_trade_date(F.col("params")))
-    codes = (ok.select("req_date", F.explode("data.items").alias("item"),
-                       F.col("data.fields").alias("fields"))
-             .select("req_date", F.when(F.array_position("fields", "ts_code") > 0,
-                                        F.try_element_at("item", F.array_position("fields", "ts_code").cast("int")))
-                     .alias("ts_code")))
-    counts = (codes.filter(F.col("ts_code").isNotNull() & (F.col("ts_code") != ""))
-              .groupBy("req_date").agg(F.count_distinct("ts_code").alias("loaded")))
-    times = ok.groupBy("req_date").agg(F.max("received_at").alias("last_received_at"))
-    return (times.join(counts, "req_date", "left")
-            .select(F.col("req_date").alias("trade_date"),
-                    local_text(F.col("last_received_at"), zone).alias("fetched_at"),
-                    F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded"))
+def fetched_codes(replies: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """What successful replies brought: each requested trade date with its codes and when they last came.
+
+    A date whose replies brought no code has one row with a NULL code. ``only`` (a
+    ``ts_code`` column) keeps the codes of a watchlist; dates stay even if none is left.
+    """
+    at = F.array_position("data.fields", F.lit("ts_code"))
+    code = F.when(at > 0, F.try_element_at("item", at.cast("int")))
+    rows = (successful_replies(replies).select("*", F.explode_outer("data.items").alias("item"))
+            .select(reply_trade_date(F.col("params")).alias("trade_date"), F.when(code != "", code).alias("ts_code"), "received_at")
             .filter(F.col("trade_date").isNotNull()))
+    if only is not None:
+        listed = only.select("ts_code").distinct().withColumn("listed", F.lit(True))
+        rows = rows.join(listed, "ts_code", "left").withColumn("ts_code", F.when(F.col("listed"), F.col("ts_code"))).drop("listed")
+    return rows.groupBy("trade_date", "ts_code").agg(F.max("received_at").alias("received_at"))
+
+
+def fetched_dates(fetched: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Per trade date of ``fetched_codes``: the last fetch time and the distinct codes."""
+    return fetched.groupBy("trade_date").agg(
+        local_text(F.max("received_at"), zone).alias("fetched_at"), F.count_distinct("ts_code").alias("loaded"))
 
 
-def fetch_log_update(log: DataFrame, replies: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
+def fetch_log_update(log: DataFrame, fetched: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """Upsert the fetch log: a fetched date gets the new time and count and keeps its note."""
-    new = fetched_dates(replies, zone).select("trade_date", F.col("fetched_at").alias("new_at"),
+    new = fetched_dates(fetched, zone).select("trade_date", F.col("fetched_at").alias("new_at"),
                                               F.col("loaded").alias("new_rows"), F.lit(True).alias("fetched"))
     old = log.select("trade_date", "fetched_at", "rows", "note", F.lit(True).alias("logged"))
     joined = old.join(new, "trade_date", "full")
@@ -191,10 +196,10 @@ def fetch_log_update(log: DataFrame, replies: DataFrame, zone: str = "Asia/Shang
     )
 
 
-def batch_health(replies: DataFrame, store_after: DataFrame, min_rows: int = 100) -> DataFrame:
+def batch_health(fetched: DataFrame, store_after: DataFrame, min_rows: int = 100) -> DataFrame:
     """Rows loaded per fetched trade date, the store total, and a thin-day flag."""
     total = store_after.select(F.count(F.lit(1))).scalar()
-    return (fetched_dates(replies)
+    return (fetched_dates(fetched)
             .select("trade_date", "loaded", total.alias("store_total"),
                     (F.col("loaded") < F.lit(min_rows)).alias("thin")))
 

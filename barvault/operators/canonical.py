@@ -103,3 +103,16 @@ def instrument_gaps(prices: DataFrame, runs: DataFrame, identifiers: DataFrame,
                 .select("instrument_uid", "gap_date").distinct())
     return (expected.join(prices.select("instrument_uid", F.col("trade_date").alias("gap_date")), ["instrument_uid", "gap_date"], "left_anti")
             .withColumn("status", F.lit("OPEN")))
+
+
+def rollback_runs(prices: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stored price rows without those that the chosen runs wrote; earlier versions of their prices come back."""
+    return prices.join(runs.select("run_id").distinct(), "run_id", "left_anti")
+
+
+def trace_lineage(prices: DataFrame, runs: DataFrame, sources: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """Each price with its run, source and raw artifact; a dangling reference leaves NULLs, not a gap."""
+    return (prices.select("price_id", *PRICE_KEY, *LINEAGE)
+            .join(runs.select("run_id", "dataset_code", F.col("trade_date").alias("fetched_date"), "started_at"), "run_id", "left")
+            .join(sources.select("source_code", "source_name"), "source_code", "left")
+            .join(artifacts.select("raw_artifact_id", "content_hash", "received_at"), "raw_artifact_id", "left"))

@@ -39,7 +39,9 @@ def source_health(tables: dict[str, DataFrame], required: dict[str, list[str]] =
         df = tables[name]
         missing = sorted(c for c in cols if c not in df.columns)
         missing_col = F.array(*[F.lit(m) for m in missing]) if missing else F.array().cast("array<string>")
-        frames.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        # Counting each column makes the scan read it; the greatest of all counts is the number of rows.
+        read = [F.count(c) for c in cols if c in df.columns]
+        frames.append(df.agg(F.greatest(F.count(F.lit(1)), F.lit(0), *read).alias("row_count")).select(
             F.lit(name).alias("table_name"), missing_col.alias("missing_columns"),
             F.col("row_count").cast("long").alias("row_count"), F.lit(not missing).alias("healthy")))
     out = frames[0]

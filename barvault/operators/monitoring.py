@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.codes import last_segment, suffix_exchange
 from barvault.functions.dates import parse_date
-from barvault.operators.bars import reply_succeeded, reply_trade_date
+from barvault.operators.bars import reply_trade_date
 
 
 def detect_gaps(bars: DataFrame, mapping: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def ingest_status(replies: DataFrame, gaps: DataFrame, as_of: datetime) -> DataF
     """Per API: successes, failures, latest success, whole hours stale, dates loaded, open gaps."""
     cutoff = F.lit(as_of).cast("timestamp")
     seen = replies.filter(F.col("received_at") <= cutoff).dropDuplicates(["reply_id"])
-    ok = reply_succeeded(F.col("code"), F.col("data"))
+    ok = F.coalesce(F.col("code") == 0, F.lit(False))
     n_gaps = gaps.select(F.count(F.lit(1))).scalar()
     per = seen.groupBy("api_name").agg(
         F.count_if(ok).cast("long").alias("successes"),
@@ -84,21 +84,6 @@ def dual_write_gate(compare: DataFrame, gaps: DataFrame, sign_offs: bool = True,
          & (F.col("failing_days") == 0) & (open_gaps == 0) & F.lit(sign_offs)).alias("ready"))
 
 
-def file_artifacts(files: DataFrame, run_of_path) -> DataFrame:
-    """Raw artifacts for landed files (from ``sources.files.landed_files``).
-
-    ``run_of_path`` maps the path column to the file's run (NULL when unknown).
-    Equal content may repeat across runs or with no run, but within one run
-    only the first file (by path) is kept; later copies are rejected.
-    """
-    f = files.withColumn("run", run_of_path(F.col("path")))
-    kept = (f.filter(F.col("run").isNotNull()).groupBy("run", "content_hash")
-            .agg(F.min("path").alias("kept_path")))
-    return (f.join(kept, ["run", "content_hash"], "left")
-            .select("path", "run", "content_hash", "length", "modificationTime",
-                    F.coalesce(F.col("path") != F.col("kept_path"), F.lit(False)).alias("rejected")))
-
-
 def resolve_gaps(gaps: DataFrame, feed: DataFrame) -> DataFrame:
     """All recorded gaps, the open ones closed by the first delivery after they were recorded.
 

@@ -43,9 +43,15 @@ def _holding_rows(positions: DataFrame) -> DataFrame:
         .select("account_name", "d", "ts_code", "v.quantity", "v.avg_cost", "v.currency_code"))
 
 
-def position_sync(positions: DataFrame) -> DataFrame:
-    """One row per account and code ever exported, OPEN only if held in the latest export."""
-    rows = normalised_exports(positions)
+def position_sync(positions: DataFrame, synced: DataFrame | None = None) -> DataFrame:
+    """One row per account and code ever exported, OPEN only if held in the latest export.
+
+    ``synced`` is the result of an earlier sync, whose exports needn't be given again.
+    """
+    rows = normalised_exports(positions).select("account_name", "ts_code", "d", "received_at", "quantity", "avg_cost", "currency_code")
+    if synced is not None:
+        rows = rows.unionByName(synced.select("account_name", "ts_code", F.col("last_seen").alias("d"), F.lit(None).cast("timestamp").alias("received_at"),
+                                              "quantity", "avg_cost", "currency_code"))
     latest = rows.groupBy("account_name").agg(F.max("d").alias("latest_d"))
     last = rows.groupBy("account_name", "ts_code").agg(F.max(F.struct(
         "d", "received_at", "quantity", "avg_cost", "currency_code")).alias("v"))
@@ -169,11 +175,16 @@ def revise_identifiers(history: DataFrame, changes: DataFrame, key: list[str]) -
     ``history`` has ``key`` columns, payload columns, ``valid_from`` and
     ``valid_to`` (NULL for the current row); ``changes`` has the key, the new
     payload and ``valid_from``. Closed rows are kept unchanged; the current row
-    and the changes of a key are chained by a window over that key's versions.
+    and the changes of a key are chained by a window over that key's versions. Of
+    several versions of one day a change replaces the current row, and among changes
+    the greatest payload stays.
     """
     closed = history.filter(F.col("valid_to").isNotNull())
     current = history.filter(F.col("valid_to").isNull()).drop("valid_to")
-    versions = current.unionByName(changes.select(*current.columns)).dropDuplicates(key + ["valid_from"])
+    payload = [c for c in current.columns if c not in key + ["valid_from"]]
+    versions = (current.withColumn("__changed", F.lit(0)).unionByName(changes.select(*current.columns, F.lit(1).alias("__changed")))
+                .groupBy(*key, "valid_from").agg(F.max(F.struct("__changed", *payload)).alias("v"))
+                .select(*key, "valid_from", *[f"v.{c}" for c in payload]))
     w = Window.partitionBy(*key).orderBy("valid_from")
     chained = versions.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(w), 1))
     return closed.unionByName(chained.select(*closed.columns))

@@ -52,14 +52,14 @@ def feed_batch(replies: DataFrame) -> DataFrame:
 
 
 def upsert_prices(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keyed upsert on (code, date, adjustment, source); a later batch row replaces measures
-    and ``loaded_at`` while ``first_loaded_at`` keeps the first load. Sources never mix."""
+    """Keyed upsert on (code, date, adjustment, source); the bar received last gives measures
+    and ``loaded_at``, be it stored or new, while ``first_loaded_at`` keeps the first load. Sources never mix."""
     cur = current.select(*PRICE_KEY, F.struct(
-        F.lit(0).alias("p"), F.col("loaded_at").alias("t"), F.lit(None).cast("long").alias("r"),
+        F.col("loaded_at").alias("t"), F.lit(0).alias("p"), F.lit(None).cast("long").alias("r"),
         F.lit(None).cast("int").alias("i"), *PRICE_MEASURES, F.col("loaded_at").alias("loaded_at")).alias("v"),
         F.col("first_loaded_at").alias("f"))
     new = batch.select(*PRICE_KEY, F.struct(
-        F.lit(1).alias("p"), F.col("received_at").alias("t"), F.col("reply_id").alias("r"),
+        F.col("received_at").alias("t"), F.lit(1).alias("p"), F.col("reply_id").alias("r"),
         F.col("item_pos").alias("i"), *PRICE_MEASURES, F.col("received_at").alias("loaded_at")).alias("v"),
         F.col("received_at").alias("f"))
     merged = cur.unionByName(new).groupBy(*PRICE_KEY).agg(F.max("v").alias("v"), F.min("f").alias("first_loaded_at"))
@@ -87,7 +87,8 @@ def tier_report(archive: DataFrame, hot: DataFrame) -> DataFrame:
 def dual_write_compare(bars: DataFrame, replies: DataFrame) -> DataFrame:
     """Per raw trade date held by both the legacy store (compact dates) and the feed."""
     feed = latest_feed_bars(replies).select(*BAR_KEY, F.struct(*BAR_MEASURES).alias("f"), F.lit(True).alias("in_f"))
-    legacy = (bars.filter(_compact(F.col("trade_date"))).dropDuplicates(BAR_KEY)
+    # Only dates that the feed holds can be compared, so the rest of the store's history stays out of the join.
+    legacy = (bars.filter(_compact(F.col("trade_date"))).join(feed.select("trade_date").distinct(), "trade_date", "left_semi").dropDuplicates(BAR_KEY)
               .select(*BAR_KEY, F.struct(*BAR_MEASURES).alias("l"), F.lit(True).alias("in_l")))
     j = legacy.join(feed, BAR_KEY, "full")
     same = F.lit(True)
@@ -102,31 +103,3 @@ def dual_write_compare(bars: DataFrame, replies: DataFrame) -> DataFrame:
     return (per.filter((F.col("legacy_rows") > 0) & (F.col("feed_rows") > 0))
             .withColumn("passed", (F.col("missing_in_feed") == 0) & (F.col("extra_in_feed") == 0)
                         & (F.col("changed") == 0)))
-
-
-def rollback_run(prices: DataFrame, run_ids: DataFrame) -> DataFrame:
-    """Prices without the rows written by the chosen runs, so the runs can be replayed.
-
-    The run list is one row per run and is broadcast; the price table streams
-    through without a shuffle.
-    """
-    return prices.join(F.broadcast(run_ids.select("run_id").distinct()), "run_id", "left_anti")
-
-
-def trace_lineage(prices: DataFrame, runs: DataFrame, sources: DataFrame, datasets: DataFrame,
-                  artifacts: DataFrame | None = None) -> DataFrame:
-    """Each canonical bar with its run, source, dataset and (optional) raw artifact.
-
-    Runs, sources and datasets are dimension tables (one row per run, source
-    and dataset); they are left-joined so a bar with a dangling reference stays
-    visible with NULL lineage.
-    """
-    out = (prices.join(runs.select("run_id", F.col("started_at").alias("run_started_at"),
-                                   F.col("status").alias("run_status"), "dataset_code"), "run_id", "left")
-           .join(sources.select("source_code", "source_name"), "source_code", "left")
-           .join(datasets.select("dataset_code", "dataset_name"), "dataset_code", "left"))
-    if artifacts is not None:
-        out = out.join(artifacts.select(F.col("artifact_id").alias("raw_artifact_id"), "artifact_type",
-                                        F.col("content_hash").alias("artifact_hash")), "raw_artifact_id", "left")
-    return out
-

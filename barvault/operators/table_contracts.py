@@ -15,9 +15,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from barvault.operators.contracts import RowRule, TableContract, UniqueKey, audit_rows, audit_unique
+from barvault.operators.ranking import with_positions
+from barvault.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -192,13 +193,36 @@ def audit_table_keys(df: DataFrame, c: Contract) -> DataFrame:
     return audit_unique([UniqueKey(k.name, _key_frame(df, k), [F.col(x) for x in k.columns]) for k in c.keys])
 
 
-def _key_struct(key: Key) -> Column:
-    cols = [F.col(x) for x in key.columns]
-    all_set = F.lit(True)
-    for x in cols:
-        all_set = all_set & x.isNotNull()
-    applies = F.expr(key.where) if key.where else F.lit(True)
-    return F.when(all_set & F.coalesce(applies, F.lit(False)), F.struct(*cols))
+def _key_claims(keys: list[Key]) -> Column:
+    """The unique-key values that a row claims, as (rank of the key, value); a key with a NULL claims nothing."""
+    claims = []
+    for rank, key in enumerate(keys):
+        applies = F.coalesce(F.expr(key.where), F.lit(False)) if key.where else F.lit(True)
+        for x in key.columns:
+            applies = applies & F.col(x).isNotNull()
+        claims.append(F.when(applies, F.struct(F.lit(rank).alias("rank"), F.to_json(F.struct(*key.columns)).alias("value"))))
+    return F.array_compact(F.array(*claims))
+
+
+def first_come(claims: DataFrame) -> DataFrame:
+    """The claims (place, rank, value) of all rows that are admitted when rows come in order of ``place``.
+
+    A row is admitted unless it claims what an earlier admitted row holds. Each round admits
+    the rows that are first in all they claim and turns away those they block, so a long
+    chain of conflicts takes rounds, not a pass over one task.
+    """
+    checkpoint_root(claims.sparkSession)
+    undecided = claims.checkpoint()
+    admitted = undecided.limit(0)
+    while undecided.take(1):
+        first = undecided.groupBy("rank", "value").agg(F.min("place").alias("first"))
+        winners = (undecided.join(first, ["rank", "value"]).groupBy("place").agg(F.bool_and(F.col("place") == F.col("first")).alias("won"))
+                   .filter("won"))
+        new = undecided.join(winners, "place", "left_semi").checkpoint()
+        admitted = admitted.unionByName(new)
+        decided = undecided.join(new.select("rank", "value"), ["rank", "value"], "left_semi").select("place").distinct()
+        undecided = undecided.join(decided, "place", "left_anti").checkpoint()
+    return admitted
 
 
 def admit_batch(existing: DataFrame, batch: DataFrame, c: Contract, order: str) -> tuple[DataFrame, DataFrame]:
@@ -206,27 +230,25 @@ def admit_batch(existing: DataFrame, batch: DataFrame, c: Contract, order: str)
 
     Defaults are filled first. A row is rejected with the first broken row
     rule, else the first unique key it shares with a stored row, else the
-    first key it shares with an earlier row of the batch (by ``order``).
-    Collisions inside the batch use a window per key value; such groups are as
-    small as the duplicates of one key.
+    first key it shares with an admitted earlier row of the batch (by ``order``).
     """
-    batch = fill_defaults(batch, c)
-    existing = fill_defaults(existing, c)
+    batch, existing = fill_defaults(batch, c), fill_defaults(existing, c)
     rules = row_contract(c, batch.columns)
     reason = F.try_element_at(F.array_compact(F.array(*[F.when(r.fails, F.lit(r.name)) for r in rules.rules])), F.lit(1))
-    staged = batch.withColumn("reason", reason)
-    for k in c.keys:
-        kcol = f"__key_{k.name}"
-        stored = (existing.select(_key_struct(k).alias(kcol)).filter(F.col(kcol).isNotNull()).distinct()
-                  .withColumn(f"__stored_{k.name}", F.lit(True)))
-        staged = (staged.withColumn(kcol, _key_struct(k)).join(stored, kcol, "left")
-                  .withColumn("reason", F.coalesce(
-                      F.col("reason"), F.when(F.col(f"__stored_{k.name}"), F.lit(f"{k.name}_exists")))))
-    for k in c.keys:
-        kcol = f"__key_{k.name}"
-        earlier = F.row_number().over(Window.partitionBy(kcol).orderBy(order)) > 1
-        staged = staged.withColumn("reason", F.coalesce(
-            F.col("reason"), F.when(F.col(kcol).isNotNull() & earlier, F.lit(f"{k.name}_duplicate"))))
-    helper = [x for x in staged.columns if x.startswith("__")]
-    staged = staged.drop(*helper)
-    return (staged.filter(F.col("reason").isNull()).drop("reason"), staged.filter(F.col("reason").isNotNull()))
+    rows = with_positions(batch.withColumn("__broken", reason), [F.col(order).asc_nulls_last()], position="__place", row_id="__row")
+    claims = rows.filter(F.col("__broken").isNull()).select(F.col("__place").alias("place"), F.inline(_key_claims(c.keys)))
+    stored = existing.select(F.inline(_key_claims(c.keys))).distinct()
+    names = F.array(*[F.lit(k.name) for k in c.keys])
+
+    def refused(blocked: DataFrame, why: str) -> DataFrame:
+        return blocked.groupBy("place").agg(F.concat(F.element_at(names, F.min("rank") + 1), F.lit(why)).alias("__refused"))
+
+    taken = refused(claims.join(stored, ["rank", "value"], "left_semi"), "_exists")
+    free = claims.join(taken, "place", "left_anti")
+    admitted = first_come(free)
+    late = free.join(admitted.select("place").distinct(), "place", "left_anti")
+    holders = admitted.withColumnRenamed("place", "holder")
+    repeated = refused(late.join(holders, ["rank", "value"]).filter(F.col("holder") < F.col("place")), "_duplicate")
+    judged = (rows.join(taken.unionByName(repeated), F.col("__place") == F.col("place"), "left")
+              .withColumn("reason", F.coalesce("__broken", "__refused")))
+    return (judged.filter(F.col("reason").isNull()).select(*batch.columns), judged.filter(F.col("reason").isNotNull()).select(*batch.columns, "reason"))

@@ -9,29 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from barvault.operators import canonical as C
 from barvault.session import fresh_folder
+from barvault.sources.stores import append_missing, stored
 from barvault.sources.tables import Tables
 
 TABLES = ["data_sources", "datasets", "dataset_sources", "ingest_runs", "raw_artifacts", "quarantine", "market_prices_daily", "data_gaps"]
 
 
-def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A written table, or an empty one of the same columns before the first load."""
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException:
-        return like.limit(0)
-
-
-def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
-    """Append the rows whose key the table at ``path`` lacks."""
-    known = stored(spark, path, rows).select(*key).distinct()
-    rows.join(known, key, "left_anti").write.mode("append").parquet(path)
-
-
 def _catalog(spark: SparkSession) -> dict[str, tuple[DataFrame, list[str]]]:
     """What a price refers to: its source, its dataset, and how the dataset ranks the source."""
     one = spark.range(1)

@@ -19,32 +19,36 @@ from barvault.operators import studies
 from barvault.operators.bars import canonical_bars, ingest_bars, watchlist_codes
 from barvault.operators.portfolio import open_positions
 from barvault.session import fresh_folder
+from barvault.sources.stores import append_missing
 from barvault.sources.tables import EVENT_REPORTS, Tables, read_table, table_path
 
 DEFAULT_EXPOSURE_AS_OF = date(2026, 8, 31)
 
 
-def run_event_ingest(spark: SparkSession, landing: str, target: str,
-                     existing_events: DataFrame | None = None) -> dict[str, str]:
+def run_event_ingest(spark: SparkSession, landing: str, target: str, previous: dict[str, str] | None = None) -> dict[str, str]:
     """Read reports landed below ``landing`` and write events, evidence, subjects, quarantine.
 
     Report facts (time resolved, fingerprint computed) are written once and read
-    back, so the raw reports are parsed a single time for all four outputs. An
-    event already in ``existing_events`` keeps its ``event_uid``.
+    back, so the raw reports are parsed a single time for all four outputs.
+    ``previous`` are the paths that an earlier run returned: its facts gain the
+    reports they lack, its events stay and keep their ``event_uid``, and their first
+    source stays the one that saw them first.
     """
     reports = spark.read.schema(EVENT_REPORTS).parquet(landing)
     paths = {n: f"{target}/{n}" for n in ("facts", "events", "evidence", "subjects", "quarantine")}
-    E.with_facts(reports).write.mode("errorifexists").parquet(paths["facts"])
+    if previous is not None:
+        paths["facts"] = previous["facts"]
+    append_missing(spark, E.with_facts(reports), paths["facts"], ["report_id"])
     facts = spark.read.parquet(paths["facts"])
     (facts.filter(~F.col("usable"))
      .select("report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
      .write.mode("errorifexists").parquet(paths["quarantine"]))
     usable = facts.filter("usable")
     events = E.events_from_usable(usable)
-    if existing_events is None:
+    if previous is None:
         events = events.withColumn("event_uid", F.expr("uuid()"))
     else:
-        uids = existing_events.select("fingerprint", F.col("event_uid").alias("old_uid"))
+        uids = spark.read.parquet(previous["events"]).select("fingerprint", F.col("event_uid").alias("old_uid"))
         events = (events.join(uids, "fingerprint", "left")
                   .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
     events.write.mode("errorifexists").parquet(paths["events"])

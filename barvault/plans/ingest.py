@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = date(2026, 8, 23)
 DEFAULT_CUTOFF = datetime(2026, 7, 31, 0, 0, 0, tzinfo=timezone.utc)
 DEFAULT_ROLLBACK_DAY = "2026-07-15"
+ALL_DATES = "all"
+FILES_PER_MONTH = 16  # At most; splits a month of a very large store between tasks.
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -46,21 +48,21 @@ def run_daily_ingest(spark: SparkSession, root: str, target: str, trade_date: st
                      as_of: date = DEFAULT_AS_OF) -> dict[str, str]:
     """The whole daily ingest, writing every output below ``target``.
 
-    ``trade_date`` limits the run to the replies requested for that date; the
-    value ``"latest"`` picks it with the calendar and probe rule for ``as_of``;
-    None applies every landed reply. ``watchlist_root`` (a folder holding
-    ``watchlist_lines``) keeps only the listed codes. Returns the written paths.
+    ``trade_date`` limits the run to the replies requested for that date; without
+    one, the calendar and probe rule picks the latest for ``as_of``, and ``ALL_DATES``
+    applies every landed reply. ``watchlist_root`` (a folder holding ``watchlist_lines``)
+    keeps only the listed codes, in the log and health counts too. Returns the written paths.
     """
     t = Tables(spark, root)
     replies = t.bar_replies
-    if trade_date == "latest":
+    if trade_date is None:
         picked = B.latest_trade_date(t.trade_calendar, t.daily_bars, as_of).collect()
         if not picked:
             raise RuntimeError(f"no trade date found in the 20 days before {as_of}")
         trade_date = picked[0]["trade_date"]
-    if trade_date is not None:
+    if trade_date != ALL_DATES:
         replies = replies.filter(B.reply_trade_date(F.col("params")) == trade_date)
-    feed = B.decode_payloads(replies)
+    feed, codes = B.decode_payloads(replies), None
     if watchlist_root is not None:
         codes = B.watchlist_codes(read_table(spark, watchlist_root, "watchlist_lines")).select("ts_code").distinct()
         feed = feed.join(codes, "ts_code", "left_semi")
@@ -69,8 +71,9 @@ def run_daily_ingest(spark: SparkSession, root: str, target: str, trade_date: st
     store = B.apply_replies(t.daily_bars, feed, with_lineage=True)
     write_store(store, paths["daily_bars"])
     written = spark.read.parquet(paths["daily_bars"])
-    B.fetch_log_update(t.fetch_log, replies).write.mode("errorifexists").parquet(paths["fetch_log"])
-    health = B.batch_health(replies, written, min_rows)
+    fetched = B.fetched_codes(replies, codes)
+    B.fetch_log_update(t.fetch_log, fetched).write.mode("errorifexists").parquet(paths["fetch_log"])
+    health = B.batch_health(fetched, written, min_rows)
     health.write.mode("errorifexists").parquet(paths["health"])
     for row in spark.read.parquet(paths["health"]).filter("thin").collect():
         log.warning("trade date %s loaded only %d rows (store total %d)",
@@ -89,8 +92,9 @@ def store_month(trade_date: Column) -> Column:
 
 
 def write_store(store: DataFrame, path: str) -> None:
-    """Write a bar store (with its lineage columns) partitioned by trade month."""
+    """Write a bar store (with its lineage columns) partitioned by trade month, each month in a few files by code."""
     (store.withColumn("trade_month", store_month(F.col("trade_date")))
+     .repartition("trade_month", F.pmod(F.hash("ts_code"), F.lit(FILES_PER_MONTH)))
      .write.mode("errorifexists").partitionBy("trade_month").parquet(path))
 
 
@@ -117,7 +121,7 @@ def run_incremental_ingest(spark: SparkSession, store_path: str, replies: DataFr
 
 def daily_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole ingest into a fresh folder and return the written bar store."""
-    paths = run_daily_ingest(spark, root, fresh_folder(spark, "daily-ingest"))
+    paths = run_daily_ingest(spark, root, fresh_folder(spark, "daily-ingest"), ALL_DATES)
     return spark.read.parquet(paths["daily_bars"]).select(*B.BAR_COLUMNS)
 
 
@@ -151,13 +155,13 @@ def approx_daily_profile(spark: SparkSession, root: str) -> DataFrame:
 def fetch_log_update(spark: SparkSession, root: str) -> DataFrame:
     """The fetch log upserted from successful replies (new time and count, old note kept)."""
     t = Tables(spark, root)
-    return B.fetch_log_update(t.fetch_log, t.bar_replies)
+    return B.fetch_log_update(t.fetch_log, B.fetched_codes(t.bar_replies))
 
 
 def batch_health(spark: SparkSession, root: str, min_rows: int = 100) -> DataFrame:
     """Codes loaded per fetched trade date, the store total and a thin-day flag."""
     t = Tables(spark, root)
-    return B.batch_health(t.bar_replies, ingested_store(spark, root), min_rows)
+    return B.batch_health(B.fetched_codes(t.bar_replies), ingested_store(spark, root), min_rows)
 
 
 def bar_store_as_of(spark: SparkSession, root: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

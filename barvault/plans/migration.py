@@ -10,9 +10,12 @@ marker is written last, so readers see all of the tables or none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from pyspark.sql.window import Window
 
 from barvault.operators import migration as MG
 from barvault.operators import reconcile as R
@@ -22,6 +25,7 @@ from barvault.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 SOURCE_CODE = "LEGACY_DAILY_BARS"
 DATASET_CODE = "CN_EQUITY_DAILY_BARS"
+FROZEN = ["daily_bars", "fetch_log", "stock_listings"]
 MANIFEST_FIELDS = ["row_count", "distinct_trade_dates", "distinct_ts_codes", "fetch_log_count",
                    "latest_fetch_time_raw", "ts_code_suffixes", "content_hash"]
 
@@ -88,7 +92,10 @@ def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_sets(spark: SparkSession, root: str) -> DataFrame:
     """Trade-date and symbol sets and the mapping size, between store, copy and mapping."""
     t = _t(spark, root)
-    return R.reconcile_sets(t.daily_bars, _copy(t), MG.map_symbols(t.daily_bars, t.stock_listings),
+    # The checks look at the copy from several sides, so it is made once.
+    staging = fresh_folder(spark, "copy")
+    _copy(t).write.parquet(staging)
+    return R.reconcile_sets(t.daily_bars, spark.read.parquet(staging), MG.map_symbols(t.daily_bars, t.stock_listings),
                             MG.snapshot_manifest(t.daily_bars, t.fetch_log))
 
 
@@ -134,8 +141,10 @@ def catalog_seeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     links = spark.createDataFrame(
         [(DATASET_CODE, "PROVIDER_DAILY", "PRIMARY", 1), (DATASET_CODE, SOURCE_CODE, "ARCHIVE", 2)],
         "dataset_code string, source_code string, role string, priority_rank int")
-    report_links = (from_reports.select(F.lit("CORPORATE_EVENTS").alias("dataset_code"), "source_code",
-                                        F.lit("FALLBACK").alias("role"), F.lit(None).cast("int").alias("priority_rank")))
+    # One row per report source; every source of a dataset needs a rank of its own.
+    rank = F.row_number().over(Window.partitionBy("dataset_code").orderBy("source_code"))
+    report_links = (from_reports.select(F.lit("CORPORATE_EVENTS").alias("dataset_code"), "source_code", F.lit("FALLBACK").alias("role"))
+                    .withColumn("priority_rank", rank))
     return {"data_sources": sources, "datasets": datasets, "dataset_sources": links.unionByName(report_links)}
 
 
@@ -162,19 +171,24 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def freeze_snapshot(spark: SparkSession, root: str, snapshot: str) -> dict[str, str]:
-    """Copy the bar store and fetch log into a write-once folder and store its manifest there."""
-    paths = {"daily_bars": f"{snapshot}/daily_bars", "fetch_log": f"{snapshot}/fetch_log",
-             "manifest": f"{snapshot}/manifest", "manifest_daily": f"{snapshot}/manifest_daily"}
-    t = _t(spark, root)
-    t.daily_bars.write.mode("errorifexists").parquet(paths["daily_bars"])
-    t.fetch_log.write.mode("errorifexists").parquet(paths["fetch_log"])
-    bars = spark.read.schema(SCHEMAS["daily_bars"]).parquet(paths["daily_bars"])
-    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(paths["fetch_log"])
-    MG.snapshot_manifest(bars, log).write.mode("errorifexists").parquet(paths["manifest"])
-    MG.manifest_daily(bars).write.mode("errorifexists").parquet(paths["manifest_daily"])
+    """Copy the bar store, fetch log and listings into a write-once folder and store their manifest there.
+
+    The manifest also maps each raw trade date to its rows and its volume and turnover sums.
+    """
+    paths = {name: f"{snapshot}/{name}" for name in (*FROZEN, "manifest")}
+    for name in FROZEN:
+        read_table(spark, root, name).write.mode("errorifexists").parquet(paths[name])
+    bars, log, _ = frozen_tables(spark, paths)
+    by_date = MG.manifest_daily_map(bars).scalar()
+    MG.snapshot_manifest(bars, log).withColumn("by_date", by_date).write.mode("errorifexists").parquet(paths["manifest"])
     return paths
 
 
+def frozen_tables(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, ...]:
+    """The frozen bars, fetch log and listings."""
+    return tuple(spark.read.schema(SCHEMAS[name]).parquet(paths[name]) for name in FROZEN)
+
+
 def stage_copy(spark: SparkSession, bars: DataFrame, log: DataFrame, listings: DataFrame, staging: str,
                zone: str) -> dict[str, DataFrame]:
     """Write the mapping, the runs and the candidate canonical copy once and read them back.
@@ -245,7 +259,7 @@ def write_canonical(spark: SparkSession, staged: dict[str, DataFrame], manifest:
     runs = staged["runs"].withColumn(
         "run_id", MG.run_id(F.col("trigger_type"), F.lit(SOURCE_CODE), F.col("trade_date")))
     runs.write.parquet(f"{out}/ingest_runs")
-    artifact = manifest.select(F.sha2(F.concat_ws("|", F.lit("snapshot"), "content_hash"), 256).alias("a")).scalar()
+    artifact = manifest.select(snapshot_artifact(F.col("content_hash")).alias("a")).scalar()
     # Runs: one per trade date; identities: one per listed code. Both are far smaller than the
     # copy, and AQE turns the joins into broadcasts once their real sizes are known.
     prices = (R.canonical_copy(staged["migrated"])
@@ -254,7 +268,7 @@ def write_canonical(spark: SparkSession, staged: dict[str, DataFrame], manifest:
               .withColumn("source_code", F.lit(SOURCE_CODE))
               .withColumn("raw_artifact_id", artifact)
               .drop("blocked_reason"))
-    prices.write.partitionBy("trade_date").parquet(f"{out}/market_prices_daily")
+    prices.repartition("trade_date").write.partitionBy("trade_date").parquet(f"{out}/market_prices_daily")
     spark.createDataFrame([(version,)], "version string").write.parquet(f"{out}/_COMMITTED")
     return out
 
@@ -265,10 +279,8 @@ def run_legacy_migration(spark: SparkSession, root: str, target: str, zone: str
     health.write.mode("errorifexists").parquet(f"{target}/preflight")
     health = spark.read.parquet(f"{target}/preflight")
     snap = freeze_snapshot(spark, root, f"{target}/snapshot")
-    bars = spark.read.schema(SCHEMAS["daily_bars"]).parquet(snap["daily_bars"])
-    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(snap["fetch_log"])
+    bars, log, listings = frozen_tables(spark, snap)
     manifest = spark.read.parquet(snap["manifest"])
-    listings = read_table(spark, root, "stock_listings")
     staged = stage_copy(spark, bars, log, listings, f"{target}/staging", zone)
     gates_path = f"{target}/gates"
     (migration_gates(spark, bars, log, listings, manifest, health, zone, staged)
@@ -286,37 +298,44 @@ def legacy_migration(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["gates"])
 
 
-def audit_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Lineage audit of the canonical prices a migration would write.
+def audit_stored_lineage(spark: SparkSession, canonical: str, snapshot: dict[str, str]) -> DataFrame:
+    """Lineage checks over written canonical tables and the frozen snapshot that they came from.
 
-    Runs the copy into a fresh folder (gates are bypassed so that lineage can be
-    audited even on a store that would not pass them), then checks: every price's
-    run exists, its artifact exists, its instrument and entity exist, every run's
-    time zone was confirmed, and the frozen snapshot still matches its hash.
+    Every price's run, artifact and instrument exist, every instrument's entity exists,
+    the time zone of every run was confirmed, and the snapshot still has the content
+    that its manifest states.
     """
-    t = _t(spark, root)
-    target = fresh_folder(spark, "lineage")
-    snap = freeze_snapshot(spark, root, f"{target}/snapshot")
-    bars = spark.read.schema(SCHEMAS["daily_bars"]).parquet(snap["daily_bars"])
-    log = spark.read.schema(SCHEMAS["fetch_log"]).parquet(snap["fetch_log"])
-    manifest = spark.read.parquet(snap["manifest"])
-    staged = stage_copy(spark, bars, log, t.stock_listings, f"{target}/staging", LEGACY_ZONE)
-    out = write_canonical(spark, staged, manifest, f"{target}/canonical")
-    prices = spark.read.parquet(f"{out}/market_prices_daily")
-    runs = spark.read.parquet(f"{out}/ingest_runs")
-    instruments = spark.read.parquet(f"{out}/instruments")
-    entities = spark.read.parquet(f"{out}/entities")
-    snapshot_hash = manifest.select("content_hash").scalar()
-    artifact = F.sha2(F.concat_ws("|", F.lit("snapshot"), snapshot_hash), 256)
+    prices, runs, instruments, entities = (spark.read.parquet(f"{canonical}/{n}") for n in ("market_prices_daily", "ingest_runs", "instruments", "entities"))
+    bars, log, _ = frozen_tables(spark, snapshot)
+    stated = spark.read.parquet(snapshot["manifest"]).select("content_hash").scalar()
 
     def check(name: str, bad: DataFrame) -> DataFrame:
         return bad.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("passed"))
 
-    recomputed = MG.snapshot_manifest(bars, log).select("content_hash")
-    return (check("run_exists", prices.join(runs, "run_id", "left_anti"))
-            .unionByName(check("artifact_exists", prices.filter(F.col("raw_artifact_id") != artifact)))
-            .unionByName(check("instrument_exists", prices.join(instruments, "instrument_uid", "left_anti")))
-            .unionByName(check("entity_exists", instruments.join(entities, "entity_uid", "left_anti")))
-            .unionByName(check("timezone_confirmed", runs.filter(F.col("error").isNotNull())))
-            .unionByName(check("content_hash_matches", recomputed.filter(F.col("content_hash") != snapshot_hash))))
+    checks = [
+        check("run_exists", prices.join(runs, "run_id", "left_anti")),
+        check("artifact_exists", prices.filter(~F.col("raw_artifact_id").eqNullSafe(snapshot_artifact(stated)))),
+        check("instrument_exists", prices.join(instruments, "instrument_uid", "left_anti")),
+        check("entity_exists", instruments.join(entities, "entity_uid", "left_anti")),
+        check("timezone_confirmed", runs.filter(F.col("error").isNotNull())),
+        check("content_hash_matches", MG.snapshot_manifest(bars, log).filter(F.col("content_hash") != stated)),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
+def snapshot_artifact(content_hash: Column) -> Column:
+    """Id of a frozen snapshot as a raw artifact."""
+    return F.sha2(F.concat_ws("|", F.lit("snapshot"), content_hash), 256)
+
+
+def write_for_audit(spark: SparkSession, root: str, target: str) -> tuple[str, dict[str, str]]:
+    """Copy the legacy store past its gates, so that lineage can be audited even where the migration would stop."""
+    snap = freeze_snapshot(spark, root, f"{target}/snapshot")
+    staged = stage_copy(spark, *frozen_tables(spark, snap), f"{target}/staging", LEGACY_ZONE)
+    return write_canonical(spark, staged, spark.read.parquet(snap["manifest"]), f"{target}/canonical"), snap
+
+
+def audit_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Lineage audit of the canonical prices that a migration of these tables writes."""
+    return audit_stored_lineage(spark, *write_for_audit(spark, root, fresh_folder(spark, "lineage")))

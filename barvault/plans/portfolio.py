@@ -24,7 +24,8 @@ DEFAULT_VALUATION_AS_OF = date(2026, 8, 21)
 
 
 def run_position_sync(spark: SparkSession, landing: str, target: str,
-                      existing_accounts: DataFrame | None = None) -> dict[str, str]:
+                      existing_accounts: DataFrame | None = None, synced: DataFrame | None = None) -> dict[str, str]:
+    """Write accounts and positions after the exports in ``landing``; ``synced`` are the positions of an earlier run."""
     exports = spark.read.schema(BROKER_POSITIONS).parquet(landing)
     paths = {n: f"{target}/{n}" for n in ("accounts", "positions", "quarantine")}
     P.quarantined_positions(exports).write.mode("errorifexists").parquet(paths["quarantine"])
@@ -33,7 +34,7 @@ def run_position_sync(spark: SparkSession, landing: str, target: str,
         kept = existing_accounts.join(accounts.select("account_name"), "account_name", "left_anti")
         accounts = kept.unionByName(accounts.select(*kept.columns))
     accounts.write.mode("errorifexists").parquet(paths["accounts"])
-    P.position_sync(exports).write.mode("errorifexists").parquet(paths["positions"])
+    P.position_sync(exports, synced).write.mode("errorifexists").parquet(paths["positions"])
     return paths
 
 

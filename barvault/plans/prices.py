@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from barvault.operators import adjustment as ADJ
 from barvault.operators import monitoring as M
 from barvault.operators import prices as PR
-from barvault.operators.bars import canonical_bars, decode_payloads, failed_replies, ingest_bars
+from barvault.operators.bars import BAR_KEY, canonical_bars, decode_payloads, failed_replies, ingest_bars
 from barvault.operators.indicators import technical_indicators as indicators_of
 from barvault.operators.migration import map_symbols
 from barvault.session import checkpoint_root, fresh_folder
@@ -44,24 +44,26 @@ def run_archive_prices(spark: SparkSession, store: DataFrame, target: str, cutof
     """Add bars before ``cutoff`` to the archive below ``target`` and write all others to a new hot tier.
 
     Archived bars are never rewritten: a later run, with any cutoff, adds only
-    the codes and dates that the archive lacks, and the hot tier holds what the
-    archive does not.
+    the codes and dates that the archive lacks. The hot tier holds what the archive
+    does not, bars corrected since they were archived included.
     """
     paths = {"archive": f"{target}/archive", "hot": f"{target}/hot-{uuid.uuid4().hex[:12]}"}
     new, _ = PR.split_tiers(store, cutoff)
     try:
-        new = _not_in(new, spark.read.schema(new.schema).parquet(paths["archive"]))
+        new = _not_in(new, spark.read.schema(new.schema).parquet(paths["archive"]), BAR_KEY)
     except AnalysisException:  # no archive yet
         pass
     new.write.mode("append").partitionBy("month").parquet(paths["archive"])
-    _not_in(store, spark.read.schema(new.schema).parquet(paths["archive"])).write.parquet(paths["hot"])
+    _not_in(store, spark.read.schema(new.schema).parquet(paths["archive"]), store.columns).write.parquet(paths["hot"])
     return paths
 
 
-def _not_in(bars: DataFrame, archive: DataFrame) -> DataFrame:
-    """The bars whose code and date the archive lacks."""
-    held = archive.select(F.col("ts_code").alias("_code"), F.col("trade_date").alias("_date"))
-    same = bars["ts_code"].eqNullSafe(held["_code"]) & bars["trade_date"].eqNullSafe(held["_date"])
+def _not_in(bars: DataFrame, other: DataFrame, columns: list[str]) -> DataFrame:
+    """The bars that ``other`` lacks, compared by ``columns`` with NULL equal to NULL."""
+    held = other.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     return bars.join(held, same, "left_anti")
 
 
@@ -72,9 +74,9 @@ def read_tiers(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, D
 
 
 def read_both_tiers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One read-back view over the archive and hot tiers."""
+    """One read-back view over both tiers; a corrected bar in the hot tier hides its archived version."""
     archive, hot = read_tiers(spark, paths)
-    return archive.unionByName(hot)
+    return _not_in(archive, hot, BAR_KEY).unionByName(hot)
 
 
 def archive_prices(spark: SparkSession, root: str, cutoff: date = DEFAULT_ARCHIVE_CUTOFF) -> DataFrame:

@@ -9,6 +9,7 @@ stocks to the score history. Thresholds and weights are parameters.
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barvault.operators import screener as S
 from barvault.session import fresh_folder
+from barvault.sources.stores import append_missing
 from barvault.sources.tables import SCREEN_METRICS, read_table, table_path
 
 
@@ -25,17 +27,20 @@ def _metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def run_screener_refresh(spark: SparkSession, metrics_path: str, target: str, as_of: date | None = None,
                          criteria: S.Criteria = S.Criteria(), weights: S.Weights = S.Weights()) -> dict[str, str]:
-    """Screen one date (``as_of``) or all dates and write the document and history below ``target``."""
+    """Screen one date (``as_of``) or all dates and add summary and history below ``target``.
+
+    Dates already there stay as they are. The document of the run's latest date gets a folder of its own.
+    """
     metrics = spark.read.schema(SCREEN_METRICS).parquet(metrics_path)
     if as_of is not None:
         metrics = metrics.filter(F.col("as_of_date") == F.lit(as_of))
     screened = S.screen_stocks(metrics, criteria)
     scored = S.score_stocks(screened, weights)
-    paths = {n: f"{target}/{n}" for n in ("summary", "history", "document")}
-    S.per_date_summary(screened, scored).write.mode("errorifexists").parquet(paths["summary"])
+    paths = {"summary": f"{target}/summary", "history": f"{target}/history", "document": f"{target}/document-{uuid.uuid4().hex[:12]}"}
+    append_missing(spark, S.per_date_summary(screened, scored), paths["summary"], ["as_of_date"])
     # History: each date's passed stocks in document order, appended per date.
     history = scored.select("as_of_date", "ticker", "name", "sector", "score", "ttm_yield")
-    history.write.mode("append").partitionBy("as_of_date").parquet(paths["history"])
+    append_missing(spark, history, paths["history"], ["as_of_date"], ("as_of_date",))
     latest = S.latest_date_rows(screened)
     latest_scored = S.score_stocks(latest, weights)
     doc = latest.agg(F.max("as_of_date").alias("date"), F.count(F.lit(1)).alias("universe_size")).select(

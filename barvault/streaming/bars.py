@@ -11,6 +11,7 @@ and a file landed twice changes nothing. There is no watermark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barvault.operators import bars as B
 from barvault.plans.ingest import run_incremental_ingest, write_store
@@ -53,8 +54,15 @@ def run_stream_bar_ingest(spark: SparkSession, landing: str, base_store: DataFra
         else:
             run_incremental_ingest(spark, store_path, batch, f"{target}/{attempt}/staging")
         state.write(attempt, "store", spark.createDataFrame([(store_path,)], "path string"))
+        # The log tells what all replies of a date brought, in whatever order they landed.
+        fetched = f"{target}/fetched"
+        new = B.fetched_codes(batch).withColumn("batch", F.lit(attempt))
+        new.write.mode("append").partitionBy("batch").parquet(fetched)
+        dates = new.select("trade_date").distinct()
+        seen = (spark.read.schema(new.schema).parquet(fetched)
+                .join(F.broadcast(state.attempts(attempt)), "batch", "left_semi").join(dates, "trade_date", "left_semi"))
         log = state.read("fetch_log", base_log)
-        state.write(attempt, "fetch_log", B.fetch_log_update(log, batch))
+        state.write(attempt, "fetch_log", B.fetch_log_update(log, seen))
         state.commit(epoch_id, attempt)
 
     writer = (spark.readStream.schema(BAR_REPLIES).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -10,8 +10,11 @@ its first report is the earliest over everything seen.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barvault.operators import events as E
 from barvault.session import fresh_folder
@@ -33,18 +36,10 @@ def event_month(event_time: Column) -> Column:
                                                          "yyyyMM")), F.lit("none"))
 
 
-def _read_index(state: VersionedState) -> DataFrame | None:
-    """Reports of every committed batch (an attempt that crashed before its commit is skipped)."""
-    attempts = state.committed_attempts()
-    if not attempts:
-        return None
-    return (state.spark.read.parquet(f"{state.root}/report_index")
-            .filter(F.col("batch").isin(attempts)).drop("batch"))
-
-
-def _table_paths(state: VersionedState) -> dict[str, str] | None:
+def _table_paths(state: VersionedState) -> dict[str, tuple[str, StructType]] | None:
+    """Path and schema of each table; a table may still have no file to read a schema from."""
     rows = state.read("tables")
-    return None if rows is None else {r["name"]: r["path"] for r in rows.collect()}
+    return None if rows is None else {r["name"]: (r["path"], StructType.fromJson(json.loads(r["columns"]))) for r in rows.collect()}
 
 
 def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -> None:
@@ -67,18 +62,23 @@ def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -
     quarantine = facts.filter(~F.col("usable")).select(
         "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
     state.write(attempt, "quarantine", quarantine)
-    index = _read_index(state)
     usable = facts.filter("usable").dropDuplicates(["report_id"])
-    new = usable if index is None else usable.join(index.select("report_id"), "report_id", "left_anti")
-    # One index folder, partitioned by event month and batch: a batch appends its
-    # new reports, readers keep committed batches only and prune by month.
-    (new.withColumn("batch", F.lit(attempt)).write.mode("append").partitionBy("event_month", "batch")
-     .parquet(f"{state.root}/report_index"))
-    new = spark.read.parquet(f"{state.root}/report_index").filter(F.col("batch") == attempt).drop("batch")
-    months = [r["event_month"] for r in new.select("event_month").distinct().collect()]
+    months = [r["event_month"] for r in usable.select("event_month").distinct().collect()]
+    # One index folder, partitioned by event month and batch: a batch appends its new
+    # reports, readers keep committed batches only. A report seen before has the same
+    # event month, so only the batch's months are searched for it.
+    index_path, index_schema = f"{state.root}/report_index", usable.withColumn("batch", F.lit("")).schema
+
+    def index(attempts: DataFrame) -> DataFrame:
+        rows = spark.read.schema(index_schema).parquet(index_path).filter(F.col("event_month").isin(months))
+        return rows.join(F.broadcast(attempts), "batch", "left_semi").drop("batch")
+
+    paths = _table_paths(state)
+    new = usable if paths is None else usable.join(index(state.attempts()).select("report_id"), "report_id", "left_anti")
+    (new.withColumn("batch", F.lit(attempt)).write.mode("append").partitionBy("event_month", "batch").parquet(index_path))
+    new = spark.read.schema(index_schema).parquet(index_path).filter(F.col("event_month").isin(months) & (F.col("batch") == attempt))
     touched = new.select("fingerprint").distinct()
-    index_now = new if index is None else index.unionByName(new)
-    scope = index_now.filter(F.col("event_month").isin(months)).join(touched, "fingerprint", "left_semi")
+    scope = index(state.attempts(attempt)).join(touched, "fingerprint", "left_semi")
     with_month = F.first("event_month")
     months_of = scope.groupBy("fingerprint").agg(with_month.alias("event_month"))
     fresh = {
@@ -87,15 +87,15 @@ def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -
         "subjects": E.subjects_from_usable(scope),
     }
     fresh = {k: v.join(months_of, "fingerprint") for k, v in fresh.items()}
-    paths = _table_paths(state)
     if paths is None:
-        paths = {t: f"{base}/{t}" for t in TABLES}
         fresh["events"] = fresh["events"].withColumn("event_uid", F.expr("uuid()"))
+        paths = {t: (f"{base}/{t}", fresh[t].schema) for t in TABLES}
         for t in TABLES:
-            fresh[t].write.mode("errorifexists").partitionBy("event_month").parquet(paths[t])
+            fresh[t].write.mode("errorifexists").partitionBy("event_month").parquet(paths[t][0])
     elif months:
         for t in TABLES:
-            current = spark.read.parquet(paths[t]).filter(F.col("event_month").isin(months))
+            path, columns = paths[t]
+            current = spark.read.schema(columns).parquet(path).filter(F.col("event_month").isin(months))
             if t == "events":
                 uids = current.select("fingerprint", F.col("event_uid").alias("old_uid"))
                 fresh[t] = (fresh[t].join(uids, "fingerprint", "left")
@@ -103,9 +103,10 @@ def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -
             kept = current.join(touched, "fingerprint", "left_anti")
             staged = f"{base}/staging/{t}"
             kept.unionByName(fresh[t].select(*kept.columns)).write.partitionBy("event_month").parquet(staged)
-            (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_month").parquet(paths[t]))
-    state.write(attempt, "tables", spark.createDataFrame(list(paths.items()), "name string, path string"))
+            (spark.read.schema(columns).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_month").parquet(path))
+    tables = [(name, path, columns.json()) for name, (path, columns) in paths.items()]
+    state.write(attempt, "tables", spark.createDataFrame(tables, "name string, path string, columns string"))
     state.commit(epoch_id, attempt)
 
 
@@ -125,7 +126,8 @@ def run_stream_event_ingest(spark: SparkSession, landing: str, target: str, chec
 
 def current_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The committed events, evidence or subjects table of a stream."""
-    return spark.read.parquet(_table_paths(VersionedState(spark, target))[table]).drop("event_month")
+    path, columns = _table_paths(VersionedState(spark, target))[table]
+    return spark.read.schema(columns).parquet(path).drop("event_month")
 
 
 def current_events(spark: SparkSession, target: str) -> DataFrame:

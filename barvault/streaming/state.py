@@ -46,12 +46,11 @@ class VersionedState:
             return default
         return self.spark.read.parquet(f"{self.root}/{attempt}/{table}")
 
-    def committed_attempts(self) -> list[str]:
-        """Attempt folders of every committed batch, oldest first (one small log row each)."""
+    def attempts(self, running: str | None = None) -> DataFrame:
+        """The ``batch`` names of every committed attempt, and of the running one."""
+        own = self.spark.range(0 if running is None else 1).select(F.lit(running).cast("string").alias("batch"))
         log = self._log()
-        if log is None:
-            return []
-        return [r["attempt"] for r in log.orderBy("epoch").select("attempt").collect()]
+        return own if log is None else own.unionByName(log.select(F.col("attempt").alias("batch")))
 
     def new_attempt(self, epoch: int) -> str:
         return f"v{epoch:012d}-{uuid.uuid4().hex[:8]}"

@@ -80,3 +80,13 @@ def test_sample_replies_split_in_two_equal_one_load(spark, sf001):
     split = C.as_canonical(canonical.current_prices(spark, paths["market_prices_daily"]))
     whole = canonical.canonical_bar_load(spark, sf001)
     assert split.exceptAll(whole).count() == whole.exceptAll(split).count() == 0 < whole.count()
+
+
+def test_rolled_back_runs_uncover_earlier_prices_and_lineage_is_whole(spark, world):
+    tables = load(spark, world, REPLIES[:1], target := fresh_folder(spark, "load"))
+    tables = load(spark, world, REPLIES[1:], target)
+    prices, runs = tables["market_prices_daily"], tables["ingest_runs"]
+    lineage = C.trace_lineage(C.newest_prices(prices), runs, tables["data_sources"], tables["raw_artifacts"])
+    assert lineage.count() == 3 and lineage.filter("started_at is null or source_name is null or content_hash is null").count() == 0
+    left = C.newest_prices(C.rollback_runs(prices, runs.filter("trade_date = '20260701'")))
+    assert [(r.instrument_uid, r.open) for r in left.collect()] == [("ua", 3.0)]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
-from barvault.operators.table_contracts import CONTRACTS, admit_batch, audit_table, audit_table_keys
+from barvault.operators.table_contracts import CONTRACTS, Contract, Key, admit_batch, audit_table, audit_table_keys
 
 # Made-up UIDs and rows for the accept/reject cases below.
 U = "00000000-0000-4000-8000-00000000000{}"
@@ -90,3 +91,24 @@ def test_omitted_columns_take_their_defaults(spark):
     accepted, rejected = admit_batch(batch.limit(0), batch, CONTRACTS["watchlist_items"], "item_id")
     assert rejected.count() == 0 and accepted.select(F.col("status")).first()[0] == "ACTIVE"
     assert df.count() == 1
+
+
+def test_batch_admission_equals_rows_coming_one_by_one(spark):
+
+    rng, schema = random.Random(6), "list_id long, item_id long, watchlist_id long, entity_uid string, instrument_uid string"
+    contract = Contract("made_up", "item_id", keys=[Key("a", ("watchlist_id",)), Key("b", ("entity_uid",)), Key("c", ("instrument_uid",), "watchlist_id > 3")])
+    rows = [(0, i, rng.choice([None, *range(12)]), rng.choice([None, *map(str, range(12))]), rng.choice([None, *map(str, range(9))])) for i in range(60)]
+
+    def claims(r):
+        return [(n, v) for n, v in (("a", r[2]), ("b", r[3]), ("c", r[4] if (r[2] or 0) > 3 else None)) if v is not None]
+
+    held, expected = {c for r in rows[:5] for c in claims(r)}, {}
+    stored = set(held)
+    for r in rows[5:]:
+        clash = next((f"{n}_exists" for n, v in claims(r) if (n, v) in stored), None) or next((f"{n}_duplicate" for n, v in claims(r) if (n, v) in held), None)
+        expected[r[1]] = clash
+        if clash is None:
+            held |= set(claims(r))
+    accepted, rejected = admit_batch(spark.createDataFrame(rows[:5], schema), spark.createDataFrame(rows[5:], schema), contract, "item_id")
+    assert {**{r.item_id: None for r in accepted.collect()}, **{r.item_id: r.reason for r in rejected.collect()}} == expected
+    assert None in expected.values() and any(v and v.endswith("_duplicate") for v in expected.values())
