@@ -1,7 +1,7 @@
 """Near-duplicate groups from HyperMinHash sketches, confirmed on full shingle sets.
 
 A register keeps the leading-zero count and ten mantissa bits of a minimum
-hash. Bands of four registers propose pairs, the collision-corrected estimate
+hash. Bands of seven registers propose pairs, the collision-corrected estimate
 drops most false ones, and the full sets of both texts decide.
 """
 
@@ -15,26 +15,32 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.text import SPACED_WORD, ascii_lower, bounded_broadcast, staged
+from barvault.llm.text import bounded_broadcast, staged
 
-REGISTERS = 100
-BAND = 4
+# Forty bands miss a pair of similarity 0.8 once in 12,000 times. Wide bands keep texts that
+# only share a common passage apart: at similarity 0.5 one band in 128 is equal.
+REGISTERS = 280
+BAND = 7
 MANTISSA_BITS = 10
 SHINGLE_WORDS = 5
 PERCENT = 80
-# Six standard deviations of the estimate at 100 registers below the threshold.
-ESTIMATE_SLACK = 0.24
+# Four and a half standard deviations of the estimate: a pair at the threshold is dropped once in 300,000 times.
+ESTIMATE_SLACK = 0.11
 
 _RNG = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _RNG.integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _RNG.integers(0, 2**63, REGISTERS, dtype=np.uint64)
+_FACTORS = _RNG.integers(0, 2**31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _RNG.integers(0, 2**32, (REGISTERS, 1), dtype=np.uint32)
 
 
-def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of runs of ``width`` words; fewer words make one run."""
-    if not len(words):
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of runs of ``width`` words; fewer words make one run.
+
+    Bytes know only ASCII letters and ASCII white space, which is what words are cut and lower-cased by.
+    """
+    words = (text or "").encode().lower().split()
+    if not words:
         return np.empty(0, np.uint64)
-    known: dict[str, int] = {}
+    known: dict[bytes, int] = {}
     ids = np.fromiter((known[w] if w in known else known.setdefault(w, xxhash.xxh3_64_intdigest(w)) for w in words),
                       np.uint64, len(words))
     width = min(width, len(ids))
@@ -47,12 +53,13 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """HyperMinHash registers: leading zeros of each minimum, then its mantissa bits."""
-    low = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        low = np.minimum(low, (shingles[at:at + 4096, None] * _FACTORS + _OFFSETS).min(axis=0))
+    low = np.full(REGISTERS, np.iinfo(np.uint32).max, np.uint32)
+    folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
+    for at in range(0, len(folded), 4096):
+        low = np.minimum(low, (folded[at:at + 4096] * _FACTORS + _OFFSETS).min(axis=1))
     fraction, exponent = np.frexp(low.astype(np.float64))
     mantissa = ((fraction * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
-    return (np.clip(64 - exponent, 0, 63) * (1 << MANTISSA_BITS) + np.maximum(mantissa, 0)).astype(np.uint16)
+    return (np.clip(32 - exponent, 0, 63) * (1 << MANTISSA_BITS) + np.maximum(mantissa, 0)).astype(np.uint16)
 
 
 def estimate(a: np.ndarray, b: np.ndarray) -> float:
@@ -65,8 +72,8 @@ def _sketches(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, words in zip(batch["doc_id"], batch["words"]):
-                s = shingle_set(words, width)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                s = shingle_set(text, width)
                 rows.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), sketch(s).tobytes() if len(s) else None))
             out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "registers"])
             yield out.astype({"doc_id": "Int64", "n_shingles": "int64"})
@@ -78,8 +85,12 @@ def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.iloc[at:at + 1000]
-            keys = np.frombuffer(b"".join(part["registers"]), np.int64)
-            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), n), "band": np.tile(np.arange(n, dtype=np.int32), len(part)), "value": keys})
+            bands = np.frombuffer(b"".join(part["registers"]), np.uint16).reshape(len(part), n, BAND).astype(np.uint64)
+            key = np.tile(np.arange(n, dtype=np.uint64), (len(part), 1))
+            for register in range(BAND):
+                key = (key ^ bands[:, :, register]) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(29)
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), n), "bucket": key.ravel().view(np.int64)})
 
 
 def _close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,10 +106,10 @@ def _confirmed(width: int):
         last, mine = None, None
         for batch in batches:
             keep = []
-            for a, words_a, words_b in zip(batch["a"], batch["words_a"], batch["words_b"]):
+            for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
                 if a != last:
-                    last, mine = a, shingle_set(words_a, width)
-                other = shingle_set(words_b, width)
+                    last, mine = a, shingle_set(text_a, width)
+                other = shingle_set(text_b, width)
                 both = len(np.intersect1d(mine, other, assume_unique=True))
                 keep.append(100 * both >= PERCENT * (len(mine) + len(other) - both))
             yield batch.loc[keep, ["a", "b"]]
@@ -122,52 +133,65 @@ def components(edges: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
-    Documents with equal shingle sets form one class and are compared once.
-    Each band bucket first compares its classes with one centre. While the
-    others of a bucket lie in several components, more of them become centres
-    and meet those of other components, so no link between components is left
-    out and a large group of copies is not compared pair by pair.
+    Documents with equal shingle sets form one class and are compared once. Each
+    bucket of equal bands proposes its classes to one centre. Every class first meets
+    the centre it shares most bands with; that links nearly all of a group, and pairs
+    within one component need no look any more. While the others of a bucket lie in
+    several components, more of them become centres and meet those of other
+    components, so no link between components is left out and a large group of copies
+    is not compared pair by pair.
     NULL, empty and blank texts have an empty set and stay alone. A NULL id is
-    kept and joins no group.
+    kept and joins no group; of different texts under one id an arbitrary one is compared.
     """
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(SPACED_WORD), F.lit(0))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = staged(texts.mapInPandas(_sketches(shingle_words), "doc_id long, n_shingles long, set_key binary, registers binary"), "near-sketches")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     classes = staged(linked.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "near-classes")
-    bands = staged(classes.select("id", "registers").mapInPandas(_bands, "id long, band int, value long"), "near-bands")
-    centres = bands.groupBy("band", "value").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    shared = staged(bands.join(centres, ["band", "value"]), "near-shared")
+    buckets = staged(classes.select("id", "registers").mapInPandas(_bands, "id long, bucket long"), "near-buckets")
+    centres = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
+    members = staged(buckets.join(centres.select("bucket", "a"), "bucket"), "near-members")
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose full sets are similar enough."""
         side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
-        sized = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(
-            100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+        sized = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
         close = staged(sized.select("a", "b", "registers_a", "registers_b").mapInPandas(_close, "a long, b long"), "near-close")
-        members = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        held = staged(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-        full = close.join(held.select(F.col("doc_id").alias("a"), F.col("words").alias("words_a")), "a").join(
-            held.select(F.col("doc_id").alias("b"), F.col("words").alias("words_b")), "b")
-        return staged(full.mapInPandas(_confirmed(shingle_words), "a long, b long"), "near-links")
-
-    links = confirm(shared.where("id <> a").select("a", F.col("id").alias("b")))
-    members = shared.select("band", "value", "id", (F.col("id") == F.col("a")).alias("done"))
-    slots = 8
+        met = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        held = texts.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        full = close.join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+            held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        return staged(full.select("a", "b", "text_a", "text_b").mapInPandas(_confirmed(shingle_words), "a long, b long"), "near-links")
+
+    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """The pairs whose ends lie in different components."""
+        of = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
+        return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).drop("of_a", "of_b"))
+
+    proposed = staged(members.where("id <> a").groupBy("a", F.col("id").alias("b")).agg(F.count("*").alias("shared")), "near-proposed")
+    best = staged(proposed.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b"), "near-best")
+    links = confirm(best)
+    final = components(links)
+    rest = apart(proposed.select("a", "b").join(best, ["a", "b"], "left_anti"), final)
+    links = staged(links.union(confirm(rest)), "near-links")
+    placed = members.select("bucket", "id", (F.col("id") == F.col("a")).alias("done"))
+    slots = 2
     while True:
         final = components(links)
-        placed = staged(members.join(final, "id", "left").select("band", "value", "id", "done", F.coalesce("component", "id").alias("component")), "near-placed")
+        placed = staged(placed.select("bucket", "id", "done").join(final, "id", "left").select(
+            "bucket", "id", "done", F.coalesce("component", "id").alias("component")), "near-placed")
         waiting = placed.where("not done")
-        mixed = waiting.groupBy("band", "value").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        outside = waiting.join(mixed.select("band", "value", "main"), ["band", "value"]).where("component <> main")
-        centres = staged(outside.groupBy("band", "value", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot"))
-                         .agg(F.min(F.struct("id", "component")).alias("centre")).select("band", "value", "centre"), "near-centres")
+        mixed = waiting.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        outside = waiting.join(mixed.select("bucket", "main"), "bucket").where("component <> main")
+        centres = staged(outside.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot"))
+                         .agg(F.min(F.struct("id", "component")).alias("centre")).select("bucket", "centre"), "near-centres")
         if centres.isEmpty():
             break
-        pairs = waiting.join(centres, ["band", "value"]).where("component <> centre.component")
-        links = staged(links.union(confirm(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")))), "near-links")
-        now = centres.select("band", "value", F.col("centre.id").alias("id"), F.lit(True).alias("now"))
-        members = placed.join(now, ["band", "value", "id"], "left").select("band", "value", "id", (F.col("done") | F.col("now").isNotNull()).alias("done"))
-        slots *= 8
+        pairs = waiting.join(centres, "bucket").where("component <> centre.component")
+        links = staged(links.union(confirm(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())), "near-links")
+        now = centres.select("bucket", F.col("centre.id").alias("id"), F.lit(True).alias("now"))
+        placed = placed.join(now, ["bucket", "id"], "left").select("bucket", "id", (F.col("done") | F.col("now").isNotNull()).alias("done"))
+        slots *= 4
     named = classes.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return sets.join(named, "set_key", "left").select(
