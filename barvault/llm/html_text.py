@@ -35,6 +35,14 @@ class _Page(HTMLParser):
             self.blocks.append((at, text, self.linked))
         self.buffer, self.linked = [], 0
 
+    def parse_marked_section(self, i, report=1):
+        """Drop a declaration that HTML doesn't know, up to its first ``>``, as browsers do; the parser gives up on some."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.flush()

@@ -19,3 +19,8 @@ TEXT = "One long paragraph, with a comma and many more words.\nAnd a second one,
 ])
 def test_wrappers_keep_their_article(page):
     assert main_text(f"<body>{page.format(STORY)}</body>") == TEXT
+
+
+def test_unknown_declarations_are_dropped():
+    page = "<article><p>One<![foo bar]]>two<![if IE]>three<p>Four<![CDATA[x]]></article><![endif"
+    assert main_text(page).startswith("One") and "Four" in main_text(page)
