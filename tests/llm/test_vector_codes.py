@@ -6,7 +6,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from barvault.llm import vector_codes as V
 
