@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.text import SPACES, staged
+from barvault.llm.text import SPACES, bounded_broadcast, staged
 
 SLOTS = 4
 MAX_KICKS = 200
@@ -142,9 +142,14 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by id and text: equal texts under one id become one row
     (the longest original), different texts under a NULL or repeated id all stay.
+    Ids and digests decide alone; texts travel only where an id repeats its text.
     """
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", text_digest(F.col("text")).alias("_digest"))
-    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_kept_id"]) & (rows["_digest"] == kept["_kept_digest"]), "left_semi")
-    longest = F.max_by("row", F.struct(F.char_length("text"), F.col("text")))
-    return rows.groupBy("doc_id", "_digest").agg(longest.alias("row")).select("row.*")
+    by_row = exact_groups(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).agg(
+        F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    verdicts = bounded_broadcast(staged(by_row.where("not _kept or _rows > 1").select("_id", "_sha", "_kept"), "exact-verdicts"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), text_digest(F.col("text")).alias("digest"))
+    same = rows["id"].eqNullSafe(verdicts["_id"]) & (rows["digest"] == verdicts["_sha"])
+    single = rows.join(verdicts, same, "left_anti").select("row.*")
+    longest = F.max_by("row", F.struct(F.char_length("row.text"), F.col("row.text")))
+    repeated = rows.join(verdicts.where("_kept"), same, "left_semi").groupBy("id", "digest").agg(longest.alias("row")).select("row.*")
+    return single.unionByName(repeated)

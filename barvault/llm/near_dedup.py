@@ -1,7 +1,8 @@
 """Near-duplicate groups from HyperMinHash sketches, confirmed on full shingle sets.
 
-A register keeps the leading-zero count and ten mantissa bits of a minimum
-hash. Bands of seven registers propose pairs, the collision-corrected estimate
+One hash deals the shingles over the registers; a register keeps the leading-zero
+count and ten mantissa bits of its minimum. Small sets are hashed again until
+every register holds a value. Bands of seven registers propose pairs, the collision-corrected estimate
 drops most false ones, and the full sets of both texts decide.
 """
 
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Four and a half standard deviations of the estimate: a pair at the threshold is dropped once in 300,000 times.
 ESTIMATE_SLACK = 0.11
+DEALS = 8
+EMPTY = np.uint32(2**32 - 1)
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RNG.integers(0, 2**31, (REGISTERS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -52,11 +55,27 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """HyperMinHash registers: leading zeros of each minimum, then its mantissa bits."""
-    low = np.full(REGISTERS, np.iinfo(np.uint32).max, np.uint32)
-    folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
-    for at in range(0, len(folded), 4096):
-        low = np.minimum(low, (folded[at:at + 4096] * _FACTORS + _OFFSETS).min(axis=1))
+    """HyperMinHash registers: leading zeros of each minimum, then its mantissa bits.
+
+    Later deals fill only registers that are still empty, so equal registers stay as
+    likely as the sets are similar. What eight deals leave empty, in sets of a few
+    hundred shingles at most, takes its minimum over the whole set.
+    """
+    low = np.full(REGISTERS, EMPTY)
+    mixed = shingles
+    for _ in range(DEALS):
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        register = ((mixed & np.uint64(0xFFFFFFFF)) * np.uint64(REGISTERS) >> np.uint64(32)).astype(np.intp)
+        dealt = np.full(REGISTERS, EMPTY)
+        np.minimum.at(dealt, register, (mixed >> np.uint64(32)).astype(np.uint32))
+        low = np.where(low == EMPTY, dealt, low)
+        if (low != EMPTY).all():
+            break
+    else:
+        left = np.flatnonzero(low == EMPTY)
+        folded = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
+        low[left] = (folded * _FACTORS[left] + _OFFSETS[left]).min(axis=1)
     fraction, exponent = np.frexp(low.astype(np.float64))
     mantissa = ((fraction * 2 - 1) * (1 << MANTISSA_BITS)).astype(np.int64)
     return (np.clip(32 - exponent, 0, 63) * (1 << MANTISSA_BITS) + np.maximum(mantissa, 0)).astype(np.uint16)
@@ -150,16 +169,18 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     buckets = staged(classes.select("id", "registers").mapInPandas(_bands, "id long, bucket long"), "near-buckets")
     centres = buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
     members = staged(buckets.join(centres.select("bucket", "a"), "bucket"), "near-members")
+    # Only classes that share a bucket are compared, so only their registers and texts travel.
+    sharing = bounded_broadcast(staged(members.select("id").distinct(), "near-sharing"))
+    met = staged(classes.join(sharing, "id", "left_semi").select("id", "n", "registers"), "near-met")
+    met_texts = staged(texts.join(sharing, texts["doc_id"] == sharing["id"], "left_semi").dropDuplicates(["doc_id"]), "near-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
-        side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
+        side = lambda name: met.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
         sized = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
         close = staged(sized.select("a", "b", "registers_a", "registers_b").mapInPandas(_close, "a long, b long"), "near-close")
-        met = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        held = texts.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        full = close.join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-            held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        full = close.join(met_texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+            met_texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         return staged(full.select("a", "b", "text_a", "text_b").mapInPandas(_confirmed(shingle_words), "a long, b long"), "near-links")
 
     def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -172,8 +193,9 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     best = staged(proposed.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b"), "near-best")
     links = confirm(best)
     final = components(links)
-    rest = apart(proposed.select("a", "b").join(best, ["a", "b"], "left_anti"), final)
+    rest = staged(apart(proposed.select("a", "b").join(best, ["a", "b"], "left_anti"), final), "near-rest")
     links = staged(links.union(confirm(rest)), "near-links")
+    tried = best.select("a", "b").union(rest.select("a", "b"))
     placed = members.select("bucket", "id", (F.col("id") == F.col("a")).alias("done"))
     slots = 2
     while True:
@@ -188,7 +210,10 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
         if centres.isEmpty():
             break
         pairs = waiting.join(centres, "bucket").where("component <> centre.component")
-        links = staged(links.union(confirm(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())), "near-links")
+        fresh = staged(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+                       .join(tried, ["a", "b"], "left_anti"), "near-fresh")
+        links = staged(links.union(confirm(fresh)), "near-links")
+        tried = tried.union(fresh)
         now = centres.select("bucket", F.col("centre.id").alias("id"), F.lit(True).alias("now"))
         placed = placed.join(now, ["bucket", "id"], "left").select("bucket", "id", (F.col("done") | F.col("now").isNotNull()).alias("done"))
         slots *= 4
@@ -209,5 +234,6 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
     key = F.when(F.col("doc_id").isNull() | F.col("_repeated").isNotNull(), made).otherwise(F.col("doc_id").cast("long"))
     rows = marked.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"], key.alias("_key"))
-    gone = near_groups(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    groups = near_groups(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words)
+    gone = bounded_broadcast(staged(groups.where("not kept").select(F.col("doc_id").alias("_gone")).distinct(), "near-gone"))
     return rows.join(gone, rows["_key"] == gone["_gone"], "left_anti").select("row.*")
