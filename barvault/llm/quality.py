@@ -1,8 +1,9 @@
 """Text quality from random-indexing word vectors and a small neural network.
 
 Word vectors sum the sparse random index vectors of neighbouring words over a
-bounded labelled sample. A document pools its word vectors (mean, spread and
-change from word to word); a two-layer network scores the pool, and a
+bounded labelled sample. Each word has a vector of its own and one of its shape,
+which also serves words never seen before. A document pools both (mean, spread
+and how well neighbours fit); a two-layer network scores the pool, and a
 temperature fitted on rows set aside calibrates the probability.
 """
 
@@ -18,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 6000
-WORD_IDS = 4096
+SHAPES = 1024
+WORD_IDS = 8192
+KNOWN_WORDS = 200_000
 DIMENSIONS = 48
 HIDDEN = 24
 
 _PIECE = re.compile(r"\S+")
 _RUNS = re.compile(r"(.)\1+")
-_INDEX = np.random.Generator(np.random.PCG64(3)).choice([-1.0, 0.0, 1.0], (WORD_IDS, DIMENSIONS), p=[0.05, 0.9, 0.05]).astype(np.float32)
+_OUTER = ".,;:!?\"'()[]"
+_INDEX = np.random.Generator(np.random.PCG64(3)).choice([-1.0, 0.0, 1.0], (SHAPES + WORD_IDS, DIMENSIONS), p=[0.05, 0.9, 0.05]).astype(np.float32)
 
 
 def _word_form(word: str) -> str:
@@ -34,47 +38,70 @@ def _word_form(word: str) -> str:
 
 
 def word_ids(text: str | None, known: dict[str, int]) -> np.ndarray:
+    """Rows of the vector table for each word: its shape's and its own, regardless of case and outer punctuation."""
     out = []
     for word in _PIECE.findall(text or ""):
         at = known.get(word)
         if at is None:
-            if len(known) > 500_000:
+            if len(known) >= KNOWN_WORDS:
                 known.clear()
-            at = known[word] = zlib.crc32(_word_form(word).encode("utf-8", "replace")) % WORD_IDS
+            shape = zlib.crc32(_word_form(word).encode("utf-8", "replace")) % SHAPES
+            own = zlib.crc32(word.lower().strip(_OUTER).encode("utf-8", "replace")) % WORD_IDS
+            at = known[word] = shape * WORD_IDS + own
         out.append(at)
-    return np.array(out, np.int64)
+    shapes, own = np.divmod(np.array(out, np.int64), WORD_IDS)
+    return np.stack([shapes, SHAPES + own], axis=1)
 
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total, known = np.zeros((WORD_IDS, DIMENSIONS), np.float32), {}
+    total, known = np.zeros((SHAPES + WORD_IDS, DIMENSIONS), np.float32), {}
     for batch in batches:
         for text in batch["text"]:
             ids = word_ids(text, known)
-            np.add.at(total, ids[1:], _INDEX[ids[:-1]])
-            np.add.at(total, ids[:-1], _INDEX[ids[1:]])
+            for column in ids.T:
+                np.add.at(total, column[1:], _INDEX[column[:-1]])
+                np.add.at(total, column[:-1], _INDEX[column[1:]])
     yield pd.DataFrame({"part": [total.tobytes()]})
 
 
+def _neighbour_fit(ids: np.ndarray, vectors: np.ndarray) -> float:
+    """Mean product of neighbouring words' vectors; blocks keep a long text within bounded memory."""
+    total = 0.0
+    for at in range(0, len(ids) - 1, 4096):
+        block = vectors[ids[at:at + 4097]]
+        total += float(np.einsum("ij,ij->", block[1:], block[:-1]))
+    return total / max(1, len(ids) - 1)
+
+
 def pool(text: str | None, vectors: np.ndarray, known: dict[str, int]) -> np.ndarray:
-    """Mean, spread and mean change of a document's word vectors, with repeats of the last words."""
+    """Mean, spread and fit of neighbours over a document's word vectors, with repeats of the last words."""
     ids = word_ids(text, known)
     if not len(ids):
-        return np.zeros(2 * DIMENSIONS + 4, np.float32)
-    counts = np.bincount(ids, minlength=WORD_IDS).astype(np.float32) / len(ids)
-    used = np.flatnonzero(counts)
-    v, w = vectors[used], counts[used, None]
-    mean = (v * w).sum(0)
-    spread = np.sqrt(np.maximum((v * v * w).sum(0) - mean * mean, 0))
-    words = _PIECE.findall(text)
-    same = sum(a == b for a, b in zip(words, words[1:])) / len(words)
-    return np.concatenate([mean, spread, [same, len(set(words)) / len(words), np.log1p(len(words)) / 10, 1]]).astype(np.float32)
+        return np.zeros(4 * DIMENSIONS + 5, np.float32)
+    parts = []
+    for column in ids.T:
+        used, counts = np.unique(column, return_counts=True)
+        v, w = vectors[used], (counts / len(ids)).astype(np.float32)
+        mean = w @ v
+        parts += [mean, np.sqrt(np.maximum(w @ (v * v) - mean * mean, 0))]
+    own = ids[:, 1]
+    fit = _neighbour_fit(own, vectors)
+    same = np.count_nonzero(own[1:] == own[:-1]) / len(own)
+    return np.concatenate([*parts, [fit, same, len(used) / len(ids), np.log1p(len(ids)) / 10, 1]]).astype(np.float32)
+
+
+def looped(text: str, words: int = 12) -> str:
+    """The first words of a text over and over, at its length: what keyword spam looks like."""
+    pieces = _PIECE.findall(text)
+    return " ".join((pieces[:words] * (len(pieces) // words + 1))[:len(pieces)])
 
 
 def _pools(vectors: bytes):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, known = np.frombuffer(vectors, np.float32).reshape(WORD_IDS, DIMENSIONS), {}
+        table, known = np.frombuffer(vectors, np.float32).reshape(-1, DIMENSIONS), {}
         for batch in batches:
-            yield pd.DataFrame({"pool": [pool(t, table, known).tobytes() for t in batch["text"]], "label": batch["label"]})
+            spam = [looped(t) for t, label in zip(batch["text"], batch["label"]) if label == 1 and len(t) > 500][::8]
+            yield pd.DataFrame({"pool": [pool(t, table, known).tobytes() for t in [*batch["text"], *spam]], "label": [*batch["label"], *[0] * len(spam)]})
     return run
 
 
@@ -129,9 +156,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows).repartition(8).persist()
     parts = sample.select("text").mapInPandas(_contexts, "part binary").collect()  # eight fixed-size tables
-    vectors = sum((np.frombuffer(r.part, np.float32) for r in parts), np.zeros(WORD_IDS * DIMENSIONS, np.float32)).reshape(WORD_IDS, DIMENSIONS)
+    vectors = sum((np.frombuffer(r.part, np.float32) for r in parts), np.zeros(_INDEX.size, np.float32)).reshape(-1, DIMENSIONS)
     vectors = (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6) + 0.5 * _INDEX).astype(np.float32)
-    rows = sample.mapInPandas(_pools(vectors.tobytes()), "pool binary, label int").collect()  # at most sample_rows
+    rows = sample.mapInPandas(_pools(vectors.tobytes()), "pool binary, label int").collect()  # at most an eighth more than sample_rows
     sample.unpersist()
     rows.sort(key=lambda r: (bytes(r.pool), r.label))
     y = np.array([r.label for r in rows], float)
