@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 
-def pseudonymous_documents(spark: SparkSession, root: str, key: str = "change-me") -> DataFrame:
-    """Documents with personal values replaced; pass a secret ``key`` for data that leaves the team."""
+def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with personal values replaced under the secret key in ``spark.barvault.pseudonym.key``.
+
+    Where the session sets none, each run draws its own key: values stay linked
+    within the run, and nobody can undo them.
+    """
+    key = spark.conf.get("spark.barvault.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, root, "documents"), key)
 
 
