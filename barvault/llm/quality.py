@@ -100,7 +100,7 @@ def _pools(vectors: bytes):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, known = np.frombuffer(vectors, np.float32).reshape(-1, DIMENSIONS), {}
         for batch in batches:
-            spam = [looped(t) for t, label in zip(batch["text"], batch["label"]) if label == 1 and len(t) > 500][::8]
+            spam = [looped(t) for t, label in zip(batch["text"], batch["label"]) if label == 1 and t and len(t) > 500][::8]
             yield pd.DataFrame({"pool": [pool(t, table, known).tobytes() for t in [*batch["text"], *spam]], "label": [*batch["label"], *[0] * len(spam)]})
     return run
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 from barvault.llm import near_dedup, quality
@@ -50,3 +51,9 @@ def test_sketches_estimate_similarity_of_small_and_large_sets():
         a, b = np.sort(ids[:9 * size]), np.sort(ids[size:])
         assert abs(near_dedup.estimate(near_dedup.sketch(a), near_dedup.sketch(b)) - 0.8) < near_dedup.ESTIMATE_SLACK
     assert near_dedup.estimate(near_dedup.sketch(a[:1]), near_dedup.sketch(a[:1])) == 1.0
+
+
+def test_training_rows_may_lack_text():
+    rows = pd.DataFrame({"text": [None, "", "plain words " * 60], "label": [1, 1, 1]})
+    out = next(quality._pools(quality._INDEX.tobytes())(iter([rows])))
+    assert out["label"].tolist() == [1, 1, 1, 0]
