@@ -2,7 +2,8 @@
 
 Every window of ``width`` bytes is filed under the rarest-looking short gram
 inside it, so equal windows of any two documents meet in one task, and
-neighbouring windows under one gram travel as one segment. A task sorts the
+neighbouring windows under one gram travel as one segment. Hashes of the grams
+travel first; bytes follow only for grams that two documents hold. A task sorts the
 suffixes that start its windows in two steps: a multikey quicksort on eight-byte
 symbols to a shallow depth, then blind tries for the groups that still share a
 prefix.
@@ -15,17 +16,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 50
 GRAM = 16
 SHALLOW = 16
-CHUNK_BYTES = 6_000_000
-
-ROWS_AT_ONCE = 80_000
-# A task unpacks one bucket at a time.
-BUCKETS_PER_PARTITION = 8
+# Texts are cut in small chunks, which bounds a task's memory, and packed in larger ones, which packs better.
+CHUNK_BYTES = 1_000_000
+PACKED_BYTES = 8_000_000
+
+ROWS_AT_ONCE = 40_000
+# A task unpacks one bucket at a time, so buckets grow in number with the texts, not in size.
+BUCKET_BYTES = 16_000_000
+# A bucket is told by the high half of a gram's hash. The low half tells its grams apart; a chance match costs bytes, not results.
+_GRAMS = pa.schema([("gram", pa.uint32()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32())])
 _SCHEMA = pa.schema([("segment", pa.binary()), ("doc_id", pa.int64()), ("text_key", pa.int32()),
                      ("start", pa.int32()), ("size", pa.int32())])
 
@@ -48,9 +54,9 @@ def _binary(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
 
 def cut_segments(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, size and gram of the segments of concatenated texts; no segment crosses a bound."""
-    none = np.empty(0, np.int64)
+    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     if len(data) < width:
-        return none, none, none
+        return none
     words = _words(data)
     mixed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
@@ -65,11 +71,14 @@ def cut_segments(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.n
     sizes = np.diff(bounds)
     inside = _ranges(bounds[:-1], np.maximum(sizes - width + 1, 0))
     if not len(inside):
-        return none, none, none
+        return none
     at = low[inside]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (np.diff(inside) != 1)]))
     last = np.concatenate([new[1:], [len(at)]]) - 1
-    return inside[new], inside[last] - inside[new] + width, (at[new] >> np.uint64(32)).astype(np.int64)
+    # The smallest of many hashes is always low; mixed again, grams spread evenly over buckets.
+    gram = mixed[(at[new] & np.uint64(0xFFFFFFFF)).astype(np.int64)] * np.uint64(0x9E3779B97F4A7C15)
+    gram = (gram ^ (gram >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return inside[new], inside[last] - inside[new] + width, gram
 
 
 def _first_holder(segments: pa.Array, doc_id: np.ndarray) -> np.ndarray:
@@ -80,51 +89,108 @@ def _first_holder(segments: pa.Array, doc_id: np.ndarray) -> np.ndarray:
     return first[code]
 
 
-def _packed(gram, segments, doc_id, text_key, start, size, buckets: int) -> pa.RecordBatch:
+def _packed(gram: np.ndarray, table: pa.Table, buckets: int) -> pa.RecordBatch:
     """One compressed row for each bucket, a range of grams; inside it documents keep their order, which packs best."""
-    bucket = gram * buckets >> 32
+    bucket = ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    table = pa.table([segments, pa.array(doc_id), pa.array(text_key), pa.array(start.astype(np.int32)),
-                      pa.array(size.astype(np.int32))], schema=_SCHEMA).take(pa.array(order))
+    table = table.take(pa.array(order))
     bucket, first = np.unique(bucket[order], return_index=True)
     blobs = []
     for begin, end in zip(first, [*first[1:], len(gram)]):
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _SCHEMA, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_table(table.slice(begin, end - begin).combine_chunks())
         blobs.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(blobs, pa.binary())], names=["bucket", "segments"])
+    return pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(blobs, pa.binary())], names=["bucket", "packed"])
 
 
-def _segments(width: int, buckets: int):
-    """Segments of each text. One that a smaller document of the same batch holds is settled here and sent without bytes."""
-    def of_texts(texts: list, ids: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-        start, size, gram = cut_segments(data, bounds, width)
-        if not len(start):
-            return
-        doc = np.searchsorted(bounds, start, side="right") - 1
-        segments = _binary(data, start, size)
-        known = _first_holder(segments, ids[doc]) < ids[doc]
-        open_ = np.flatnonzero(~known)
-        yield _packed(gram[open_], segments.take(pa.array(open_)), ids[doc[open_]], keys[doc[open_]], start[open_] - bounds[doc[open_]], size[open_], buckets)
-        done = np.flatnonzero(known)
-        if len(done):
-            begin, end, owner = join_ranges(start[done], start[done] + size[done], doc[done])
-            spread = (begin * 2654435761 + owner) & 0xFFFFFFFF
-            yield _packed(spread, pa.nulls(len(begin), pa.binary()), ids[owner], keys[owner], begin - bounds[owner], end - begin, buckets)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Texts of about a chunk joined together, their bounds, and their rows."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["bytes"]), 0).to_numpy().astype(np.int64))
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = min(int(np.searchsorted(ends, before + CHUNK_BYTES)) + 1, len(ends))
+            rows = batch.slice(first, last - first)
+            yield np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8), np.concatenate([[0], ends[first:last] - before]), rows
+            first = last
+
+
+def _grams(width: int, buckets: int):
+    """Hash and place of the gram of every segment, without the bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, held, size = [], [], 0
+        for data, bounds, rows in _chunks(batches):
+            start, _, gram = cut_segments(data, bounds, width)
+            grams.append(gram)
+            doc = np.searchsorted(bounds, start, side="right") - 1
+            held.append(pa.table([pa.array(gram.astype(np.uint32)), rows["doc_id"].take(pa.array(doc)), rows["text_key"].take(pa.array(doc)),
+                                  pa.array((start - bounds[doc]).astype(np.int32))], schema=_GRAMS))
+            size += len(data)
+            if size >= PACKED_BYTES:
+                yield _packed(np.concatenate(grams), pa.concat_tables(held), buckets)
+                grams, held, size = [], [], 0
+        if held:
+            yield _packed(np.concatenate(grams), pa.concat_tables(held), buckets)
+    return run
 
+
+def _by_bucket(of_bucket):
+    """Hand the packed tables of one bucket after the other to ``of_bucket``; rows come sorted by bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
         for batch in batches:
-            ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-            texts, first, held = [], 0, 0
-            for i, text in enumerate(batch["bytes"]):
-                texts.append(text.as_py())
-                held += len(texts[-1])
-                if held >= CHUNK_BYTES or i + 1 == len(ids):
-                    yield from of_texts(texts, ids[first:i + 1], keys[first:i + 1])
-                    texts, first, held = [], i + 1, 0
+            for bucket, blob in zip(batch["bucket"].to_pylist(), batch["packed"]):
+                if bucket != last and held:
+                    yield from of_bucket(held)
+                    held = []
+                held.append(blob.as_py())
+                last = bucket
+        if held:
+            yield from of_bucket(held)
+    return run
+
+
+def _shared(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Places of the segments whose gram stands in more than one document."""
+    table = pa.concat_tables([pa.ipc.open_stream(blob).read_all() for blob in blobs])
+    gram, doc = table["gram"].to_numpy(), table["doc_id"].to_numpy()
+    order = np.argsort(gram)
+    first = np.flatnonzero(np.concatenate([[True], gram[order[1:]] != gram[order[:-1]]])) if len(gram) else order
+    if not len(first):
+        return
+    several = np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first)
+    places = np.sort(order[np.repeat(several, np.diff(np.concatenate([first, [len(gram)]])))])
+    yield from table.select(["doc_id", "text_key", "start"]).take(pa.array(places)).to_batches()
+
+
+def _segments(width: int, buckets: int):
+    """Segments at the given starts. One that a smaller document of the same chunk holds is settled here and sent without bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, held, size = [], [], 0
+        for data, bounds, rows in _chunks(b.filter(pc.is_valid(b["starts"])) for b in batches):
+            ids, keys = rows["doc_id"].to_numpy(), rows["text_key"].to_numpy()
+            wanted = np.zeros(len(data), bool)
+            wanted[rows["starts"].flatten().to_numpy() + np.repeat(bounds[:-1], pc.list_value_length(rows["starts"]).to_numpy())] = True
+            start, length, gram = (part[wanted[cut[0]]] for cut in [cut_segments(data, bounds, width)] for part in cut)
+            doc = np.searchsorted(bounds, start, side="right") - 1
+            segments = _binary(data, start, length)
+            known = _first_holder(segments, ids[doc]) < ids[doc]
+            open_, done = np.flatnonzero(~known), np.flatnonzero(known)
+            begin, end, owner = join_ranges(start[done], start[done] + length[done], doc[done])
+            owner, places = np.concatenate([doc[open_], owner]), np.concatenate([start[open_], begin])
+            held.append(pa.table([pa.concat_arrays([segments.take(pa.array(open_)), pa.nulls(len(begin), pa.binary())]), pa.array(ids[owner]),
+                                  pa.array(keys[owner]), pa.array((places - bounds[owner]).astype(np.int32)),
+                                  pa.array(np.concatenate([length[open_], end - begin]).astype(np.int32))], schema=_SCHEMA))
+            spread = (begin + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            grams.append(np.concatenate([gram[open_], spread]))
+            size += len(data)
+            if size >= PACKED_BYTES:
+                yield _packed(np.concatenate(grams), pa.concat_tables(held), buckets)
+                grams, held, size = [], [], 0
+        if held:
+            yield _packed(np.concatenate(grams), pa.concat_tables(held), buckets)
     return run
 
 
@@ -250,41 +316,27 @@ def _spans(doc, key, begin, end) -> pa.RecordBatch:
 
 
 def _repeats(width: int):
-    """Unpack one bucket at a time and work through it in whole grams."""
+    """Work through the segments of a bucket in whole grams."""
     def of_bucket(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-        tables, grams = [], []
-        for blob in blobs:
-            table = pa.ipc.open_stream(blob).read_all()
-            size = table["size"].to_numpy().astype(np.int64)
-            if table["segment"].null_count:
-                start = table["start"].to_numpy().astype(np.int64)
-                yield _spans(table["doc_id"].to_numpy(), table["text_key"].to_numpy(), start, start + size)
-                continue
-            data = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8)
-            tables.append(table)
-            grams.append(cut_segments(data, np.concatenate([[0], np.cumsum(size)]), width)[2])
-        if not tables:
+        table = pa.concat_tables([pa.ipc.open_stream(blob).read_all() for blob in blobs])
+        settled = table.filter(pc.is_null(table["segment"]))
+        start = settled["start"].to_numpy().astype(np.int64)
+        yield _spans(settled["doc_id"].to_numpy(), settled["text_key"].to_numpy(), start, start + settled["size"].to_numpy())
+        table, grams = table.filter(pc.is_valid(table["segment"])), []
+        for begin in range(0, len(table), ROWS_AT_ONCE // 4):
+            part = table.slice(begin, ROWS_AT_ONCE // 4)
+            bounds = np.concatenate([[0], np.cumsum(part["size"].to_numpy().astype(np.int64))])
+            grams.append(cut_segments(np.frombuffer(b"".join(part["segment"].to_pylist()), np.uint8), bounds, width)[2])
+        if not grams:
             return
-        table, gram, begin = pa.concat_tables(tables), np.concatenate(grams), 0
+        gram, begin = np.concatenate(grams), 0
         order = np.argsort(gram, kind="stable")
         gram = gram[order]
         while begin < len(gram):
             end = int(np.searchsorted(gram, gram[min(begin + ROWS_AT_ONCE, len(gram)) - 1], side="right"))
             yield _repeats_of(table.take(pa.array(order[begin:end])), width)
             begin = end
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
-        for batch in batches:
-            for bucket, blob in zip(batch["bucket"].to_pylist(), batch["segments"]):
-                if bucket != last and held:
-                    yield from of_bucket(held)
-                    held = []
-                held.append(blob.as_py())
-                last = bucket
-        if held:
-            yield from of_bucket(held)
-    return run
+    return of_bucket
 
 
 def _without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -314,10 +366,16 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         raise ValueError("width must be at least 32 bytes")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("bytes"))
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
+    in_buckets = lambda packed: packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
     long_enough = rows.where(F.col("doc_id").isNotNull() & (F.length("bytes") >= width))
-    segments = long_enough.mapInArrow(_segments(width, buckets), "bucket int, segments binary")
-    spans = segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(width), "doc_id long, text_key int, span long")
+    grams = in_buckets(long_enough.mapInArrow(_grams(width, buckets), "bucket int, packed binary"))
+    shared = grams.mapInArrow(_by_bucket(_shared), "doc_id long, text_key int, start int")
+    starts = shared.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
+    # Both joins below are left joins of the same rows, so the texts are shuffled once.
+    segments = in_buckets(rows.join(starts, ["doc_id", "text_key"], "left").mapInArrow(_segments(width, buckets), "bucket int, packed binary"))
+    spans = segments.mapInArrow(_by_bucket(_repeats(width)), "doc_id long, text_key int, span long")
     found = spans.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("found"))
     without = F.pandas_udf(_without, "spans array<struct<start:long,end:long>>, kept binary")
     joined = rows.join(found, ["doc_id", "text_key"], "left").withColumn("out", without("bytes", "found"))

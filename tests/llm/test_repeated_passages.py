@@ -64,3 +64,22 @@ def test_windows_are_sorted_by_their_bytes():
     windows = [data[p:p + 50] for p in at[order]]
     assert windows == sorted(windows)
     assert [a == b for a, b in zip(windows, windows[1:])] == [a == b for a, b in zip(same, same[1:])]
+
+
+def test_segments_spread_evenly_over_buckets():
+    # Invented random bytes: each range of gram hashes should get its share of the segments.
+    data = rp.np.frombuffer(random.Random(1).randbytes(200_000), rp.np.uint8)
+    gram = rp.cut_segments(data, rp.np.array([0, len(data)]), 50)[2].astype(float)
+    counts = rp.np.histogram(gram, bins=8, range=(0, gram.max()))[0]
+    assert counts.max() < 1.3 * counts.min()
+
+
+def test_only_shared_grams_send_bytes():
+    rng = random.Random(2)
+    passage = rng.randbytes(120)
+    texts = [rng.randbytes(900) + passage, passage + rng.randbytes(900), rng.randbytes(1000)]
+    rows = rp.pa.record_batch({"doc_id": [1, 2, 3], "text_key": rp.pa.array([1, 2, 3], rp.pa.int32()), "bytes": texts})
+    blobs = [b for packed in rp._grams(50, 1)(iter([rows])) for b in packed["packed"].to_pylist()]
+    places = [(r["doc_id"], r["start"]) for found in rp._shared(blobs) for r in found.to_pylist()]
+    assert {doc for doc, _ in places} == {1, 2}
+    assert all(start > 850 if doc == 1 else start < 120 for doc, start in places)
