@@ -86,9 +86,26 @@ def event_facts(reports: DataFrame, *texts: str) -> DataFrame:
 def events_from_usable(usable: DataFrame) -> DataFrame:
     """One event per fingerprint; the earliest detected report (then smallest id) is its first."""
     counts = F.count(F.lit(1)).alias("report_count"), F.count_distinct("source_code").alias("source_count")
-    return _first_reports(usable, ["title", "summary"], *counts).select(
-        "fingerprint", *_event_facts(), "first.title", "first.summary", "report_count", "source_count",
-        F.col("first.report_id").alias("first_report_id"))
+    return _events(_first_reports(usable, ["title", "summary"], *counts))
+
+
+def _events(firsts: DataFrame, *also: str) -> DataFrame:
+    return firsts.select("fingerprint", *_event_facts(), "first.title", "first.summary", "report_count", "source_count",
+                         F.col("first.report_id").alias("first_report_id"), *also)
+
+
+def event_parts(usable: DataFrame) -> DataFrame:
+    """What some reports tell of each event, by source: their first report, their number and a new event id."""
+    first = F.min(F.struct("detected_at", "report_id", "source_code", "title", "summary", "n_event_type", "n_event_time", "n_subjects"))
+    return (usable.groupBy("fingerprint", "source_code").agg(first.alias("first"), F.count(F.lit(1)).alias("report_count"))
+            .withColumn("event_uid", F.expr("uuid()")))
+
+
+def events_from_parts(parts: DataFrame) -> DataFrame:
+    """Events of all parts together; each keeps the id that its first ``batch`` gave it."""
+    return _events(parts.groupBy("fingerprint").agg(
+        F.min("first").alias("first"), F.sum("report_count").alias("report_count"), F.count_distinct("source_code").alias("source_count"),
+        F.min(F.struct("batch", "event_uid"))["event_uid"].alias("event_uid")), "event_uid")
 
 
 def event_ingest(reports: DataFrame) -> DataFrame:
@@ -115,13 +132,26 @@ def dedupe_evidence(reports: DataFrame) -> DataFrame:
 
 
 def evidence_from_usable(usable: DataFrame) -> DataFrame:
+    return _evidence(evidence_parts(usable))
+
+
+def evidence_parts(usable: DataFrame) -> DataFrame:
+    """The first report and the number of copies of each (event, source, evidence key)."""
     usable = (usable.withColumn("__nurl", normalize_url(F.col("url")))
               .withColumn("ek", evidence_key(F.col("native_id"), F.col("__nurl"), F.col("artifact_uid"),
                                              F.col("content_hash"))))
-    grouped = usable.groupBy("fingerprint", "source_code", F.col("ek.key").alias("evidence_key")).agg(
+    return usable.groupBy("fingerprint", "source_code", F.col("ek.key").alias("evidence_key")).agg(
         F.min(F.struct("detected_at", "report_id", "evidence_type", "content_hash",
                        F.col("ek.kind").alias("key_kind"))).alias("kept"),
         F.count(F.lit(1)).alias("copies"))
+
+
+def evidence_from_parts(parts: DataFrame) -> DataFrame:
+    return _evidence(parts.groupBy("fingerprint", "source_code", "evidence_key").agg(
+        F.min("kept").alias("kept"), F.sum("copies").alias("copies")))
+
+
+def _evidence(grouped: DataFrame) -> DataFrame:
     firsts = (grouped.groupBy("fingerprint")
               .agg(F.min(F.struct(F.col("kept.detected_at"), F.col("kept.report_id"))).alias("f"))
               .select("fingerprint", F.col("f.report_id").alias("first_report_id")))
@@ -153,6 +183,10 @@ def subjects_from_usable(usable: DataFrame) -> DataFrame:
             .groupBy("fingerprint", "ts_code", "role").agg(F.count(F.lit(1)).cast("long").alias("n_reports")))
 
 
+def subjects_from_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("fingerprint", "ts_code", "role").agg(F.sum("n_reports").alias("n_reports"))
+
+
 def event_instruments(usable: DataFrame, identifiers: DataFrame, zone: str = "Asia/Shanghai") -> DataFrame:
     """The instrument that each subject code of an event named on the event's day in ``zone``.
 

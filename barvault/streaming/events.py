@@ -2,19 +2,16 @@
 
 Fingerprints are unique forever, so there is no watermark and nothing is
 forgotten. Each micro-batch appends its new usable reports (by report id, so
-a report seen twice changes nothing) to a report index, recomputes the events,
-evidence and subjects of the fingerprints it touched from that index, and
-replaces exactly those rows, rewriting only the event months they fall in. An event already stored keeps its ``event_uid``;
-its first report is the earliest over everything seen.
+a report seen twice changes nothing) to a report index, and what they tell of
+their events, evidence and subjects to those tables. Readers merge the parts of
+all batches by key: first reports by minimum, counts by sum. An event already
+stored keeps its ``event_uid``; its first report is the earliest over everything seen.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barvault.operators import events as E
 from barvault.session import fresh_folder
@@ -22,103 +19,59 @@ from barvault.sources.tables import EVENT_REPORTS
 from barvault.streaming.bars import landed_files
 from barvault.streaming.state import VersionedState
 
-
-TABLES = ("events", "evidence", "subjects")
-
-
-def event_month(event_time: Column) -> Column:
-    """Partition of an event: the UTC month of its time, ``none`` when it has no time.
-
-    The time is one of the facts hashed into the fingerprint, so a fingerprint's
-    month never changes and its rows always live in one partition.
-    """
-    return F.coalesce(F.concat(F.lit("m"), F.date_format(F.convert_timezone(None, F.lit("UTC"), event_time),
-                                                         "yyyyMM")), F.lit("none"))
-
-
-def _table_paths(state: VersionedState) -> dict[str, tuple[str, StructType]] | None:
-    """Path and schema of each table; a table may still have no file to read a schema from."""
-    rows = state.read("tables")
-    return None if rows is None else {r["name"]: (r["path"], StructType.fromJson(json.loads(r["columns"]))) for r in rows.collect()}
+# How each table is made from a batch's new reports, and read from the parts of all batches.
+TABLES = {
+    "events": (E.event_parts, E.events_from_parts),
+    "evidence": (E.evidence_parts, E.evidence_from_parts),
+    "subjects": (E.subjects_from_usable, E.subjects_from_parts),
+}
 
 
 def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -> None:
     """Merge one micro-batch of reports into the stored events, evidence and subjects.
 
     The batch is parsed once (its facts are written to the attempt folder and
-    read back). Only reports never seen before are added to the report index,
-    which is append-only. The three tables are partitioned by event month; a
-    batch reads and rewrites only the months of the events it touches (dynamic
-    partition overwrite), so its cost grows with the batch and those months,
-    not with everything seen so far. Recomputing a touched event from the index
-    is idempotent, so a batch replayed after a crash ends in the same tables.
+    read back). All tables are append-only, so a batch costs as much as its own
+    reports; of earlier ones only the ids within the batch's range are read, to
+    leave out reports seen before. Parts count once their attempt is committed,
+    so a batch replayed after a crash ends in the same tables.
     """
     spark = state.spark
     attempt = state.new_attempt(epoch_id)
     base = f"{state.root}/{attempt}"
-    E.with_facts(batch).withColumn("event_month", event_month(F.col("n_event_time"))) \
-        .write.mode("errorifexists").parquet(f"{base}/batch_facts")
+    E.with_facts(batch).write.mode("errorifexists").parquet(f"{base}/batch_facts")
     facts = spark.read.parquet(f"{base}/batch_facts")
     quarantine = facts.filter(~F.col("usable")).select(
         "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
     state.write(attempt, "quarantine", quarantine)
-    usable = facts.filter("usable").dropDuplicates(["report_id"])
-    months = [r["event_month"] for r in usable.select("event_month").distinct().collect()]
-    # One index folder, partitioned by event month and batch: a batch appends its new
-    # reports, readers keep committed batches only. A report seen before has the same
-    # event month, so only the batch's months are searched for it.
-    index_path, index_schema = f"{state.root}/report_index", usable.withColumn("batch", F.lit("")).schema
-
-    def index(attempts: DataFrame) -> DataFrame:
-        rows = spark.read.schema(index_schema).parquet(index_path).filter(F.col("event_month").isin(months))
-        return rows.join(F.broadcast(attempts), "batch", "left_semi").drop("batch")
-
-    paths = _table_paths(state)
-    new = usable if paths is None else usable.join(index(state.attempts()).select("report_id"), "report_id", "left_anti")
-    (new.withColumn("batch", F.lit(attempt)).write.mode("append").partitionBy("event_month", "batch").parquet(index_path))
-    new = spark.read.schema(index_schema).parquet(index_path).filter(F.col("event_month").isin(months) & (F.col("batch") == attempt))
-    touched = new.select("fingerprint").distinct()
-    scope = index(state.attempts(attempt)).join(touched, "fingerprint", "left_semi")
-    with_month = F.first("event_month")
-    months_of = scope.groupBy("fingerprint").agg(with_month.alias("event_month"))
-    fresh = {
-        "events": E.events_from_usable(scope),
-        "evidence": E.evidence_from_usable(scope),
-        "subjects": E.subjects_from_usable(scope),
-    }
-    fresh = {k: v.join(months_of, "fingerprint") for k, v in fresh.items()}
-    if paths is None:
-        fresh["events"] = fresh["events"].withColumn("event_uid", F.expr("uuid()"))
-        paths = {t: (f"{base}/{t}", fresh[t].schema) for t in TABLES}
-        for t in TABLES:
-            fresh[t].write.mode("errorifexists").partitionBy("event_month").parquet(paths[t][0])
-    elif months:
-        for t in TABLES:
-            path, columns = paths[t]
-            current = spark.read.schema(columns).parquet(path).filter(F.col("event_month").isin(months))
-            if t == "events":
-                uids = current.select("fingerprint", F.col("event_uid").alias("old_uid"))
-                fresh[t] = (fresh[t].join(uids, "fingerprint", "left")
-                            .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
-            kept = current.join(touched, "fingerprint", "left_anti")
-            staged = f"{base}/staging/{t}"
-            kept.unionByName(fresh[t].select(*kept.columns)).write.partitionBy("event_month").parquet(staged)
-            (spark.read.schema(columns).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_month").parquet(path))
-    tables = [(name, path, columns.json()) for name, (path, columns) in paths.items()]
-    state.write(attempt, "tables", spark.createDataFrame(tables, "name string, path string, columns string"))
+    new = facts.filter("usable").dropDuplicates(["report_id"])
+    if state.latest_attempt() is not None:
+        ids = facts.agg(F.min("report_id").alias("low"), F.max("report_id").alias("high")).first()
+        seen = state.parts("report_index", "report_id long").filter(F.col("report_id").between(ids["low"], ids["high"]))
+        new = new.join(seen.select("report_id"), "report_id", "left_anti")
+    state.append(attempt, "report_index", new)
+    new = spark.read.schema(new.schema).parquet(state.part_path(attempt, "report_index"))
+    for table, (parts, _) in TABLES.items():
+        state.append(attempt, table, parts(new))
     state.commit(epoch_id, attempt)
 
 
 def run_stream_event_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int = 1):
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            max_bytes_per_trigger: int = 256 * 2**20):
+    """Start the stream; with ``available_now`` it processes what has landed and stops.
+
+    A micro-batch takes landed files up to ``max_bytes_per_trigger``, however many
+    they are, or ``max_files_per_trigger`` files when that is given.
+    """
     state = VersionedState(spark, target)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         if not state.committed(epoch_id):
             merge_report_batch(state, batch, epoch_id)
 
-    writer = (spark.readStream.schema(EVENT_REPORTS).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (spark.readStream.schema(EVENT_REPORTS).option(*limit)
               .parquet(landing).writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -126,8 +79,9 @@ def run_stream_event_ingest(spark: SparkSession, landing: str, target: str, chec
 
 def current_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The committed events, evidence or subjects table of a stream."""
-    path, columns = _table_paths(VersionedState(spark, target))[table]
-    return spark.read.schema(columns).parquet(path).drop("event_month")
+    parts, merged = TABLES[table]
+    columns = parts(E.with_facts(spark.createDataFrame([], EVENT_REPORTS))).schema
+    return merged(VersionedState(spark, target).parts(table, columns))
 
 
 def current_events(spark: SparkSession, target: str) -> DataFrame:

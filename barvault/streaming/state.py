@@ -5,7 +5,8 @@ writes the new version of its state tables into a fresh attempt folder and
 then appends one row to a commit log. Readers take the newest committed
 version only. A batch replayed after a crash finds its epoch in the log and is
 skipped, and an attempt that crashed before committing is simply ignored, so a
-restart neither loses nor double-applies a batch.
+restart neither loses nor double-applies a batch. Tables that only grow are
+shared by all batches, and each batch appends its part to them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -58,6 +60,18 @@ class VersionedState:
     def write(self, attempt: str, table: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/{table}")
 
+    def part_path(self, attempt: str, table: str) -> str:
+        return f"{self.root}/{table}/batch={attempt}"
+
+    def append(self, attempt: str, table: str, df: DataFrame) -> None:
+        """Add a batch's part to a table that all batches share."""
+        df.write.mode("errorifexists").parquet(self.part_path(attempt, table))
+
+    def parts(self, table: str, columns: StructType | str) -> DataFrame:
+        """``columns`` and ``batch`` of every committed part of a shared table."""
+        rows = self.spark.read.schema(columns).parquet(f"{self.root}/{table}")
+        return rows.join(F.broadcast(self.attempts()), "batch", "left_semi")
+
     def commit(self, epoch: int, attempt: str) -> None:
         (self.spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
          .coalesce(1).write.mode("append").parquet(self.log_path))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,28 @@ def test_event_stream_starts_with_unusable_reports(spark):
         assert current_events(spark, f"{work}/state").count() == i
 
 
+def test_event_stream_leaves_files_of_earlier_batches(spark):
+    work = fresh_folder(spark, "stream")
+    batches = [[report(1, "2026-07-02T00:00:00", 5), report(2, "2026-07-03T00:00:00", 5)],
+               [report(3, "2026-07-02T00:00:00", 9), report(2, "2026-07-03T00:00:00", 5)], [report(4, "2026-07-02T00:00:00", 3, "EARLIER")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, EVENT_REPORTS).coalesce(1).write.parquet(f"{work}/landing/f{i}.parquet")
+        run_stream_event_ingest(spark, f"{work}/landing/*.parquet", f"{work}/state", f"{work}/cp").awaitTermination()
+        stored = set(Path(f"{work}/state").rglob("part-*.parquet"))
+        assert i == 0 or before <= stored
+        before = stored
+    events = {r.event_time.day: r for r in current_events(spark, f"{work}/state").collect()}
+    assert (events[2].report_count, events[2].discovered_by_source, events[2].source_count, events[3].report_count) == (3, "EARLIER", 2, 1)
+
+
+def test_event_stream_takes_small_files_together(spark):
+    work = fresh_folder(spark, "stream")
+    for i in range(3):
+        spark.createDataFrame([report(i, "2026-07-02T00:00:00", 5)], EVENT_REPORTS).coalesce(1).write.parquet(f"{work}/landing/f{i}.parquet")
+    run_stream_event_ingest(spark, f"{work}/landing/*.parquet", f"{work}/state", f"{work}/cp").awaitTermination()
+    assert VersionedState(spark, f"{work}/state").attempts().count() == 1
+
+
 def test_fetch_log_of_a_stream_does_not_depend_on_landing_order(spark):
     work = fresh_folder(spark, "stream")
     base, log = spark.createDataFrame([], BARS), spark.createDataFrame([("20260701", "old", 7, "kept note")], FETCH_LOG)
