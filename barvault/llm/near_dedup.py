@@ -15,6 +15,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barvault.llm.text import bounded_broadcast, staged
 
@@ -135,6 +136,52 @@ def _confirmed(width: int):
     return run
 
 
+DIFFERENCES = "ref long, id long, component long, linked boolean, n_index long, n_probe long, differences array<long>"
+
+
+def _differences(width: int):
+    """Shingles that only one of a class and its reference has, and how many of them a link must meet.
+
+    Let X and Y lack dx and dy shingles of the reference's n, and add ax and ay. They link
+    when they share at least (100 (dx + dy) + PERCENT (ax + ay) - (100 - PERCENT) n) / (100 + PERCENT)
+    of these differences. With k shared ones needed, all but k - 1 of either's differences hold one of them.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[int, np.ndarray] = {}
+        for batch in batches:
+            rows = []
+            for ref, i, component, text_ref, text in batch.itertuples(index=False):
+                if ref not in known:
+                    if len(known) >= 200:
+                        known.clear()
+                    known[ref] = shingle_set(text_ref, width)
+                base, mine = known[ref], shingle_set(text, width)
+                lacks, adds = np.setdiff1d(base, mine, assume_unique=True), np.setdiff1d(mine, base, assume_unique=True)
+                cost, slack, n = 100 * len(lacks) + PERCENT * len(adds), (100 - PERCENT) * len(base), len(lacks) + len(adds)
+                # Two that both link to the reference need no look, so one of each pair costs more than the slack.
+                n_index = n - cost // (100 + PERCENT)
+                n_probe = n + 1 + (slack - cost) // (100 + PERCENT) if cost > slack else 0
+                rows.append((ref, i, component, cost <= slack, n_index, n_probe, np.concatenate([lacks, adds]).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["ref", "id", "component", "linked", "n_index", "n_probe", "differences"])
+    return run
+
+
+def sharing_differences(apart: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share enough differences from one reference to be linked.
+
+    Differences are met from the rarest on; those of one class alone meet nobody and only count.
+    """
+    each = apart.select("ref", "id", "component", "n_index", "n_probe", F.size("differences").alias("n"), F.explode("differences").alias("difference"))
+    common = each.groupBy("ref", "difference").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("ref", "id")
+    place = F.row_number().over(own.orderBy("holders", "difference")) + F.col("n") - F.count("*").over(own)
+    ranked = staged(each.join(common, ["ref", "difference"]).withColumn("place", place).where(F.col("place") <= F.greatest("n_index", "n_probe")), "near-ranked")
+    probe = ranked.where("place <= n_probe").select("ref", "difference", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    index = ranked.where("place <= n_index").select("ref", "difference", F.col("id").alias("y"), F.col("component").alias("of_y"))
+    return (probe.join(index, ["ref", "difference"]).where("of_x <> of_y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest id reachable from every linked id (id, component), by neighbour minima and pointer jumps."""
     both = staged(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "near-edges")
@@ -155,10 +202,10 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     Documents with equal shingle sets form one class and are compared once. Each
     bucket of equal bands proposes its classes to one centre. Every class first meets
     the centre it shares most bands with; that links nearly all of a group, and pairs
-    within one component need no look any more. While the others of a bucket lie in
-    several components, more of them become centres and meet those of other
-    components, so no link between components is left out and a large group of copies
-    is not compared pair by pair.
+    within one component need no look any more. Where the others of a bucket lie in
+    several components, they are compared by how they differ from one reference text:
+    only those that share rare differences can be linked and are looked at. So no link
+    is left out, and a large group of copies is not compared pair by pair.
     NULL, empty and blank texts have an empty set and stay alone. A NULL id is
     kept and joins no group; of different texts under one id an arbitrary one is compared.
     """
@@ -195,28 +242,18 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     final = components(links)
     rest = staged(apart(proposed.select("a", "b").join(best, ["a", "b"], "left_anti"), final), "near-rest")
     links = staged(links.union(confirm(rest)), "near-links")
-    tried = best.select("a", "b").union(rest.select("a", "b"))
-    placed = members.select("bucket", "id", (F.col("id") == F.col("a")).alias("done"))
-    slots = 2
-    while True:
-        final = components(links)
-        placed = staged(placed.select("bucket", "id", "done").join(final, "id", "left").select(
-            "bucket", "id", "done", F.coalesce("component", "id").alias("component")), "near-placed")
-        waiting = placed.where("not done")
-        mixed = waiting.groupBy("bucket").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        outside = waiting.join(mixed.select("bucket", "main"), "bucket").where("component <> main")
-        centres = staged(outside.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot"))
-                         .agg(F.min(F.struct("id", "component")).alias("centre")).select("bucket", "centre"), "near-centres")
-        if centres.isEmpty():
-            break
-        pairs = waiting.join(centres, "bucket").where("component <> centre.component")
-        fresh = staged(pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-                       .join(tried, ["a", "b"], "left_anti"), "near-fresh")
-        links = staged(links.union(confirm(fresh)), "near-links")
-        tried = tried.union(fresh)
-        now = centres.select("bucket", F.col("centre.id").alias("id"), F.lit(True).alias("now"))
-        placed = placed.join(now, ["bucket", "id"], "left").select("bucket", "id", (F.col("done") | F.col("now").isNotNull()).alias("done"))
-        slots *= 4
+    final = components(links)
+    # Buckets whose members still lie in several components; each compares them by one reference, the centre that most of them are closest to.
+    placed = (members.where("id <> a").join(best.select(F.col("b").alias("id"), F.col("a").alias("near")), "id")
+              .join(final, "id", "left").select("bucket", "id", "near", F.coalesce("component", "id").alias("component")))
+    mixed = placed.groupBy("bucket").agg(F.mode("near").alias("ref"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    compared = staged(placed.select("bucket", "id", "component").join(mixed.select("bucket", "ref"), "bucket").where("id <> ref").select("ref", "id", "component").distinct(), "near-compared")
+    text_of = lambda name: met_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    apart_from = staged(compared.join(text_of("ref"), "ref").join(text_of("id"), "id").select("ref", "id", "component", "text_ref", "text_id")
+                        .mapInPandas(_differences(shingle_words), DIFFERENCES), "near-differences")
+    linked_to = apart_from.where("linked").select(F.col("ref").alias("a"), F.col("id").alias("b"))
+    fresh = staged(sharing_differences(apart_from), "near-fresh")
+    final = components(links.union(linked_to).union(confirm(fresh)))
     named = classes.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return sets.join(named, "set_key", "left").select(
