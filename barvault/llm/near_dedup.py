@@ -241,8 +241,6 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     links = confirm(best)
     final = components(links)
     rest = staged(apart(proposed.select("a", "b").join(best, ["a", "b"], "left_anti"), final), "near-rest")
-    links = staged(links.union(confirm(rest)), "near-links")
-    final = components(links)
     # Buckets whose members still lie in several components; each compares them by one reference, the centre that most of them are closest to.
     placed = (members.where("id <> a").join(best.select(F.col("b").alias("id"), F.col("a").alias("near")), "id")
               .join(final, "id", "left").select("bucket", "id", "near", F.coalesce("component", "id").alias("component")))
@@ -253,7 +251,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
                         .mapInPandas(_differences(shingle_words), DIFFERENCES), "near-differences")
     linked_to = apart_from.where("linked").select(F.col("ref").alias("a"), F.col("id").alias("b"))
     fresh = staged(sharing_differences(apart_from), "near-fresh")
-    final = components(links.union(linked_to).union(confirm(fresh)))
+    final = components(links.union(linked_to).union(confirm(rest.union(fresh).distinct())))
     named = classes.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return sets.join(named, "set_key", "left").select(
