@@ -10,12 +10,22 @@ from barvault.llm.text import alnum_words, bounded_broadcast, staged
 WINDOW_WORDS = 10
 
 
-def _windows(words: str, length: int) -> Column:
-    """Every run of ``length`` words as start, length and hash."""
-    w = F.col(words)
-    starts = F.when(F.size(w) >= length, F.sequence(F.lit(1), F.size(w) - (length - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.lit(length).alias("length"), F.xxhash64(F.slice(w, i, length)).alias("gram")))
+def _stride(length: Column) -> Column:
+    """Distance of the places looked up for passages of ``length`` words; each passage holds one whole seed at such a place."""
+    return F.floor((length + 1) / 2).cast("int")
+
+
+def _seeds(words: str, length: int) -> Column:
+    """A seed at every stride: its hash and the words of all passages of ``length`` words around it, from word ``first`` on."""
+    w, n, stride = F.col(words), F.lit(length), (length + 1) // 2
+    places = F.when(F.size(w) >= length, F.sequence(F.lit(1), F.size(w) - (length - stride), F.lit(stride))).otherwise(F.array().cast("array<int>"))
+
+    def around(i: Column) -> Column:
+        first = F.greatest(i - (stride - 1), F.lit(1))
+        return F.struct(first.alias("first"), n.alias("length"), F.xxhash64(F.slice(w, i, length - stride + 1)).alias("seed"),
+                        F.slice(w, first, i + length - first).alias("near"))
+
+    return F.transform(places, around)
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -32,15 +42,31 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         F.xxhash64("gram_words").alias("gram"), F.size("gram_words").alias("length"), "gram_words", "items")
 
 
+def _benchmark_seeds(grams: DataFrame) -> DataFrame:
+    """Hashes of the seeds that a benchmark window can show at a document's strides."""
+    stride = _stride(F.col("length"))
+    seeds = F.transform(F.sequence(F.lit(1), stride), lambda i: F.xxhash64(F.slice("gram_words", i, F.col("length") - stride + 1)))
+    return grams.select(F.explode(seeds).alias("seed")).distinct()
+
+
 def _found_leaks(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Hits of each contaminated document, keyed by its id and the hash of its text."""
+    """Hits of each contaminated document, keyed by its id and the hash of its text.
+
+    Shorter seeds at every few words are looked up first; only windows around
+    a known seed are compared. Rows carry the words near a seed, never those
+    of the whole document, so the work grows with the length of a text.
+    """
     grams = staged(benchmark_windows(items, window), "benchmark-windows")
+    seeds = staged(_benchmark_seeds(grams), "benchmark-seeds")
     lengths = [r[0] for r in grams.select("length").distinct().collect()]  # at most ``window`` values
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), alnum_words(F.col("text")).alias("words"))
-    spans = F.concat(*[_windows("words", n) for n in sorted(lengths)]) if lengths else _windows("words", window)
-    at = words.select("doc_id", "text_key", "words", F.explode(spans).alias("at"))
-    at = at.select("doc_id", "text_key", "at.*", F.expr("slice(words, at.start, at.length)").alias("found_words"))
-    hits = at.join(bounded_broadcast(grams, 2_000_000), ["gram", "length"]).where("found_words = gram_words")
+    places = F.concat(*[_seeds("words", n) for n in sorted(lengths)]) if lengths else _seeds("words", window)
+    near = words.select("doc_id", "text_key", F.explode(places).alias("at")).select("doc_id", "text_key", "at.*")
+    near = near.join(bounded_broadcast(seeds, 2_000_000), "seed", "left_semi")
+    spans = F.transform(F.sequence(F.lit(1), F.size("near") - F.col("length") + 1), lambda i: F.struct(
+        (F.col("first") + i - 1).alias("start"), F.slice("near", i, F.col("length")).alias("found_words")))
+    at = near.select("doc_id", "text_key", "length", F.explode(spans).alias("at")).select("doc_id", "text_key", "length", "at.*")
+    hits = at.withColumn("gram", F.xxhash64("found_words")).join(bounded_broadcast(grams, 2_000_000), ["gram", "length"]).where("found_words = gram_words")
     found = hits.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))

@@ -9,7 +9,7 @@ from barvault.session import fresh_folder
 
 SPACES = " \t\n\x0b\x0c\r"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALNUM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ALNUM_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"  # Letters first: most characters are settled by the first range.
 
 
 def ascii_lower(text: Column) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +87,35 @@ def test_benchmark_passages_are_found(spark, docs):
     assert (out[1].n_hit, out[1].n_items, out[7].n_hit, out[6].n_hit, out[4].n_words) == (15, 1, 1, 0, 0)
 
 
+def test_leaks_of_every_length_and_place_equal_brute_force(spark):
+    words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    items = {n: " ".join(f"i{n}x{k}é" for k in range(n)) for n in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 23)}
+    texts = [" ".join(["pad"] * before + [items[n].replace("i", "I").replace(" ", "\x00_\x7f") + ", pad" * after])
+             for n in items for before in range(7) for after in (0, 3)]
+    texts += [" ".join(items[23].split()[a:b]) for a in range(0, 14, 3) for b in (a + 9, a + 10, a + 12)] + ["\U0001f600 \x80`{@[/:", " ".join(items.values())]
+    out = by_id(decontamination.find_leaks(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")))
+    for i, text in enumerate(texts):
+        found, hit, held = words.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text)), set(), set()
+        for n, item in items.items():
+            item, size = item.split(), min(n, 10)
+            windows = [item[k:k + size] for k in range(n - size + 1)]
+            starts = [k for k in range(len(found) - size + 1) if found[k:k + size] in windows]
+            hit.update(k + j for k in starts for j in range(size))
+            held.update([str(n)] if starts else [])
+        digest = hashlib.sha256(",".join(sorted(held)).encode()).hexdigest()
+        assert (out[i].n_words, out[i].n_hit, out[i].n_items, out[i].items_sha256) == (len(found), len(hit), len(held), digest), text
+
+
+def test_leaks_in_a_very_long_text_take_time_in_proportion(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(400_000)))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(777, 790)))], "item_id long, text string")
+    start = time.monotonic()
+    row = decontamination.find_leaks(docs, items).drop("spans").first()
+    assert (row.n_words, row.n_hit, row.n_items) == (400_000, 13, 1)
+    assert time.monotonic() - start < 60
+
+
 def test_license_statements(spark):
     text = "Made-up notice: Licensed under CC BY-NC 4.0. All rights reserved. The Apache License, Version 2.0"
     row = licenses.scan_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
