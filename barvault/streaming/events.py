Find repeated reports by their ids alone (stream_event_ingest)

Symptom: Each batch of reports was written twice in full, and whole reports with their texts were shuffled and sorted just to drop repeats.
Evidence: Over 0.06 GB of reports the dropping of repeats shuffled 223 of 674 MB; it matters only for ids that come twice, which are few.
Fix: A batch's facts are written once, unusable reports apart. Only report ids are shuffled to mark repeats, and the marked rows are left out when events, evidence and subjects are made. The report index now holds ids instead of whole reports; older parts of it are still read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1215 -> 847 s, shuffle 6.85 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.81 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4855 -> 3668 s, shuffle 41.33 -> 25.37 GB, spill 0.00 -> 0.00 GB, read 27.61 -> 16.88 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1144 -> 900 s, shuffle 6.94 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barvault.operators import events as E
 from barvault.session import fresh_folder
@@ -26,31 +27,51 @@ TABLES = {
     "subjects": (E.subjects_from_usable, E.subjects_from_parts),
 }
 
+# One row per usable report of a batch; ``repeated`` where its id came before, in this batch or an earlier one.
+INDEX = "report_id long, row long, repeated boolean"
+
+
+def _with_repeats(state: VersionedState, ids: DataFrame) -> DataFrame:
+    """The ``report_id`` and ``row`` of a batch's reports, and whether they repeat a report."""
+    copies = Window.partitionBy("report_id").orderBy("row")
+    ids = ids.withColumn("repeated", F.row_number().over(copies) > 1)
+    if state.latest_attempt() is None:
+        return ids
+    span = ids.agg(F.min("report_id").alias("low"), F.max("report_id").alias("high")).first()
+    # Parts written before ``repeated`` was stored hold each report once.
+    seen = (state.parts("report_index", INDEX).filter(F.col("report_id").between(span["low"], span["high"]))
+            .filter(~F.coalesce("repeated", F.lit(False))).select("report_id", F.lit(True).alias("seen")))
+    return ids.join(seen, "report_id", "left").select("report_id", "row", (F.col("repeated") | F.col("seen").isNotNull()).alias("repeated"))
+
 
 def merge_report_batch(state: VersionedState, batch: DataFrame, epoch_id: int) -> None:
     """Merge one micro-batch of reports into the stored events, evidence and subjects.
 
-    The batch is parsed once (its facts are written to the attempt folder and
-    read back). All tables are append-only, so a batch costs as much as its own
+    The batch is parsed once (the facts that the tables need are written to the
+    attempt folder, unusable reports apart, and read back). All tables are append-only, so a batch costs as much as its own
     reports; of earlier ones only the ids within the batch's range are read, to
-    leave out reports seen before. Parts count once their attempt is committed,
-    so a batch replayed after a crash ends in the same tables.
+    leave out reports seen before. Only ids are shuffled to find repeats, not whole
+    reports. Parts count once their attempt is committed, so a batch replayed after
+    a crash ends in the same tables.
     """
     spark = state.spark
     attempt = state.new_attempt(epoch_id)
     base = f"{state.root}/{attempt}"
-    E.with_facts(batch).write.mode("errorifexists").parquet(f"{base}/batch_facts")
-    facts = spark.read.parquet(f"{base}/batch_facts")
+    # Texts are kept of usable reports only, and raw times of the others.
+    kept = {c: F.when(F.col("usable"), F.col(c)) for c in ("title", "summary", "url")}
+    kept |= {c: F.when(~F.col("usable"), F.col(c)) for c in ("event_time", "event_timezone")}
+    facts = E.with_facts(batch).drop("event_type", "published_at").withColumns({**kept, "row": F.monotonically_increasing_id()})
+    facts.write.mode("errorifexists").partitionBy("usable").parquet(f"{base}/batch_facts")
+    facts = spark.read.schema(facts.schema).parquet(f"{base}/batch_facts")
     quarantine = facts.filter(~F.col("usable")).select(
         "report_id", "source_code", "event_time", "event_timezone", "quarantine_reason")
     state.write(attempt, "quarantine", quarantine)
-    new = facts.filter("usable").dropDuplicates(["report_id"])
-    if state.latest_attempt() is not None:
-        ids = facts.agg(F.min("report_id").alias("low"), F.max("report_id").alias("high")).first()
-        seen = state.parts("report_index", "report_id long").filter(F.col("report_id").between(ids["low"], ids["high"]))
-        new = new.join(seen.select("report_id"), "report_id", "left_anti")
-    state.append(attempt, "report_index", new)
-    new = spark.read.schema(new.schema).parquet(state.part_path(attempt, "report_index"))
+    usable = facts.filter("usable")
+    state.append(attempt, "report_index", _with_repeats(state, usable.select("report_id", "row")))
+    index = spark.read.schema(INDEX).parquet(state.part_path(attempt, "report_index"))
+    # Written by themselves, so that the join below is planned by their own size: mostly there are none.
+    state.write(attempt, "repeats", index.filter("repeated").select("row"))
+    new = usable.join(spark.read.schema("row long").parquet(f"{base}/repeats"), "row", "left_anti")
     for table, (parts, _) in TABLES.items():
         state.append(attempt, table, parts(new))
     state.commit(epoch_id, attempt)

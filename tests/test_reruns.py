@@ -18,7 +18,7 @@ from barvault.plans.prices import read_both_tiers, run_archive_prices
 from barvault.session import fresh_folder
 from barvault.sources.tables import BAR_REPLIES, BROKER_POSITIONS, EVENT_REPORTS, FETCH_LOG, SCHEMAS, Tables
 from barvault.streaming.bars import run_stream_bar_ingest
-from barvault.streaming.events import current_events, run_stream_event_ingest
+from barvault.streaming.events import TABLES, current_events, current_table, merge_report_batch, run_stream_event_ingest
 from barvault.streaming.state import VersionedState
 
 UTC = dt.timezone.utc
@@ -99,6 +99,27 @@ def test_event_stream_takes_small_files_together(spark):
     assert VersionedState(spark, f"{work}/state").attempts().count() == 1
 
 
+def test_event_stream_counts_repeated_reports_once_by_their_ids_alone(spark):
+    state = VersionedState(spark, fresh_folder(spark, "stream"))
+    a, b, bad = report(1, "2026-07-02T00:00:00", 5), report(2, "2026-07-02T00:00:00", 6), report(3, "no time", 5)
+    for epoch, rows in enumerate([[a, a, bad, bad], [], [b, a, b], [a]]):
+        merge_report_batch(state, spark.createDataFrame(rows, EVENT_REPORTS), epoch)
+    for table, column in (("events", "report_count"), ("evidence", "copies"), ("subjects", "n_reports")):
+        assert sum(r[column] for r in current_table(spark, state.root, table).collect()) == 2
+    assert spark.read.parquet(f"{state.root}/*/quarantine").count() == 2
+    assert set(spark.read.parquet(f"{state.root}/report_index").columns) == {"report_id", "row", "repeated", "batch"}
+
+
+def test_event_stream_goes_on_from_an_index_of_whole_reports(spark):
+    state, rows = VersionedState(spark, fresh_folder(spark, "stream")), [report(1, "2026-07-02T00:00:00", 5), report(2, "2026-07-02T00:00:00", 6)]
+    seen = E.usable_reports(spark.createDataFrame(rows[:1], EVENT_REPORTS))
+    for table, df in (("report_index", seen), *((name, parts(seen)) for name, (parts, _) in TABLES.items())):
+        state.append("v0", table, df)
+    state.commit(0, "v0")
+    merge_report_batch(state, spark.createDataFrame(rows, EVENT_REPORTS), 1)
+    assert [r.report_count for r in current_events(spark, state.root).collect()] == [2]
+
+
 def test_fetch_log_of_a_stream_does_not_depend_on_landing_order(spark):
     work = fresh_folder(spark, "stream")
     base, log = spark.createDataFrame([], BARS), spark.createDataFrame([("20260701", "old", 7, "kept note")], FETCH_LOG)
