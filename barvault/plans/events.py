Ingest the bars of an event study once (event_study)

Symptom: The study shuffled about four times what it reads.
Evidence: Its plan held the whole bar ingest four times: for the market's mean and for the returns, each in both lookups of an event's first bar. Spark did not reuse these parts, so every bar was merged and shuffled by key again for each.
Fix: The closes that the ingest gives are checkpointed once, and the study reads them from there. The joins are planned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 694 s, shuffle 3.41 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.26 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4862 -> 2305 s, shuffle 20.51 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 1.55 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1232 -> 684 s, shuffle 3.48 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.26 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -137,7 +137,10 @@ def canonical_event_instruments(spark: SparkSession, root: str) -> DataFrame:
 def event_study(spark: SparkSession, root: str, horizons: tuple[int, ...] = (1, 5, 20)) -> DataFrame:
     """Mean abnormal price move after each type of event over several horizons, in bars."""
     t = Tables(spark, root)
-    return studies.event_study(t.event_reports, canonical_bars(ingest_bars(t.daily_bars, t.bar_replies)), horizons)
+    bars = canonical_bars(ingest_bars(t.daily_bars, t.bar_replies))
+    # The study uses the closes several times; written once, the ingest behind them runs once.
+    closes = bars.select("ts_code", "trade_date", "trade_date_raw", "close").checkpoint()
+    return studies.event_study(t.event_reports, closes, horizons)
 
 
 def pending_important_events(spark: SparkSession, root: str, min_importance: int = 4) -> DataFrame:
