Take first reports of evidence from the stored events (event_ingest)

Symptom: Writing the evidence read all report facts twice and grouped them twice.
Evidence: Two stages each read 537,351 facts and shuffled 84 and 85 MB of the same groups; the second only found each event's first report, which the events written just before already hold.
Fix: The evidence is joined to the id of the first report in the stored events. A merge join is asked for, since events grow with the reports and should not be broadcast. Evidence made without stored events is found as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 783 s, shuffle 5.17 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.81 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4112 -> 3065 s, shuffle 31.54 -> 25.01 GB, spill 0.00 -> 0.00 GB, read 20.51 -> 16.93 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 992 -> 791 s, shuffle 5.34 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.00 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -131,8 +131,9 @@ def dedupe_evidence(reports: DataFrame) -> DataFrame:
     return evidence_from_usable(usable_reports(reports))
 
 
-def evidence_from_usable(usable: DataFrame) -> DataFrame:
-    return _evidence(evidence_parts(usable))
+def evidence_from_usable(usable: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Evidence of usable reports; stored ``events`` of the same reports save finding each event's first report again."""
+    return _evidence(evidence_parts(usable), events)
 
 
 def evidence_parts(usable: DataFrame) -> DataFrame:
@@ -151,10 +152,14 @@ def evidence_from_parts(parts: DataFrame) -> DataFrame:
         F.min("kept").alias("kept"), F.sum("copies").alias("copies")))
 
 
-def _evidence(grouped: DataFrame) -> DataFrame:
-    firsts = (grouped.groupBy("fingerprint")
-              .agg(F.min(F.struct(F.col("kept.detected_at"), F.col("kept.report_id"))).alias("f"))
-              .select("fingerprint", F.col("f.report_id").alias("first_report_id")))
+def _evidence(grouped: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    if events is None:
+        firsts = (grouped.groupBy("fingerprint")
+                  .agg(F.min(F.struct(F.col("kept.detected_at"), F.col("kept.report_id"))).alias("f"))
+                  .select("fingerprint", F.col("f.report_id").alias("first_report_id")))
+    else:
+        # Events grow with the reports, but their compressed files look small enough to broadcast.
+        firsts = events.select("fingerprint", "first_report_id").hint("merge")
     return (grouped.join(firsts, "fingerprint", "inner")
             .select("fingerprint", "source_code", "evidence_key", F.col("kept.key_kind").alias("key_kind"),
                     F.col("kept.report_id").alias("report_id"), F.col("kept.evidence_type").alias("evidence_type"),

@@ -52,7 +52,7 @@ def run_event_ingest(spark: SparkSession, landing: str, target: str, previous: d
         events = (events.join(uids, "fingerprint", "left")
                   .withColumn("event_uid", F.coalesce("old_uid", F.expr("uuid()"))).drop("old_uid"))
     events.write.mode("errorifexists").parquet(paths["events"])
-    E.evidence_from_usable(usable).write.mode("errorifexists").parquet(paths["evidence"])
+    E.evidence_from_usable(usable, spark.read.parquet(paths["events"])).write.mode("errorifexists").parquet(paths["evidence"])
     E.subjects_from_usable(usable).write.mode("errorifexists").parquet(paths["subjects"])
     return paths
 

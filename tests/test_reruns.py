@@ -68,6 +68,26 @@ def test_event_rerun_keeps_stored_events_ids_and_first_source(spark):
     assert (after[1].discovered_by_source, after[1].report_count, after[2].report_count) == ("FIRST", 2, 1)
 
 
+def test_event_ingest_takes_first_reports_of_its_evidence_from_stored_events(spark, monkeypatch):
+    landing, plans = fresh_folder(spark, "landing"), []
+    evidence = E.evidence_from_usable
+
+    def watched(*given):
+        plans.append((made := evidence(*given))._jdf.queryExecution().executedPlan().toString())
+        return made
+
+    monkeypatch.setattr(E, "evidence_from_usable", watched)
+    early = report(4, "2026-07-01T00:00:00", 3, "EARLY")
+    rows = [report(1, "2026-07-01T00:00:00", 5), report(2, "2026-07-01T00:00:00", 5, "LATER"), early, early, report(3, None, 5), report(5, "no time", 5)]
+    spark.createDataFrame([*rows, report(6, None, 4)], EVENT_REPORTS).write.parquet(landing)
+    paths = events.run_event_ingest(spark, landing, fresh_folder(spark, "events"))
+    assert plans[0].count("/facts") == 1 and "BroadcastHashJoin" not in plans[0]
+    stored = spark.read.parquet(paths["evidence"])
+    assert {(r.report_id, r.is_primary) for r in stored.collect()} == {(1, False), (2, False), (4, True), (6, True)}
+    alone = E.dedupe_evidence(spark.read.schema(EVENT_REPORTS).parquet(landing))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, alone.collect()))
+
+
 def test_event_stream_starts_with_unusable_reports(spark):
     work = fresh_folder(spark, "stream")
     batches = [[report(1, "no time", 5), report(2, "2026-07-02T00:00:00", 5, zone="Mars/Olympus")], [report(3, "2026-07-02T00:00:00", 5)]]
