@@ -1,8 +1,8 @@
 """Event deduplication as a stream across batches, with the stored tables as the state.
 
 Fingerprints are unique forever, so there is no watermark and nothing is
-forgotten. Each micro-batch appends its new usable reports (by report id, so
-a report seen twice changes nothing) to a report index, and what they tell of
+forgotten. Each micro-batch appends the ids of its usable reports to a report
+index, so that a report seen twice changes nothing, and what the new ones tell of
 their events, evidence and subjects to those tables. Readers merge the parts of
 all batches by key: first reports by minimum, counts by sum. An event already
 stored keeps its ``event_uid``; its first report is the earliest over everything seen.
